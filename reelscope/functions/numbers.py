@@ -56,3 +56,11 @@ def calendar_date(col: Column | str) -> Column:
     other layouts and NULL give NULL."""
     c = _as(col)
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def floor_div(a: Column, b: Column) -> Column:
+    """Exact integer floor division of two 64-bit integers. ``a - pmod(a, b)``
+    is an exact multiple of ``b``, so the division is exact too."""
+    a = a.cast("bigint")
+    b = b.cast("bigint")
+    return ((a - F.pmod(a, b)) / b).cast("bigint")
