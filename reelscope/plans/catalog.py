@@ -7,25 +7,16 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import insights, summary
 from reelscope.plans import inputs, sql_base
-from reelscope.session import checkpoint_root, run_folder
-from reelscope.sources import sinks
+from reelscope.session import run_folder
+from reelscope.sources import sinks, tables
 
 DATABASE = "market"
 
 
-def ensure_database(spark: SparkSession, database: str = DATABASE) -> str:
-    """Create the catalog database if missing, stored under the checkpoint
-    folder so every executor can reach its tables."""
-    location = f"{checkpoint_root(spark)}/reelscope/warehouse/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    return database
-
-
 def average_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table, stored as table ``avg_ratings`` (replaced)."""
-    db = ensure_database(spark)
-    inputs.avg_ratings(spark, data_dir).write.mode("overwrite").saveAsTable(f"{db}.avg_ratings")
-    return spark.table(f"{db}.avg_ratings")
+    db = tables.ensure_database(spark, DATABASE)
+    return tables.replace_table(spark, inputs.avg_ratings(spark, data_dir), f"{db}.avg_ratings")
 
 
 def _exported(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -68,3 +68,14 @@ def avg_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         block_ratings(spark, data_dir), titles(spark, data_dir), review_ratings(spark, data_dir)
     )
     return summary.average_ratings_from_totals(totals)
+
+
+def totals(spark: SparkSession, data_dir: str, rule: str = "instalment") -> DataFrame:
+    """Per-title partial sums of both providers before year filling."""
+    return summary.provider_totals(
+        block_ratings(spark, data_dir), titles(spark, data_dir), review_ratings(spark, data_dir), rule=rule
+    )
+
+
+def ratings_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_dump.ratings_of(parsed_dump(spark, data_dir), with_position=True)
