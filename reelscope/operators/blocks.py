@@ -49,9 +49,12 @@ def is_blank(line: Column) -> Column:
     return line.rlike(f"^{WS}*$")
 
 
-def _chunk_carry(base: DataFrame) -> DataFrame:
+def _chunk_carry(base: DataFrame, entering: DataFrame | None = None) -> DataFrame:
     """Per (file, chunk): the last header before the chunk, headers before it
-    and lines before it, over the global (file, chunk, pos) order."""
+    and lines before it, over the global (file, chunk, pos) order.
+
+    With ``entering`` (``_file, _enter_hdr``), the header entering each file
+    is taken from it instead of from the files before it in ``base``."""
     per_chunk = base.groupBy("_file", "_chunk").agg(
         F.max("_hdr").alias("_last_hdr"),
         F.count("_hdr").alias("_n_hdr"),
@@ -69,26 +72,32 @@ def _chunk_carry(base: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n_hdr").over(in_file), F.lit(0)).alias("_hdr_before_in_file"),
         F.coalesce(F.sum("_n_lines").over(in_file), F.lit(0)).alias("_lines_before_in_file"),
     )
-    # One row per file: small, so a single ordered window over files is cheap.
-    per_file = per_chunk.groupBy("_file").agg(
-        F.max("_last_hdr").alias("_file_last_hdr"), F.sum("_n_hdr").alias("_file_n_hdr")
-    )
-    over_files = Window.orderBy("_file").rowsBetween(*earlier)
-    per_file = per_file.select(
-        "_file",
-        F.last("_file_last_hdr", ignorenulls=True).over(over_files).alias("_hdr_before_file"),
-        F.coalesce(F.sum("_file_n_hdr").over(over_files), F.lit(0)).alias("_hdr_before_file_n"),
-    )
-    return per_chunk.join(per_file, "_file").select(
+    if entering is None:
+        # One row per file: small, so a single ordered window over files is cheap.
+        per_file = per_chunk.groupBy("_file").agg(
+            F.max("_last_hdr").alias("_file_last_hdr"), F.sum("_n_hdr").alias("_file_n_hdr")
+        )
+        over_files = Window.orderBy("_file").rowsBetween(*earlier)
+        per_file = per_file.select(
+            "_file",
+            F.last("_file_last_hdr", ignorenulls=True).over(over_files).alias("_hdr_before_file"),
+            F.coalesce(F.sum("_file_n_hdr").over(over_files), F.lit(0)).alias("_hdr_before_file_n"),
+        )
+    else:
+        per_file = entering.select(
+            "_file", F.col("_enter_hdr").alias("_hdr_before_file"), F.lit(0).cast("bigint").alias("_hdr_before_file_n")
+        )
+    return per_chunk.join(per_file, "_file", "left").select(
         "_file",
         "_chunk",
+        F.col("_hdr_in_file").alias("_carry_in_file"),
         F.coalesce("_hdr_in_file", "_hdr_before_file").alias("_carry_hdr"),
         (F.col("_hdr_before_file_n") + F.col("_hdr_before_in_file")).alias("_carry_n_hdr"),
         F.col("_lines_before_in_file").alias("_carry_lines"),
     )
 
 
-def assign_blocks(base: DataFrame) -> DataFrame:
+def assign_blocks(base: DataFrame, entering: DataFrame | None = None) -> DataFrame:
     """Fill block headers over an ordered line table.
 
     ``base`` must have ``_file``, ``_chunk`` and ``_pos`` (the order is
@@ -99,12 +108,16 @@ def assign_blocks(base: DataFrame) -> DataFrame:
     nearest header above; NULL before the first header or under a header whose
     id is not an integer), ``has_header`` (a header lies at or above the line),
     ``block_no`` (1, 2, 3 for headers in order; 0 before the first) and
-    ``line_index`` (1-based position of the line inside its file).
+    ``line_index`` (1-based position of the line inside its file) and
+    ``in_file_block`` (the nearest header lies in the line's own file).
+
+    ``entering`` optionally gives the header entering each file (see
+    :func:`_chunk_carry`), for files parsed apart from the ones before them.
     """
     line = F.col("line")
     hdr = F.when(is_header(line), F.struct(F.col("_pos").alias("p"), header_id(line).alias("id")))
     base = base.withColumn("is_header", is_header(line)).withColumn("_hdr", hdr)
-    carry = _chunk_carry(base)
+    carry = _chunk_carry(base, entering)
     in_chunk = Window.partitionBy("_file", "_chunk").orderBy("_pos")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     filled = base.select(
@@ -118,9 +131,13 @@ def assign_blocks(base: DataFrame) -> DataFrame:
         filled.join(carry, ["_file", "_chunk"], "left")
         .withColumn("movie_id", nearest.getField("id"))
         .withColumn("has_header", nearest.isNotNull())
+        .withColumn("in_file_block", F.coalesce("_near_hdr", "_carry_in_file").isNotNull())
         .withColumn("block_no", F.col("_carry_n_hdr") + F.col("_hdr_upto"))
         .withColumn("line_index", F.col("_carry_lines") + F.col("_row_in_chunk"))
-        .drop("_hdr", "_near_hdr", "_hdr_upto", "_row_in_chunk", "_carry_hdr", "_carry_n_hdr", "_carry_lines")
+        .drop(
+            "_hdr", "_near_hdr", "_hdr_upto", "_row_in_chunk", "_carry_hdr", "_carry_n_hdr", "_carry_lines",
+            "_carry_in_file",
+        )
     )
 
 

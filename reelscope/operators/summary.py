@@ -97,6 +97,23 @@ def provider_totals(
     return dump.unionByName(review_side)
 
 
+def totals_from_parts(
+    film_totals: DataFrame, titles: DataFrame, title_totals: DataFrame, rule: str = "instalment",
+    company: str = "netflix",
+) -> DataFrame:
+    """Per-title partial sums (as :func:`provider_totals`) from already summed
+    parts: per-film sums of the dump, the title list, and per raw title and
+    year sums of review source ratings."""
+    keyed = keyed_titles(titles, rule)
+    dump = film_totals.join(keyed, "movie_id", "left").select(
+        F.lit(company).alias("company"), "key", "year", "_s", "_n", "_rows"
+    )
+    review_side = title_totals.select(
+        "company", KEY_RULES[rule](F.col("title")).alias("key"), "year", "_s", "_n", "_rows"
+    )
+    return dump.unionByName(review_side)
+
+
 def average_ratings_from_totals(totals: DataFrame, width: int | None = STORED_TITLE_WIDTH) -> DataFrame:
     """The summary table from per-title partial sums (see
     :func:`provider_totals`), with years filled per key."""

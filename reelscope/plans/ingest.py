@@ -14,6 +14,7 @@ from reelscope.operators import conform
 from reelscope.plans import inputs, sql_base
 from reelscope.session import load_table, run_folder
 from reelscope.sources import rating_dump, sinks, staged
+from reelscope.streaming import restartable
 
 
 def read_block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +130,18 @@ UNIFY_STAGED_SERIES_SQL = sql_base.BASE + f"""
 , staged_keyed AS (SELECT company, {sql_base.series_key("title")} AS key, year, rating FROM staged)
 SELECT company, key AS title, COALESCE(year, MIN(year) OVER (PARTITION BY key)) AS year, rating
 FROM staged_keyed"""
+
+
+def restart_block_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the dump one file per job, stopped after the first file and
+    resumed; equal to one uninterrupted parse."""
+    out = run_folder(spark, "restart_block_ingest")
+    lines = inputs.dump_lines(spark, data_dir)
+    try:
+        restartable.ingest(spark, lines, out, files_per_job=1, stop_after_groups=1)
+    except restartable.StoppedIngest:
+        pass
+    return restartable.ingest(spark, lines, out, files_per_job=1)
+
+
+RESTART_BLOCK_INGEST_SQL = READ_BLOCK_RATINGS_SQL

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import in_range, lenient_int
-from reelscope.operators.blocks import DEFAULT_CHUNK_LINES, assign_blocks, is_blank, numbered_lines
+from reelscope.operators.blocks import (
+    DEFAULT_CHUNK_LINES,
+    assign_blocks,
+    header_id,
+    is_blank,
+    is_header,
+    numbered_lines,
+)
 
 # Quarantine reasons, in the order they are tested.
 REJECT_REASONS = ["blank", "orphan", "bad_header", "bad_user", "bad_rating", "rating_range"]
@@ -50,10 +57,18 @@ def _parsed(assigned: DataFrame) -> DataFrame:
     )
 
 
-def parse_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def parse_dump(
+    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, entering: DataFrame | None = None
+) -> DataFrame:
     """Every line of a ``(file_name, line_no, line)`` table with its block
-    assignment, detail fields and rejection reason."""
-    return _parsed(assign_blocks(numbered_lines(lines, chunk_lines)))
+    assignment, detail fields and rejection reason.
+
+    ``entering`` (``file_name, enter_hdr``) gives the header entering each
+    file when files are parsed apart from the ones before them; ``enter_hdr``
+    is a ``struct(p, id)`` or NULL when no header precedes the file."""
+    if entering is not None:
+        entering = entering.select(F.col("file_name").alias("_file"), F.col("enter_hdr").alias("_enter_hdr"))
+    return _parsed(assign_blocks(numbered_lines(lines, chunk_lines), entering))
 
 
 def ratings_of(parsed: DataFrame, with_position: bool = False) -> DataFrame:
@@ -88,6 +103,15 @@ def block_headers(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
     )
 
 
+def file_summary(lines: DataFrame) -> DataFrame:
+    """Per dump file: whether it has a header, and its last header as
+    ``struct(p, id)`` (the header's line number and film id)."""
+    hdr = F.when(
+        is_header(F.col("line")), F.struct(F.col("line_no").alias("p"), header_id(F.col("line")).alias("id"))
+    )
+    return lines.groupBy("file_name").agg(F.max(hdr).alias("last_hdr"))
+
+
 def file_metrics(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per dump file: lines, headers, ratings kept and rejections by reason."""
     parsed = parse_dump(lines, chunk_lines)
