@@ -17,3 +17,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     join, where adaptive execution splits skewed keys."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``scalars``, a global aggregate (exactly one
+    row by construction, so broadcasting it is safe and ``df`` is not
+    shuffled)."""
+    one = F.lit(1).alias("_one")
+    return df.select("*", one).join(F.broadcast(scalars.select("*", one)), "_one").drop("_one")

@@ -11,6 +11,8 @@ views named ``rating_lines``, ``title_lines``, ``reviews``,
 
 from __future__ import annotations
 
+import re
+
 from reelscope.functions.numbers import WS
 from reelscope.functions.titles import (
     BEFORE_BRACKET,
@@ -178,3 +180,19 @@ avg_ratings AS (
 
 # All base relations: dump, titles, reviews, unified ratings and the summary.
 BASE = "WITH " + ",".join([DUMP_CTE, TITLES_CTE, REVIEWS_CTE, STAGED_CTE, UNIFY_CTE])
+
+_CTE_NAMES = [
+    "dump_ordered", "dump_blocks", "dump_fields", "dump_parsed", "block_ratings", "titles", "review_src", "staged",
+    "catalog_left", "unkeyed", "unified", "avg_ratings",
+]
+
+
+def base_over(suffix: str, sources: dict[str, str]) -> str:
+    """The base relations as extra CTEs named ``<name><suffix>``, computed
+    over other source relations (``{"rating_lines": "...", ...}``)."""
+
+
+    text = ",".join([DUMP_CTE, TITLES_CTE, REVIEWS_CTE, STAGED_CTE, UNIFY_CTE])
+    names = _CTE_NAMES + list(sources)
+    pattern = re.compile(r"\b(" + "|".join(names) + r")\b")
+    return pattern.sub(lambda m: sources.get(m.group(1), m.group(1) + suffix), text)
