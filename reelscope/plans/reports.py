@@ -105,7 +105,8 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delivery_audit(inputs.arrivals(spark, data_dir))
 
 
-def _raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw titles of the title list, the reviews and the staged feeds."""
     return keys.raw_titles(
         inputs.titles(spark, data_dir).select("title"),
         inputs.review_rows(spark, data_dir).select("product_title"),
@@ -114,15 +115,15 @@ def _raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_titles_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keys.instalment_keys(_raw_titles(spark, data_dir))
+    return keys.instalment_keys(raw_titles(spark, data_dir))
 
 
 def normalize_titles_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keys.series_keys(_raw_titles(spark, data_dir))
+    return keys.series_keys(raw_titles(spark, data_dir))
 
 
 def extract_instalment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keys.instalment_numbers(_raw_titles(spark, data_dir))
+    return keys.instalment_numbers(raw_titles(spark, data_dir))
 
 
 def extract_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def extract_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keys.profile_disagreements(keys.keyed_raw_titles(_raw_titles(spark, data_dir)))
+    return keys.profile_disagreements(keys.keyed_raw_titles(raw_titles(spark, data_dir)))
 
 
 def product_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
