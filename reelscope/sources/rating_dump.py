@@ -143,3 +143,49 @@ def parse_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     line number inside each file."""
     assigned = assign_blocks(text_lines(spark, paths)).withColumn("line_no", F.col("line_index"))
     return _parsed(assigned)
+
+
+def block_text(ratings_with_position: DataFrame) -> DataFrame:
+    """Ratings as block-structured ``line`` rows in write order (``_o``):
+    each film's ratings follow one header line ``<movie_id>:``; a NULL date
+    is written as a line with two fields.
+
+    The first rating of each film is found with an aggregation (no window
+    over the hot film); the caller sorts by ``_o`` and writes, so a block may
+    continue across the end of one output file into the next."""
+    keyed = ratings_with_position.select(
+        "movie_id", "user_id", "rating", "rating_date",
+        F.struct("file_name", "line_no").alias("_pos"),
+    )
+    firsts = keyed.groupBy("movie_id").agg(F.min("_pos").alias("_first"))
+    detail = F.concat_ws(
+        ",", F.col("user_id").cast("string"), F.col("rating").cast("string"), F.col("rating_date")
+    )
+    lines = keyed.join(firsts, "movie_id").select(
+        "movie_id",
+        "_pos",
+        F.explode(
+            F.when(
+                F.col("_pos") == F.col("_first"),
+                F.array(
+                    F.struct(F.lit(0).alias("k"), F.concat(F.col("movie_id").cast("string"), F.lit(":")).alias("line")),
+                    F.struct(F.lit(1).alias("k"), detail.alias("line")),
+                ),
+            ).otherwise(F.array(F.struct(F.lit(1).alias("k"), detail.alias("line"))))
+        ).alias("_l"),
+    )
+    return lines.select(F.struct("movie_id", "_pos", "_l.k").alias("_o"), F.col("_l.line").alias("line"))
+
+
+def write_block_text(ratings_with_position: DataFrame, path: str, files: int = 4) -> str:
+    """Write ratings as ``files`` block-structured text files, globally
+    ordered by film so part-file name order is block order."""
+    (
+        block_text(ratings_with_position)
+        .repartitionByRange(files, "_o")
+        .sortWithinPartitions("_o")
+        .select("line")
+        .write.mode("overwrite")
+        .text(path)
+    )
+    return path

@@ -51,3 +51,42 @@ def read_review_files(spark: SparkSession, paths: str | list[str], quote: str =
         .csv(paths)
     )
     return df.select(F.col("_metadata.file_path").alias("file_name"), *schemas.REVIEW_COLUMNS)
+
+
+def write_review_files(reviews: DataFrame, path: str) -> str:
+    """Write review rows as gzip tab-separated files with a header, one file
+    per ``file_name`` (a folder per file name holds it); quoting off, NULL as
+    the empty field. Rows of one file name go to one task."""
+    (
+        reviews.repartition("file_name")
+        .write.mode("overwrite")
+        .partitionBy("file_name")
+        .option("sep", "\t")
+        .option("header", True)
+        .option("quote", "")
+        .option("escapeQuotes", False)
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("compression", "gzip")
+        .csv(path)
+    )
+    return path
+
+
+def read_written_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read files written by :func:`write_review_files` back, every column
+    as text, with the file name restored from the folder."""
+    schema = schemas.REVIEWS
+    text_schema = type(schema)([f for f in schema.fields if f.name != "file_name"] + [schema["file_name"]])
+    df = (
+        spark.read.option("sep", "\t")
+        .option("header", True)
+        .option("quote", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(text_schema)
+        .csv(path)
+    )
+    return df.select("file_name", *schemas.REVIEW_COLUMNS)
