@@ -27,23 +27,20 @@ def lenient_int(col: Column | str, dtype: str = "int") -> Column:
     """Whole number of a text field: outer whitespace removed, a fraction of
     digits after a point dropped (``'5.0'`` gives 5); anything else is NULL,
     as is a value that overflows ``dtype``."""
-    c = _as(col)
-    digits = F.regexp_extract(c, _LENIENT, 1)
-    return F.when(c.rlike(_LENIENT), digits.try_cast(dtype))
+    # One regex per value: no match extracts '', which casts to NULL.
+    return F.nullif(F.regexp_extract(_as(col), _LENIENT, 1), F.lit("")).try_cast(dtype)
 
 
 def strict_int(col: Column | str, dtype: str = "int") -> Column:
     """Integer of a field that must be exactly an integer (no spaces, no
     fraction); NULL otherwise."""
-    c = _as(col)
-    return F.when(c.rlike(_STRICT), c.try_cast(dtype))
+    return F.nullif(F.regexp_extract(_as(col), _STRICT, 1), F.lit("")).try_cast(dtype)
 
 
 def trimmed_int(col: Column | str, dtype: str = "bigint") -> Column:
     """Integer of a field after removing outer whitespace; no fraction allowed."""
-    c = _as(col)
     pattern = rf"^{WS}*([+-]?[0-9]+){WS}*$"
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1).try_cast(dtype))
+    return F.nullif(F.regexp_extract(_as(col), pattern, 1), F.lit("")).try_cast(dtype)
 
 
 def in_range(value: Column, low: int, high: int) -> Column:

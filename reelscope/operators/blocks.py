@@ -24,13 +24,15 @@ spreads over many tasks like any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import WS, trimmed_int
 
 # Lines per chunk when the order comes from explicit line numbers.
-DEFAULT_CHUNK_LINES = 1 << 17
+DEFAULT_CHUNK_LINES = 1 << 15
 
 
 def header_id(line: Column) -> Column:
@@ -55,11 +57,20 @@ def _chunk_carry(base: DataFrame, entering: DataFrame | None = None) -> DataFram
 
     With ``entering`` (``_file, _enter_hdr``), the header entering each file
     is taken from it instead of from the files before it in ``base``."""
+    # Primitive aggregates (hash aggregation); the struct is rebuilt after.
+    hdr_pos = F.when(F.col("_hdr").isNotNull(), F.col("_pos"))
     per_chunk = base.groupBy("_file", "_chunk").agg(
-        F.max("_hdr").alias("_last_hdr"),
+        F.max(hdr_pos).alias("_lp"),
+        F.max_by(F.col("_hdr.id"), hdr_pos).alias("_lid"),
         F.count("_hdr").alias("_n_hdr"),
         F.count(F.lit(1)).alias("_n_lines"),
     )
+    per_chunk = per_chunk.select(
+        "_file", "_chunk", "_n_hdr", "_n_lines",
+        F.when(F.col("_lp").isNotNull(), F.struct(F.col("_lp").alias("p"), F.col("_lid").alias("id"))).alias(
+            "_last_hdr"
+        ),
+    )
     earlier = Window.unboundedPreceding, -1
     in_file = Window.partitionBy("_file").orderBy("_chunk").rowsBetween(*earlier)
     per_chunk = per_chunk.select(
@@ -75,7 +86,14 @@ def _chunk_carry(base: DataFrame, entering: DataFrame | None = None) -> DataFram
     if entering is None:
         # One row per file: small, so a single ordered window over files is cheap.
         per_file = per_chunk.groupBy("_file").agg(
-            F.max("_last_hdr").alias("_file_last_hdr"), F.sum("_n_hdr").alias("_file_n_hdr")
+            F.max("_last_hdr.p").alias("_fp"),
+            F.max_by(F.col("_last_hdr.id"), F.col("_last_hdr.p")).alias("_fid"),
+            F.sum("_n_hdr").alias("_file_n_hdr"),
+        ).select(
+            "_file", "_file_n_hdr",
+            F.when(F.col("_fp").isNotNull(), F.struct(F.col("_fp").alias("p"), F.col("_fid").alias("id"))).alias(
+                "_file_last_hdr"
+            ),
         )
         over_files = Window.orderBy("_file").rowsBetween(*earlier)
         per_file = per_file.select(
@@ -97,7 +115,11 @@ def _chunk_carry(base: DataFrame, entering: DataFrame | None = None) -> DataFram
     )
 
 
-def assign_blocks(base: DataFrame, entering: DataFrame | None = None) -> DataFrame:
+def assign_blocks(
+    base: DataFrame,
+    entering: DataFrame | None = None,
+    per_line: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Fill block headers over an ordered line table.
 
     ``base`` must have ``_file``, ``_chunk`` and ``_pos`` (the order is
@@ -113,6 +135,9 @@ def assign_blocks(base: DataFrame, entering: DataFrame | None = None) -> DataFra
 
     ``entering`` optionally gives the header entering each file (see
     :func:`_chunk_carry`), for files parsed apart from the ones before them.
+    ``per_line`` adds per-line columns after the fill's shuffle (spread over
+    the chunks) and before the carry join, which keeps filters on those
+    columns from being pushed back into their computation.
     """
     line = F.col("line")
     hdr = F.when(is_header(line), F.struct(F.col("_pos").alias("p"), header_id(line).alias("id")))
@@ -126,6 +151,8 @@ def assign_blocks(base: DataFrame, entering: DataFrame | None = None) -> DataFra
         F.count("_hdr").over(upto).alias("_hdr_upto"),
         F.row_number().over(in_chunk).alias("_row_in_chunk"),
     )
+    if per_line is not None:
+        filled = per_line(filled)
     nearest = F.coalesce("_near_hdr", "_carry_hdr")
     return (
         filled.join(carry, ["_file", "_chunk"], "left")

@@ -17,12 +17,12 @@ Two ways to build it:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import floor_div
 from reelscope.functions.titles import STORED_TITLE_WIDTH, stored_title
-from reelscope.operators.conform import KEY_RULES, fill_years, keyed_titles
+from reelscope.operators.conform import KEY_RULES, keyed_titles
 from reelscope.operators.joins import broadcast_if_small
 
 
@@ -116,8 +116,13 @@ def totals_from_parts(
 
 def average_ratings_from_totals(totals: DataFrame, width: int | None = STORED_TITLE_WIDTH) -> DataFrame:
     """The summary table from per-title partial sums (see
-    :func:`provider_totals`), with years filled per key."""
-    filled = fill_years(totals)
+    :func:`provider_totals`), with years filled per key.
+
+    The sums are already one row per (company, key, year), so a window per
+    key holds a handful of rows even for the hottest title, and no second
+    pass over the sums is needed."""
+    per_key = Window.partitionBy("key")
+    filled = totals.withColumn("year", F.coalesce("year", F.min("year").over(per_key)))
     grouped = filled.groupBy("company", stored_title(F.col("key"), width).alias("title"), "year").agg(
         F.sum("_s").alias("_s"), F.sum("_n").alias("_n")
     )

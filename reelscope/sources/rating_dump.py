@@ -33,28 +33,35 @@ from reelscope.operators.blocks import (
 REJECT_REASONS = ["blank", "orphan", "bad_header", "bad_user", "bad_rating", "rating_range"]
 
 
-def _parsed(assigned: DataFrame) -> DataFrame:
-    """Detail fields and the rejection reason of every line (NULL reason for
-    headers and for lines that yield a rating)."""
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Detail fields of every line. Applied inside the block fill, after its
+    shuffle and before its carry join, so the regular expressions run once
+    per line in parallel over chunks, and a later filter on the fields
+    cannot be pushed back into a second evaluation."""
     fields = F.split(F.col("line"), ",", -1)
-    user_id = lenient_int(F.get(fields, 0), "bigint")
-    raw_rating = lenient_int(F.get(fields, 1), "int")
+    detail = ~is_header(F.col("line"))
+    return lines.select(
+        "*",
+        F.when(detail, lenient_int(F.get(fields, 0), "bigint")).alias("user_id"),
+        F.when(detail, lenient_int(F.get(fields, 1), "int")).alias("rating"),
+        F.when(detail, F.trim(F.get(fields, 2))).alias("rating_date"),
+        (detail & is_blank(F.col("line"))).alias("_blank"),
+    )
+
+
+def _parsed(assigned: DataFrame) -> DataFrame:
+    """The rejection reason of every line (NULL for headers and for lines
+    that yield a rating)."""
     reason = (
         F.when(F.col("is_header"), F.lit(None))
-        .when(is_blank(F.col("line")), F.lit("blank"))
+        .when(F.col("_blank"), F.lit("blank"))
         .when(~F.col("has_header"), F.lit("orphan"))
         .when(F.col("movie_id").isNull(), F.lit("bad_header"))
-        .when(user_id.isNull(), F.lit("bad_user"))
-        .when(raw_rating.isNull(), F.lit("bad_rating"))
-        .when(in_range(raw_rating, 1, 5).isNull(), F.lit("rating_range"))
-    )
-    return assigned.select(
-        "*",
-        user_id.alias("user_id"),
-        raw_rating.alias("rating"),
-        F.trim(F.get(fields, 2)).alias("rating_date"),
-        reason.alias("reason"),
+        .when(F.col("user_id").isNull(), F.lit("bad_user"))
+        .when(F.col("rating").isNull(), F.lit("bad_rating"))
+        .when(in_range(F.col("rating"), 1, 5).isNull(), F.lit("rating_range"))
     )
+    return assigned.select("*", reason.alias("reason")).drop("_blank")
 
 
 def parse_dump(
@@ -68,7 +75,7 @@ def parse_dump(
     is a ``struct(p, id)`` or NULL when no header precedes the file."""
     if entering is not None:
         entering = entering.select(F.col("file_name").alias("_file"), F.col("enter_hdr").alias("_enter_hdr"))
-    return _parsed(assign_blocks(numbered_lines(lines, chunk_lines), entering))
+    return _parsed(assign_blocks(numbered_lines(lines, chunk_lines), entering, per_line=_with_fields))
 
 
 def ratings_of(parsed: DataFrame, with_position: bool = False) -> DataFrame:
@@ -141,7 +148,7 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def parse_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Like :func:`parse_dump` for raw text files; ``line_no`` is the 1-based
     line number inside each file."""
-    assigned = assign_blocks(text_lines(spark, paths)).withColumn("line_no", F.col("line_index"))
+    assigned = assign_blocks(text_lines(spark, paths), per_line=_with_fields).withColumn("line_no", F.col("line_index"))
     return _parsed(assigned)
 
 
