@@ -8,6 +8,7 @@ leaves the previous table intact, and a rerun replaces rather than appends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.session import checkpoint_root, run_folder
 
@@ -33,3 +34,17 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, f"tables/{name}")
     df.write.mode("overwrite").parquet(path)
     return register_external(spark, name, path)
+
+
+def load_table(spark: SparkSession, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    """Load ``df`` into table ``name``: ``overwrite`` replaces its rows (see
+    :func:`replace_table`); ``append`` adds them as a new folder of the same
+    table, so earlier rows stay and a failed append leaves them untouched."""
+    if mode == "overwrite" or not spark.catalog.tableExists(name):
+        return replace_table(spark, df, name)
+    if mode != "append":
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()[1]
+    df.select(*spark.table(name).columns).write.mode("append").parquet(current)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
