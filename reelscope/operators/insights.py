@@ -8,7 +8,7 @@ multiply into all its pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import floor_div
@@ -82,26 +82,38 @@ def most_common_year(avg: DataFrame) -> DataFrame:
     )
 
 
+def _carried_by(company: str) -> Column:
+    """True on rows whose (non-NULL) title some ``company`` row also has.
+
+    A window per title over the summary: a title has at most one row per
+    company and year, so every window is small, and the summary is read
+    once instead of being joined with itself."""
+    per_title = Window.partitionBy("title")
+    has = F.max((F.col("company") == company).cast("int")).over(per_title) == 1
+    return F.col("title").isNotNull() & has
+
+
 def best_exclusives(avg: DataFrame, base: str, other: str, min_rating: float = WELL_RATED) -> DataFrame:
     """``title, avg_rating`` of ``base`` rows rated at least ``min_rating``
     whose title no ``other`` row has; a NULL title never matches, so it stays."""
-    mine = avg.where((F.col("company") == base) & (F.col("avg_rating") >= F.lit(min_rating)))
-    theirs = avg.where((F.col("company") == other) & F.col("title").isNotNull()).select("title").distinct()
-    return mine.join(theirs, "title", "left_anti").select("title", "avg_rating")
+    rows = avg.where(F.col("company").isin(base, other)).select(
+        "company", "title", "avg_rating", _carried_by(other).alias("_shared")
+    )
+    return rows.where(
+        (F.col("company") == base) & (F.col("avg_rating") >= F.lit(min_rating)) & ~F.col("_shared")
+    ).select("title", "avg_rating")
 
 
 def exclusives_by_year(avg: DataFrame, companies=("amazon", "netflix"), min_rating: float = WELL_RATED) -> DataFrame:
     """Per company and year: exclusive summary rows, and how many of them are
     well rated."""
     a, b = companies
-    rows = avg.where(F.col("company").isin(a, b))
-    per_title = rows.where(F.col("title").isNotNull()).groupBy("title").agg(
-        F.max(F.col("company") == a).alias("_in_a"), F.max(F.col("company") == b).alias("_in_b")
+    rows = avg.where(F.col("company").isin(a, b)).select(
+        "company", "year", "avg_rating", _carried_by(a).alias("_in_a"), _carried_by(b).alias("_in_b")
     )
-    joined = rows.join(per_title, "title", "left")
-    exclusive = F.col("title").isNull() | F.when(F.col("company") == a, ~F.col("_in_b")).otherwise(~F.col("_in_a"))
+    exclusive = F.when(F.col("company") == a, ~F.col("_in_b")).otherwise(~F.col("_in_a"))
     return (
-        joined.where(exclusive)
+        rows.where(exclusive)
         .groupBy("company", "year")
         .agg(
             F.count(F.lit(1)).alias("exclusive"),
