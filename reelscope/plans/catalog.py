@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import insights, summary
 from reelscope.plans import inputs, sql_base
-from reelscope.session import run_folder
+from reelscope.session import checkpoint_root, run_folder
 from reelscope.sources import sinks, tables
 
 DATABASE = "market"
@@ -20,9 +20,13 @@ def average_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Export ``df`` as pipe-separated text and return ``df``."""
-    sinks.export_delimited(df, run_folder(spark, f"export/{name}"))
-    return df
+    """Export ``df`` (a small answer) as pipe-separated text and return it.
+    The answer is computed once and checkpointed to the shared checkpoint
+    folder; the export and the returned rows both read that copy."""
+    checkpoint_root(spark)
+    answer = df.checkpoint()
+    sinks.export_delimited(answer, run_folder(spark, f"export/{name}"))
+    return answer
 
 
 def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,19 +20,17 @@ from reelscope.streaming import restartable
 def read_block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the rating dump into one row per valid rating; the quarantine of
     rejected lines is written beside the ratings."""
-    out = run_folder(spark, "block_ratings")
-    parsed = inputs.parsed_dump(spark, data_dir)
-    sinks.write_parquet(rating_dump.ratings_of(parsed), f"{out}/ratings")
-    sinks.write_parquet(rating_dump.rejected_of(parsed), f"{out}/rejected")
-    return spark.read.parquet(f"{out}/ratings")
+    ratings, _ = rating_dump.write_outcomes(inputs.parsed_dump(spark, data_dir), run_folder(spark, "block_ratings"))
+    return rating_dump.read_outcome_ratings(spark, ratings)
 
 
 def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines that yield no rating, with the first reason that applies,
     written as their own Parquet folder."""
-    out = run_folder(spark, "rejected_rating_lines")
-    sinks.write_parquet(rating_dump.rejected_of(inputs.parsed_dump(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    _, rejected = rating_dump.write_outcomes(
+        inputs.parsed_dump(spark, data_dir), run_folder(spark, "rejected_rating_lines")
+    )
+    return rating_dump.read_outcome_rejected(spark, rejected)
 
 
 def assign_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:

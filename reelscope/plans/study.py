@@ -97,9 +97,12 @@ def _read_inputs(spark: SparkSession, src: StudyInputs):
 
 
 def ingest(spark: SparkSession, src: StudyInputs, out: str) -> None:
+    """Parse both providers' inputs into Parquet. The dump is parsed once
+    into ``dump/outcome=rating`` (ratings) and ``dump/outcome=rejected``
+    (the quarantine)."""
     parsed, titles, revs = _read_inputs(spark, src)
-    _write_once(spark, lambda: rating_dump.ratings_of(parsed), f"{out}/ratings")
-    _write_once(spark, lambda: rating_dump.rejected_of(parsed), f"{out}/rejected")
+    if not is_complete(spark, f"{out}/dump"):
+        rating_dump.write_outcomes(parsed, f"{out}/dump")
     _write_once(spark, lambda: titles, f"{out}/titles")
     _write_once(spark, lambda: reviews.review_ratings(revs), f"{out}/review_ratings")
 
@@ -108,7 +111,7 @@ def unify(spark: SparkSession, out: str) -> None:
     _write_once(
         spark,
         lambda: conform.unify_providers(
-            spark.read.parquet(f"{out}/ratings"),
+            rating_dump.read_outcome_ratings(spark, f"{out}/dump/outcome=rating"),
             spark.read.parquet(f"{out}/titles"),
             spark.read.parquet(f"{out}/review_ratings"),
         ).select("company", "title", "year", "rating"),
