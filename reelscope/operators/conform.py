@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.titles import instalment_key, series_key
 from reelscope.operators.joins import broadcast_if_small
+from reelscope.session import checkpoint_root
 
 KEY_RULES: dict[str, Callable[[Column], Column]] = {
     "instalment": instalment_key,
@@ -104,11 +105,15 @@ def unify_providers(
     :func:`catalog_ratings` with ``how="left"``) and of review source ratings.
 
     The dump side is keyed on the title list before the join, so the key
-    expressions run once per film instead of once per rating."""
+    expressions run once per film instead of once per rating. The keyed rows
+    are checkpointed (computed when this is called)."""
     films = broadcast_if_small(keyed_titles(titles, rule).drop("title"))
     dump_rows = ratings.select("movie_id", "rating").join(films, "movie_id", "left").select(
         F.lit(company).alias("company"), "rating", "year", "key"
     )
     review_rows = reviews.select("company", "rating", "year", KEY_RULES[rule](F.col("title")).alias("key"))
-    keyed = dump_rows.unionByName(review_rows)
+    # The keyed rows feed both the per-key years and the join back; they are
+    # checkpointed once (compact columns) so the dump is parsed only once.
+    checkpoint_root(ratings.sparkSession)
+    keyed = dump_rows.unionByName(review_rows).checkpoint()
     return fill_years(keyed).select("company", F.col("key").alias("title"), "year", "rating")

@@ -121,8 +121,18 @@ def average_ratings_from_totals(totals: DataFrame, width: int | None = STORED_TI
     The sums are already one row per (company, key, year), so a window per
     key holds a handful of rows even for the hottest title, and no second
     pass over the sums is needed."""
+    return average_ratings_from_filled(fill_totals(totals), width)
+
+
+def fill_totals(totals: DataFrame) -> DataFrame:
+    """Per-title partial sums with NULL years filled by the earliest known
+    year of their key (a window per key over catalogue-sized rows)."""
     per_key = Window.partitionBy("key")
-    filled = totals.withColumn("year", F.coalesce("year", F.min("year").over(per_key)))
+    return totals.withColumn("year", F.coalesce("year", F.min("year").over(per_key)))
+
+
+def average_ratings_from_filled(filled: DataFrame, width: int | None = STORED_TITLE_WIDTH) -> DataFrame:
+    """The summary table from year-filled per-title partial sums."""
     grouped = filled.groupBy("company", stored_title(F.col("key"), width).alias("title"), "year").agg(
         F.sum("_s").alias("_s"), F.sum("_n").alias("_n")
     )

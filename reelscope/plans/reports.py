@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators import conform, keys, reports
+from reelscope.operators import conform, keys, reports, summary
 from reelscope.plans import inputs, sql_base
-from reelscope.session import load_table
+from reelscope.session import checkpoint_root, load_table
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,10 @@ def width_cut_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled = conform.fill_years(inputs.totals(spark, data_dir))
-    return reports.company_summary(filled, inputs.avg_ratings(spark, data_dir))
+    checkpoint_root(spark)
+    # Both parts read the same small per-title sums: compute them once.
+    filled = summary.fill_totals(inputs.totals(spark, data_dir)).checkpoint()
+    return reports.company_summary(filled, summary.average_ratings_from_filled(filled))
 
 
 def review_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
