@@ -76,10 +76,8 @@ def most_common_year(avg: DataFrame) -> DataFrame:
     """``company, year``: the year with most summary rows; ties go to the
     earliest year, and the NULL year (counting 0) wins only when alone."""
     per_year = avg.groupBy("company", "year").agg(F.count("year").alias("_c"))
-    best = Window.partitionBy("company").orderBy(F.desc("_c"), F.asc_nulls_last("year"))
-    return (
-        per_year.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select("company", "year")
-    )
+    best = top_per_group(per_year, ["company"], [F.desc("_c"), F.asc_nulls_last("year")], 1, "_r")
+    return best.select("company", "year")
 
 
 def _carried_by(company: str) -> Column:
@@ -128,3 +126,17 @@ def ratings_by_release_decade(avg: DataFrame) -> DataFrame:
     return avg.groupBy("company", decade.alias("decade")).agg(
         F.count(F.lit(1)).alias("n_titles"), F.avg(F.col("avg_rating").cast("double")).alias("mean_avg_rating")
     )
+
+
+def only_in(a: DataFrame, b: DataFrame, key: str = "title") -> DataFrame:
+    """Rows of ``a`` whose ``key`` equals no ``key`` of ``b``, duplicates
+    kept; a NULL key never matches, so such rows stay."""
+    return a.join(b.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+
+
+def top_per_group(df: DataFrame, keys: list[str], order: list, k: int = 1, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group of ``keys`` under ``order`` (column
+    expressions), with their ``rank``. A rank filter after ``row_number`` is
+    planned as a per-partition group limit before the shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)

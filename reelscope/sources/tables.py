@@ -48,3 +48,11 @@ def load_table(spark: SparkSession, df: DataFrame, name: str, mode: str = "overw
     df.select(*spark.table(name).columns).write.mode("append").parquet(current)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def create_table(spark: SparkSession, name: str, schema) -> DataFrame:
+    """Create table ``name`` with ``schema`` (a ``StructType``) and no rows if
+    it does not exist yet; an existing table is left as it is."""
+    if not spark.catalog.tableExists(name):
+        replace_table(spark, spark.createDataFrame([], schema), name)
+    return spark.table(name)

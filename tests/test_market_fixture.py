@@ -56,3 +56,23 @@ def test_six_questions(spark):
     assert [(r.title, r.avg_rating) for r in q5] == [("night ferry", Decimal("4.00"))]
     q6 = sorted((r.title, r.avg_rating) for r in insights.best_exclusives(avg, "netflix", "amazon").collect())
     assert q6 == [("north", Decimal("4.00")), ("salt iron 2", Decimal("4.33"))]
+
+
+def test_only_in_and_top_per_group(spark):
+    a = spark.createDataFrame([("x", 1), ("y", 2), (None, 3), ("y", 4)], "title string, v int")
+    b = spark.createDataFrame([("y",), (None,)], "title string")
+    assert sorted(((r.title, r.v) for r in insights.only_in(a, b).collect()), key=repr) == sorted([("x", 1), (None, 3)], key=repr)
+    from pyspark.sql import functions as F
+    top = insights.top_per_group(a.fillna("z"), ["title"], [F.desc("v")], 1).collect()
+    assert sorted((r.title, r.v) for r in top) == [("x", 1), ("y", 4), ("z", 3)]
+
+
+def test_create_table_keeps_existing(spark):
+    from reelscope import schemas
+    from reelscope.sources import tables
+    tables.ensure_database(spark, "market_fixture")
+    t = tables.create_table(spark, "market_fixture.avg_ratings", schemas.AVG_RATINGS)
+    assert t.count() == 0 and t.schema == schemas.AVG_RATINGS
+    tables.load_table(spark, spark.createDataFrame([(None, 1999, "a", "b")], schemas.AVG_RATINGS),
+                      "market_fixture.avg_ratings", mode="append")
+    assert tables.create_table(spark, "market_fixture.avg_ratings", schemas.AVG_RATINGS).count() == 1
