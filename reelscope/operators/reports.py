@@ -363,3 +363,37 @@ def company_summary(filled_totals: DataFrame, avg: DataFrame) -> DataFrame:
         F.avg(F.col("avg_rating").cast("double")).alias("mean_of_means"),
     )
     return rows.join(summ, "company", "full")
+
+
+def late_ratings(parsed: DataFrame, days: int = 365) -> DataFrame:
+    """Valid ratings dated more than ``days`` days before the mean valid date
+    of their block: back-dated or late-delivered rows worth checking. The
+    block mean is an exact partial aggregate, so a hot film's blocks cost no
+    more than others."""
+    rows = parsed.where(~F.col("is_header") & F.col("reason").isNull()).select(
+        "movie_id", "block_no", "user_id", "rating", "rating_date",
+        F.unix_date(calendar_date(F.col("rating_date"))).alias("_d"),
+    )
+    means = rows.groupBy("block_no").agg(F.avg("_d").alias("_mean"))
+    return (
+        rows.join(means, "block_no")
+        .where(F.col("_d") < F.col("_mean") - days)
+        .select(
+            "movie_id", "block_no", "user_id", "rating", "rating_date",
+            F.floor(F.col("_mean") - F.col("_d")).cast("int").alias("days_early"),
+        )
+    )
+
+
+def review_length_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per star rating: reviews, mean body length in words, and the share of
+    bodies holding an HTML line break."""
+    words = F.size(F.split(F.trim(F.coalesce("review_body", F.lit(""))), r"\s+"))
+    body_words = F.when(F.trim(F.coalesce("review_body", F.lit(""))) == "", 0).otherwise(words)
+    rated = reviews.select(
+        star_rating().alias("rating"), body_words.alias("_w"),
+        F.coalesce(F.col("review_body").contains("<br />"), F.lit(False)).cast("int").alias("_br"),
+    ).where(F.col("rating").isNotNull())
+    return rated.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("_w").alias("mean_words"), F.avg("_br").alias("share_with_breaks")
+    )

@@ -310,3 +310,31 @@ SELECT movie_id, year, title, n_lines FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY file_name DESC, line_no DESC) AS rn,
          COUNT(*) OVER (PARTITION BY movie_id) AS n_lines
   FROM titles WHERE movie_id IS NOT NULL) WHERE rn = 1"""
+
+
+def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings dated more than a year before the mean date of their block."""
+    return reports.late_ratings(inputs.parsed_dump(spark, data_dir))
+
+
+def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review length and markup per star rating."""
+    return reports.review_length_by_rating(inputs.review_rows(spark, data_dir))
+
+
+LATE_RATINGS_SQL = _B + f"""
+, r AS (SELECT p.movie_id, p.block_no, p.user_id, p.rating, p.rating_date,
+               date_diff('day', DATE '1970-01-01', {_cd("p.rating_date")}) AS d
+        FROM dump_parsed p WHERE NOT p.is_header AND p.reason IS NULL),
+  m AS (SELECT block_no, AVG(d) AS mean_d FROM r GROUP BY block_no)
+SELECT movie_id, CAST(r.block_no AS BIGINT) AS block_no, user_id, rating, rating_date,
+       CAST(floor(mean_d - d) AS INTEGER) AS days_early
+FROM r JOIN m USING (block_no) WHERE d < mean_d - 365"""
+REVIEW_LENGTH_BY_RATING_SQL = _B + f"""
+, r AS (SELECT {_sr("star_rating")} AS rating,
+               CASE WHEN trim(COALESCE(review_body, '')) = '' THEN 0
+                    ELSE len(regexp_split_to_array(trim(COALESCE(review_body, '')), '\\s+')) END AS w,
+               CAST(COALESCE(contains(review_body, '<br />'), false) AS INTEGER) AS br
+        FROM reviews)
+SELECT rating, COUNT(*) AS n_reviews, AVG(w) AS mean_words, AVG(br) AS share_with_breaks
+FROM r WHERE rating IS NOT NULL GROUP BY rating"""
