@@ -365,22 +365,30 @@ def company_summary(filled_totals: DataFrame, avg: DataFrame) -> DataFrame:
     return rows.join(summ, "company", "full")
 
 
-def late_ratings(parsed: DataFrame, days: int = 365) -> DataFrame:
-    """Valid ratings dated more than ``days`` days before the mean valid date
-    of their block: back-dated or late-delivered rows worth checking. The
-    block mean is an exact partial aggregate, so a hot film's blocks cost no
-    more than others."""
+def late_ratings(parsed: DataFrame, years: int = 2, share: float = 0.1) -> DataFrame:
+    """Valid ratings dated at least ``years`` calendar years before their
+    block's ``share``-quantile rating year: back-dated or late-delivered
+    rows worth checking (a few percent of late rows cannot move the
+    quantile). The quantile year is exact and computed from counts per
+    (block, year), a handful of rows per block, so a hot film's blocks cost
+    no more than others."""
     rows = parsed.where(~F.col("is_header") & F.col("reason").isNull()).select(
         "movie_id", "block_no", "user_id", "rating", "rating_date",
-        F.unix_date(calendar_date(F.col("rating_date"))).alias("_d"),
+        F.year(calendar_date(F.col("rating_date"))).alias("_y"),
     )
-    means = rows.groupBy("block_no").agg(F.avg("_d").alias("_mean"))
+    per_year = rows.where(F.col("_y").isNotNull()).groupBy("block_no", "_y").agg(F.count(F.lit(1)).alias("_n"))
+    block = Window.partitionBy("block_no")
+    upto = block.orderBy("_y").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = per_year.select(
+        "block_no", "_y", (F.sum("_n").over(upto) >= F.sum("_n").over(block) * share).alias("_reached")
+    )
+    quantile = cumulative.groupBy("block_no").agg(F.min(F.when(F.col("_reached"), F.col("_y"))).alias("_q"))
     return (
-        rows.join(means, "block_no")
-        .where(F.col("_d") < F.col("_mean") - days)
+        rows.join(quantile, "block_no")
+        .where(F.col("_y") <= F.col("_q") - years)
         .select(
             "movie_id", "block_no", "user_id", "rating", "rating_date",
-            F.floor(F.col("_mean") - F.col("_d")).cast("int").alias("days_early"),
+            (F.col("_q") - F.col("_y")).alias("years_early"),
         )
     )
 

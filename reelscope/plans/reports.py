@@ -313,7 +313,8 @@ SELECT movie_id, year, title, n_lines FROM (
 
 
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings dated more than a year before the mean date of their block."""
+    """Ratings dated at least two years before their block's 10th-percentile
+    rating year."""
     return reports.late_ratings(inputs.parsed_dump(spark, data_dir))
 
 
@@ -323,13 +324,14 @@ def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_RATINGS_SQL = _B + f"""
-, r AS (SELECT p.movie_id, p.block_no, p.user_id, p.rating, p.rating_date,
-               date_diff('day', DATE '1970-01-01', {_cd("p.rating_date")}) AS d
+, r AS (SELECT p.movie_id, p.block_no, p.user_id, p.rating, p.rating_date, year({_cd("p.rating_date")}) AS y
         FROM dump_parsed p WHERE NOT p.is_header AND p.reason IS NULL),
-  m AS (SELECT block_no, AVG(d) AS mean_d FROM r GROUP BY block_no)
-SELECT movie_id, CAST(r.block_no AS BIGINT) AS block_no, user_id, rating, rating_date,
-       CAST(floor(mean_d - d) AS INTEGER) AS days_early
-FROM r JOIN m USING (block_no) WHERE d < mean_d - 365"""
+  c AS (SELECT block_no, y, COUNT(*) AS n FROM r WHERE y IS NOT NULL GROUP BY 1, 2),
+  q AS (SELECT block_no, MIN(y) AS q FROM (
+          SELECT block_no, y, SUM(n) OVER (PARTITION BY block_no ORDER BY y) AS cum,
+                 SUM(n) OVER (PARTITION BY block_no) AS total FROM c) WHERE cum >= 0.1 * total GROUP BY 1)
+SELECT movie_id, CAST(r.block_no AS BIGINT) AS block_no, user_id, rating, rating_date, q - y AS years_early
+FROM r JOIN q USING (block_no) WHERE y <= q - 2"""
 REVIEW_LENGTH_BY_RATING_SQL = _B + f"""
 , r AS (SELECT {_sr("star_rating")} AS rating,
                CASE WHEN trim(COALESCE(review_body, '')) = '' THEN 0
