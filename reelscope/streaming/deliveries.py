@@ -172,28 +172,47 @@ class DeliveryIngest:
 
     # ----------------------------------------------------------- summary state
 
+    FILM_STATE = "movie_id bigint, _s bigint, _n bigint, _rows bigint"
+    TITLE_STATE = "company string, title string, year int, _s bigint, _n bigint, _rows bigint"
+
+    def _state(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """The newest committed state snapshot written before ``batch_id``."""
+        for b in range(batch_id - 1, -1, -1):
+            path = f"{self.out}/{name}/batch_id={b}"
+            if self._exists(f"{path}/_SUCCESS"):
+                return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
+    def _merge_state(self, name: str, schema: str, delta: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+        """State snapshot N = snapshot N-1 plus this batch's sums, by key.
+        The state is catalogue-sized (one row per film or per title and
+        year), so each batch rewrites it whole and reads only one snapshot."""
+        merged = self._state(name, schema, batch_id).unionByName(delta).groupBy(*keys).agg(
+            *[F.sum(c).alias(c) for c in ("_s", "_n", "_rows")]
+        )
+        self._write(merged, name, batch_id)
+        return self.spark.read.schema(schema).parquet(f"{self.out}/{name}/batch_id={batch_id}")
+
     def _refresh_summary(self, batch_id: int) -> None:
         """Merge this batch's per-film and per-title sums into the state and
         refresh the summary table from it (years filled over all rows seen)."""
         ratings = self.spark.read.parquet(f"{self.out}/ratings/batch_id={batch_id}")
-        film_delta = summary.rating_totals(ratings, "movie_id")
-        self._write(film_delta, "state_film_totals", batch_id)
+        films = self._merge_state(
+            "state_film_totals", self.FILM_STATE, summary.rating_totals(ratings, "movie_id"), ["movie_id"], batch_id
+        )
         rev_path = f"{self.out}/reviews/batch_id={batch_id}"
         if self._exists(rev_path):
             rev = reviews.review_ratings(self.spark.read.parquet(rev_path))
-            self._write(summary.rating_totals(rev, "company", "title", "year"), "state_title_totals", batch_id)
-        films = self.part("state_film_totals", "movie_id bigint, _s bigint, _n bigint, _rows bigint, batch_id int",
-                          before=batch_id + 1)
-        films = films.groupBy("movie_id").agg(*[F.sum(c).alias(c) for c in ("_s", "_n", "_rows")])
-        titles = self.part("titles", "movie_id bigint, year int, title string, file_name string, line_no bigint, batch_id int",
-                           before=batch_id + 1)
-        revs = self.part("state_title_totals",
-                         "company string, title string, year int, _s bigint, _n bigint, _rows bigint, batch_id int",
-                         before=batch_id + 1)
-        revs = revs.groupBy("company", "title", "year").agg(*[F.sum(c).alias(c) for c in ("_s", "_n", "_rows")])
+            delta = summary.rating_totals(rev, "company", "title", "year")
+        else:
+            delta = self.spark.createDataFrame([], self.TITLE_STATE)
+        revs = self._merge_state("state_title_totals", self.TITLE_STATE, delta, ["company", "title", "year"], batch_id)
+        titles = self.part(
+            "titles", "movie_id bigint, year int, title string, file_name string, line_no bigint, batch_id int",
+            before=batch_id + 1,
+        )
         totals = summary.totals_from_parts(films, titles, revs)
-        avg = summary.average_ratings_from_totals(totals)
-        tables.replace_table(self.spark, avg, self.summary_table)
+        tables.replace_table(self.spark, summary.average_ratings_from_totals(totals), self.summary_table)
 
 
 def start_ingest(

@@ -123,45 +123,68 @@ def weekly_counts_watermarked(
 class ReviewUpsert:
     """``foreachBatch`` merge of review rows into a table keyed by review id.
 
-    A version of the table is written per batch: the previous version plus
-    the batch, keeping per review id the row from the file with the latest
-    first arrival (ties to the greatest file name). Version N only reads
-    version N-1, so a retried batch rewrites the same version."""
+    The table is hashed into ``buckets`` by review id. A batch rewrites only
+    the buckets its rows touch: each touched bucket's current rows plus the
+    batch's rows, keeping per review id the row from the file with the
+    latest first arrival (ties to the greatest file name), written as
+    ``data/v=N/bucket=b``. A manifest row per rewritten bucket
+    (``manifest/batch_id=N``) then makes that version current. Batch N reads
+    only manifests of earlier batches, so a retried batch rewrites the same
+    version."""
 
     COLUMNS = ["review_id", "file_name", "product_title", "star_rating", "review_date"]
+    MANIFEST = "bucket int, version int, batch_id int"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
-    def _version(self, batch_id: int) -> str:
-        return f"{self.path}/version={batch_id}"
-
-    def _previous(self, batch_id: int) -> DataFrame | None:
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for b in range(batch_id - 1, -1, -1):
-            p = jvm.org.apache.hadoop.fs.Path(f"{self._version(b)}/_SUCCESS")
-            if p.getFileSystem(conf).exists(p):
-                return self.spark.read.parquet(self._version(b))
-        return None
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _current_versions(self, before: int | None = None) -> dict[int, int]:
+        """Latest version per bucket (a bounded map: one entry per bucket)."""
+        if not self._exists(f"{self.path}/manifest"):
+            return {}
+        m = self.spark.read.schema(self.MANIFEST).parquet(f"{self.path}/manifest")
+        if before is not None:
+            m = m.where(F.col("batch_id") < before)
+        return {r.bucket: r.version for r in m.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
+
+    def _read(self, versions: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(versions.items())]
+        if not paths:
+            return None
+        return self.spark.read.schema(
+            "first_arrival timestamp, review_id string, file_name string, product_title string, "
+            "star_rating string, review_date string"
+        ).parquet(*paths)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("first_arrival", *self.COLUMNS)
-        prev = self._previous(batch_id)
-        merged = rows if prev is None else prev.unionByName(rows)
+        bucket = F.pmod(F.xxhash64("review_id"), F.lit(self.buckets)).cast("int")
+        rows = batch.select("first_arrival", *self.COLUMNS).withColumn("bucket", bucket)
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = self._current_versions(before=batch_id)
+        prev = self._read({b: v for b, v in current.items() if b in touched})
+        merged = rows if prev is None else prev.withColumn("bucket", bucket).unionByName(rows)
         order = F.struct("first_arrival", "file_name", F.struct(*self.COLUMNS[1:]).alias("_row"))
-        best = merged.groupBy("review_id").agg(F.max(order).alias("_b"))
+        best = merged.groupBy("bucket", "review_id").agg(F.max(order).alias("_b"))
         table = best.select(
-            F.col("_b.first_arrival").alias("first_arrival"), "review_id",
+            "bucket", F.col("_b.first_arrival").alias("first_arrival"), "review_id",
             *[F.col(f"_b._row.{c}").alias(c) for c in self.COLUMNS[1:]],
         )
-        table.write.mode("overwrite").parquet(self._version(batch_id))
+        table.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/v={batch_id}")
+        manifest = self.spark.createDataFrame([(b, batch_id) for b in touched], "bucket int, version int")
+        manifest.write.mode("overwrite").parquet(f"{self.path}/manifest/batch_id={batch_id}")
 
     def current(self) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
-        last = df.agg(F.max("version")).first()[0]
-        return df.where(F.col("version") == last).select(*self.COLUMNS)
+        table = self._read(self._current_versions())
+        return table.select(*self.COLUMNS)
 
 
 def upsert_reviews(spark: SparkSession, out: str, review_schema, upsert: ReviewUpsert, checkpoint: str) -> StreamingQuery:
