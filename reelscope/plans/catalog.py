@@ -30,44 +30,54 @@ def _exported(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's catalogue size: summary rows with a title (exported)."""
     return _exported(spark, "catalog_size", insights.catalog_size(inputs.avg_ratings(spark, data_dir)))
 
 
 def catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching title pairs over all 'amazon' summary rows, three decimals (exported)."""
     return _exported(spark, "catalog_overlap", insights.catalog_overlap(inputs.avg_ratings(spark, data_dir)))
 
 
 def global_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's unweighted mean of its title means, two decimals (exported)."""
     return _exported(spark, "global_average", insights.global_average(inputs.avg_ratings(spark, data_dir)))
 
 
 def most_common_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's most common release year among its summary rows (exported)."""
     return _exported(spark, "most_common_year", insights.most_common_year(inputs.avg_ratings(spark, data_dir)))
 
 
 def best_exclusives_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'amazon' titles rated at least 4.00 that 'netflix' does not carry (exported)."""
     avg = inputs.avg_ratings(spark, data_dir)
     return _exported(spark, "best_exclusives_amazon", insights.best_exclusives(avg, "amazon", "netflix"))
 
 
 def best_exclusives_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'netflix' titles rated at least 4.00 that 'amazon' does not carry (exported)."""
     avg = inputs.avg_ratings(spark, data_dir)
     return _exported(spark, "best_exclusives_netflix", insights.best_exclusives(avg, "netflix", "amazon"))
 
 
 def catalog_size_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's catalogue counted as distinct stored titles."""
     return insights.catalog_size(inputs.avg_ratings(spark, data_dir), distinct=True)
 
 
 def catalog_overlap_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of distinct 'amazon' titles that 'netflix' also carries."""
     return insights.catalog_overlap_distinct(inputs.avg_ratings(spark, data_dir))
 
 
 def ratings_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and release decade: summary rows and the mean of their means."""
     return insights.ratings_by_release_decade(inputs.avg_ratings(spark, data_dir))
 
 
 def exclusives_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and year: exclusive summary rows and how many are well rated."""
     return insights.exclusives_by_year(inputs.avg_ratings(spark, data_dir))
 
 

@@ -9,24 +9,30 @@ from reelscope.plans import inputs
 
 
 def approx_distinct_users_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per film (HyperLogLog, exact for small films)."""
     return sketches.approx_distinct_users(inputs.block_ratings(spark, data_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each provider's title means."""
     return sketches.approx_quartiles(inputs.avg_ratings(spark, data_dir))
 
 
 def approx_catalog_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottom-k MinHash estimate of the providers' title-set Jaccard similarity."""
     return sketches.approx_jaccard(inputs.avg_ratings(spark, data_dir))
 
 
 def heavy_hitter_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films holding at least one percent of all ratings, by a Misra-Gries summary."""
     return sketches.heavy_hitters(inputs.block_ratings(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated review counts of the twenty most reviewed products."""
     return sketches.top_items(inputs.review_rows(spark, data_dir).select("product_id"), "product_id")
 
 
 def sample_ratings_by_company(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of each provider's unified ratings."""
     return sketches.stratified_sample(inputs.unified(spark, data_dir), 0.01, seed)

@@ -16,6 +16,7 @@ CUTOFF = datetime.datetime(2006, 8, 1, tzinfo=datetime.timezone.utc)
 
 
 def title_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each provider's match key first became available from delivered files."""
     return history.title_first_seen(
         inputs.ratings_with_position(spark, data_dir),
         inputs.titles(spark, data_dir, with_position=True),
@@ -50,6 +51,7 @@ def catalog_changes_by_cutoff(spark: SparkSession, data_dir: str, cutoff: dateti
 
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline predictions (global mean plus damped film and user biases) per rating."""
     dedup = reports.latest_user_ratings(inputs.ratings_with_position(spark, data_dir))
     return models.baseline_biases(dedup)
 

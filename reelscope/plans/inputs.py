@@ -10,34 +10,42 @@ from reelscope.sources import rating_dump, reviews, staged, title_list
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating dump's line table."""
     return load_table(spark, data_dir, "rating_lines")
 
 
 def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dump line with its block, fields and rejection reason."""
     return rating_dump.parse_dump(dump_lines(spark, data_dir))
 
 
 def block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings of the dump."""
     return rating_dump.ratings_of(parsed_dump(spark, data_dir))
 
 
 def titles(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
+    """The parsed title list (with line positions when asked)."""
     return title_list.title_list(load_table(spark, data_dir, "title_lines"), with_position)
 
 
 def review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw review rows."""
     return load_table(spark, data_dir, "reviews")
 
 
 def review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows as 'amazon' source ratings."""
     return reviews.review_ratings(review_rows(spark, data_dir))
 
 
 def staged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed staged partner ratings."""
     return staged.staged_ratings(load_table(spark, data_dir, "staged_ratings"))
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file delivery log."""
     return load_table(spark, data_dir, "file_arrivals")
 
 
@@ -78,4 +86,5 @@ def totals(spark: SparkSession, data_dir: str, rule: str = "instalment") -> Data
 
 
 def ratings_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid dump ratings with the position of their line."""
     return rating_dump.ratings_of(parsed_dump(spark, data_dir), with_position=True)

@@ -11,48 +11,59 @@ from reelscope.session import checkpoint_root, load_table
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each rating value 1..5 among each provider's unified rated rows."""
     return reports.rating_histogram(
         inputs.block_ratings(spark, data_dir), inputs.titles(spark, data_dir), inputs.review_ratings(spark, data_dir)
     )
 
 
 def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film of the dump: ratings, distinct raters, mean rating, span of valid dates, bad dates."""
     return reports.film_rating_stats(inputs.block_ratings(spark, data_dir))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater of the dump: ratings, distinct films, mean rating and active period."""
     return reports.user_activity(inputs.block_ratings(spark, data_dir))
 
 
 def monthly_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump ratings and readable reviews per calendar month and provider, with the mean rating."""
     return reports.monthly_rating_volume(inputs.block_ratings(spark, data_dir), inputs.review_rows(spark, data_dir))
 
 
 def top_titles_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stored titles of each provider with the most rated rows."""
     return reports.top_titles_by_volume(inputs.totals(spark, data_dir))
 
 
 def shared_title_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles rated by both providers: each provider's mean rating and the gap."""
     return reports.shared_title_rating_gap(inputs.totals(spark, data_dir))
 
 
 def title_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instalment key: each provider's rated rows and mean, and whether both carry it."""
     return reports.title_match_report(inputs.totals(spark, data_dir))
 
 
 def year_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match keys whose known release years differ, and whether the providers disagree."""
     return reports.year_conflicts(inputs.totals(spark, data_dir))
 
 
 def year_imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match key: rows with a year, rows filled, rows left without, and the fill year."""
     return reports.year_imputation_report(inputs.totals(spark, data_dir))
 
 
 def width_cut_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored titles that several distinct match keys collapse into at 60 characters."""
     return reports.width_cut_collisions(inputs.totals(spark, data_dir))
 
 
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per provider: rows, rated rows, mean rating, years known, summary rows, mean of means."""
     checkpoint_root(spark)
     # Both parts read the same small per-title sums: compute them once.
     filled = summary.fill_totals(inputs.totals(spark, data_dir)).checkpoint()
@@ -60,18 +71,22 @@ def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per star rating: reviews, helpful and total votes, and the helpful share."""
     return reports.review_helpfulness(inputs.review_rows(spark, data_dir))
 
 
 def verified_purchase_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean star rating per product category and verified-purchase flag."""
     return reports.verified_purchase_ratings(inputs.review_rows(spark, data_dir))
 
 
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review id: the version from the latest first-arriving file."""
     return reports.latest_reviews(inputs.review_rows(spark, data_dir), inputs.arrivals(spark, data_dir))
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer over de-duplicated reviews: reviews, products, mean stars, active period."""
     latest = reports.latest_reviews(
         inputs.review_rows(spark, data_dir), inputs.arrivals(spark, data_dir),
         ["review_id", "customer_id", "product_id", "star_rating", "review_date"],
@@ -80,30 +95,37 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids delivered more than once, with copies, files and distinct versions."""
     return reports.duplicate_reviews(inputs.review_rows(spark, data_dir))
 
 
 def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows without a title or a readable star rating, with the reason."""
     return reports.rejected_reviews(inputs.review_rows(spark, data_dir))
 
 
 def dedup_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per (film, user): the latest dated, ties to the latest line."""
     return reports.latest_user_ratings(inputs.ratings_with_position(spark, data_dir))
 
 
 def unmatched_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated film ids missing from the title list, with their rating and rater counts."""
     return reports.unmatched_film_ids(inputs.block_ratings(spark, data_dir), inputs.titles(spark, data_dir))
 
 
 def unrated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed films without a valid rating, with their title-line counts."""
     return reports.unrated_films(inputs.block_ratings(spark, data_dir), inputs.titles(spark, data_dir))
 
 
 def conflicting_title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film ids the title list describes in more than one way."""
     return reports.conflicting_title_lines(inputs.titles(spark, data_dir))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: kind, deliveries, first and last arrival, and late arrival."""
     return reports.delivery_audit(inputs.arrivals(spark, data_dir))
 
 
@@ -117,30 +139,37 @@ def raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_titles_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalment match key of every distinct raw title."""
     return keys.instalment_keys(raw_titles(spark, data_dir))
 
 
 def normalize_titles_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series match key of every distinct raw title."""
     return keys.series_keys(raw_titles(spark, data_dir))
 
 
 def extract_instalment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season, part or volume number of every distinct raw title, in digits."""
     return keys.instalment_numbers(raw_titles(spark, data_dir))
 
 
 def extract_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release year read from every distinct review product title."""
     return keys.release_years(inputs.review_rows(spark, data_dir))
 
 
 def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series keys that group several instalment keys."""
     return keys.profile_disagreements(keys.keyed_raw_titles(raw_titles(spark, data_dir)))
 
 
 def product_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instalment key of product titles: written variants, product ids and reviews."""
     return keys.product_title_variants(inputs.review_rows(spark, data_dir))
 
 
 def provider_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ordered pair of staged providers, how many series keys the second shares."""
     return keys.provider_overlap_matrix(conform.unify(inputs.staged_ratings(spark, data_dir), "series"))
 
 

@@ -108,6 +108,7 @@ def ingest(spark: SparkSession, src: StudyInputs, out: str) -> None:
 
 
 def unify(spark: SparkSession, out: str) -> None:
+    """Stage 2: unify both providers' staged ratings into Parquet."""
     _write_once(
         spark,
         lambda: conform.unify_providers(
@@ -146,6 +147,7 @@ def answers(avg: DataFrame) -> dict[str, DataFrame]:
 
 
 def export(spark: SparkSession, out: str, database: str) -> None:
+    """Stage 4: export the six answers from the published summary table."""
     avg = spark.table(f"{database}.avg_ratings")
     for name, df in answers(avg).items():
         sinks.export_delimited(df, f"{out}/exports/{name}")
