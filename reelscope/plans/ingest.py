@@ -8,7 +8,6 @@ back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelscope.operators import conform
 from reelscope.plans import inputs, sql_base

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None) -> str:
@@ -19,21 +18,17 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None) -> str:
     return path
 
 
-def _field_text(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, DecimalType):
-        # Decimals print with exactly their declared places ('4.00', '0.047').
-        c = c.cast("string")
-    else:
-        c = c.cast("string")
-    return F.coalesce(c, F.lit(""))
+def _field_text(name: str) -> Column:
+    """A field as text: a decimal prints with exactly its declared places
+    ('4.00', '0.047'), which is how Spark casts decimals to strings; NULL
+    becomes the empty string."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def delimited_lines(df: DataFrame, sep: str = "|") -> DataFrame:
     """One ``line`` per row: fields joined with ``sep`` in column order, NULL
     as the empty string, text unchanged (no quoting, trimming or escaping)."""
-    return df.select(F.concat_ws(sep, *[_field_text(df, c) for c in df.columns]).alias("line"))
+    return df.select(F.concat_ws(sep, *[_field_text(c) for c in df.columns]).alias("line"))
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "|") -> str:
