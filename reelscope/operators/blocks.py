@@ -171,11 +171,12 @@ def assign_blocks(
 def numbered_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Prepare a ``(file_name, line_no, line)`` table for :func:`assign_blocks`,
     chunking each file into ranges of ``chunk_lines`` line numbers."""
+    # Non-nullable chunk keys: joins on them need no inferred null filters.
     return lines.select(
         "file_name",
         "line_no",
         "line",
-        F.col("file_name").alias("_file"),
-        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("_chunk"),
+        F.coalesce(F.col("file_name"), F.lit("")).alias("_file"),
+        F.coalesce(F.floor(F.col("line_no") / F.lit(chunk_lines)), F.lit(-1)).alias("_chunk"),
         F.col("line_no").alias("_pos"),
     )
