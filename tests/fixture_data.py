@@ -1,7 +1,7 @@
-"""A small hand-made market: a rating dump that starts with an orphan detail and
-continues a block across files, a title list with a comma-cut title, and
-reviews with a bad rating and a non-year parenthesis. Expected values were
-derived by hand from the rules."""
+"""A small market made up for the tests: a rating dump that starts with an
+orphan detail and continues a block across files, a title list with a
+comma-cut title, and reviews with a bad rating and a non-year parenthesis.
+Expected values were derived by hand from the rules."""
 
 from decimal import Decimal
 
