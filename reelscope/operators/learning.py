@@ -42,11 +42,14 @@ def rating_factors(
     checkpoint_root(ratings.sparkSession)
     users = dense_index(ratings, "user_id", "u")
     films = dense_index(ratings, "movie_id", "f")
+    # Dense numbering follows the order of a shuffle, which a recomputation may
+    # change: number once and checkpoint, so training and prediction share it.
     rows = (
         ratings.join(users, "user_id")
         .join(films, "movie_id")
         .select("movie_id", "user_id", "u", "f", F.col("rating").cast("double").alias("r"),
                 holdout("movie_id", "user_id").alias("is_test"))
+        .checkpoint()
     )
     train = rows.where(~F.col("is_test"))
     mu = train.agg(F.avg("r").alias("mu"))
