@@ -35,17 +35,25 @@ def ingest(
     spark: SparkSession,
     lines: DataFrame,
     out: str,
-    files_per_job: int = 16,
+    files_per_job: int | None = None,
     stop_after_groups: int | None = None,
+    max_jobs: int = 8,
 ) -> DataFrame:
     """Ingest (or resume ingesting) the dump ``lines`` into ``out``; returns
-    the ratings once every file is finished."""
+    the ratings once every file is finished.
+
+    Each job reads ``lines`` filtered to its files; unless ``lines`` is
+    partitioned by file name that is a scan of the whole input, so by
+    default files are grouped into at most ``max_jobs`` jobs (a restart
+    redoes at most one group)."""
     out = out.rstrip("/")
     # The list of file names is metadata (one entry per file).
     names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     finished = _finished(spark, out)
     done = {r.file_name: r.last_hdr for r in finished.collect()}
     todo = [n for n in names if n not in done]
+    if files_per_job is None:
+        files_per_job = max(1, -(-len(todo) // max_jobs))
     groups = [todo[i:i + files_per_job] for i in range(0, len(todo), files_per_job)]
     # Finished files precede unfinished ones in name order; the header
     # leaving the finished prefix enters the first unfinished file.
