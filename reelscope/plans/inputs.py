@@ -56,20 +56,6 @@ def unified(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unified rows before year filling: ``company, key, year, rating``."""
-    films = conform.keyed_titles(titles(spark, data_dir)).drop("title")
-    dump = (
-        block_ratings(spark, data_dir)
-        .select("movie_id", "rating")
-        .join(films, "movie_id", "left")
-        .selectExpr("'netflix' AS company", "key", "year", "rating")
-    )
-    rev = review_ratings(spark, data_dir)
-    rev = rev.select("company", conform.KEY_RULES["instalment"](rev["title"]).alias("key"), "year", "rating")
-    return dump.unionByName(rev)
-
-
 def avg_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table, built from per-film partial sums."""
     totals = summary.provider_totals(
