@@ -67,7 +67,8 @@ TITLE_FIRST_SEEN_SQL = sql_base.BASE + f"""
     UNION ALL
     SELECT 'amazon', {sql_base.instalment_key("r.product_title")}, f.fa
     FROM reviews r JOIN first_arrival f USING (file_name))
-SELECT company, key AS title, MIN(avail) AS first_seen FROM rows_at WHERE key IS NOT NULL GROUP BY 1, 2"""
+SELECT company, key AS title, timezone('UTC', MIN(avail)) AS first_seen FROM rows_at WHERE key IS NOT NULL
+GROUP BY 1, 2"""
 RATING_BIASES_SQL = sql_base.BASE + f"""
 , d AS (SELECT movie_id, user_id, rating FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id, user_id

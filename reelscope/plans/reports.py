@@ -301,8 +301,9 @@ CONFLICTING_TITLE_LINES_SQL = _B + """
 SELECT t.movie_id, COUNT(*) AS n_lines, ANY_VALUE(n_versions) AS n_versions
 FROM titles t JOIN vc USING (movie_id) GROUP BY t.movie_id HAVING ANY_VALUE(n_versions) >= 2"""
 DELIVERY_AUDIT_SQL = _B + """
-, f AS (SELECT file_name, MIN(kind) AS kind, COUNT(*) AS deliveries, MIN(arrived_at) AS first_arrival,
-               MAX(arrived_at) AS last_arrival FROM file_arrivals GROUP BY file_name)
+, f AS (SELECT file_name, MIN(kind) AS kind, COUNT(*) AS deliveries,
+               timezone('UTC', MIN(arrived_at)) AS first_arrival, timezone('UTC', MAX(arrived_at)) AS last_arrival
+        FROM file_arrivals GROUP BY file_name)
 SELECT f.*, EXISTS (SELECT 1 FROM f g WHERE g.kind = f.kind AND g.file_name < f.file_name
                     AND g.first_arrival > f.first_arrival) AS out_of_order
 FROM f"""
