@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope import schemas
 from reelscope.operators import summary
+from reelscope.session import checkpoint_root
 from reelscope.sources import rating_dump, reviews, tables, title_list
 
 NOTIFICATIONS = schemas.FILE_ARRIVALS
@@ -68,8 +69,10 @@ class DeliveryIngest:
         self.review_rows = review_rows
         self.out = out.rstrip("/")
         self.summary_table = summary_table
-        # The dump's file list: which files exist, so a gap can be recognised.
-        self.dump_files = rating_lines.select("file_name").distinct()
+        # The dump's file list (one row per file), so a gap can be recognised.
+        # Computed once and checkpointed rather than re-derived every batch.
+        checkpoint_root(spark)
+        self.dump_files = rating_lines.select("file_name").distinct().checkpoint()
 
     # ----------------------------------------------------------- state access
 
