@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.operators import conform, keys, reports, summary
 from reelscope.plans import inputs, sql_base
 from reelscope.session import checkpoint_root, load_table
+from reelscope.sources import tables
+from reelscope.streaming.merge import FilmTable
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +176,17 @@ def provider_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_title_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Film table keyed by film id, merged from the title list: the last line
-    per id wins. See :mod:`reelscope.streaming.merge` for the incremental
-    form over deliveries."""
-    return reports.latest_title_lines(inputs.titles(spark, data_dir, with_position=True))
+    """Film table keyed by film id, merged from the title list file by file
+    in name order (a later line for an id replaces the earlier one), then
+    merged once more with the first file to show a repeated merge changes
+    nothing."""
+    tables.ensure_database(spark, "market")
+    films = FilmTable(spark, "market.films")
+    rows = inputs.titles(spark, data_dir, with_position=True)
+    names = [r.file_name for r in rows.select("file_name").distinct().orderBy("file_name").collect()]
+    for name in names + names[:1]:
+        table = films.merge(rows.where(F.col("file_name") == name))
+    return table
 
 
 # Reference SQL (DuckDB) stating what each job returns, for tests.

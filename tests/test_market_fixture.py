@@ -76,3 +76,21 @@ def test_create_table_keeps_existing(spark):
     tables.load_table(spark, spark.createDataFrame([(None, 1999, "a", "b")], schemas.AVG_RATINGS),
                       "market_fixture.avg_ratings", mode="append")
     assert tables.create_table(spark, "market_fixture.avg_ratings", schemas.AVG_RATINGS).count() == 1
+
+
+def test_film_table_merge_is_idempotent(spark):
+    from tests.conftest import lines_df
+    from reelscope.sources import tables, title_list
+    from reelscope.streaming.merge import FilmTable
+
+    tables.ensure_database(spark, "market_merge_test")
+    films = FilmTable(spark, "market_merge_test.films")
+    a = title_list.title_list(lines_df(spark, {"a.csv": ["1,1999,Old", "2,2000,Two"]}), with_position=True)
+    b = title_list.title_list(lines_df(spark, {"b.csv": ["1,2004,New", "x,1,Bad"]}), with_position=True)
+    films.merge(a)
+    films.merge(b)
+    once = sorted(map(tuple, spark.table("market_merge_test.films").collect()))
+    films.merge(b)
+    films.merge(a)
+    again = sorted(map(tuple, spark.table("market_merge_test.films").collect()))
+    assert once == again == [(1, 2004, "New", 2), (2, 2000, "Two", 1)]
