@@ -58,3 +58,22 @@ def test_load_table_modes(spark):
     assert spark.table("market_test.t").count() == 2
     tables.load_table(spark, df, "market_test.t")
     assert spark.table("market_test.t").count() == 1
+
+
+def test_dump_text_with_crlf_and_blank_lines(spark):
+    from reelscope.sources import rating_dump
+
+    # Made-up dump text with CRLF line ends, a blank line and a block that
+    # continues into the second file.
+    folder = _local(spark, "test_dump_text")
+    files = {"a.txt": ["1:", "101,5,2005-01-02", "", "2:", "102,4,2005-01-03"], "b.txt": ["103,3,2005-01-04", "3:", "104,x,2005-01-05"]}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            fh.write("\r\n".join(lines) + "\r\n")
+    parsed = rating_dump.parse_dump_text(spark, folder)
+    got = sorted((r.movie_id, r.user_id, r.rating, r.rating_date) for r in rating_dump.ratings_of(parsed).collect())
+    table = rating_dump.block_ratings(lines_df(spark, files))
+    want = sorted((r.movie_id, r.user_id, r.rating, r.rating_date) for r in table.collect())
+    assert got == want == [(1, 101, 5, "2005-01-02"), (2, 102, 4, "2005-01-03"), (2, 103, 3, "2005-01-04")]
+    reasons = sorted((r.line_no, r.reason) for r in rating_dump.rejected_of(parsed).collect())
+    assert reasons == [(3, "bad_rating"), (3, "blank")]
