@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.shingles import MULTIPLIER, WordHashes, mixed, shingle_set
+from reelscope.llm.sides import ids_side
 from reelscope.operators.components import connected_components
 from reelscope.session import run_folder
 
@@ -76,8 +77,8 @@ def link_documents(
 
     marked = classes.join(joined, classes["row"] == joined["id"], "left").select(
         F.col("row").alias("id"), F.coalesce("component", "row").alias("component")
-    ).distinct()
-    postings = texts.join(marked, "id").mapInArrow(
+    ).distinct().checkpoint()
+    postings = texts.join(ids_side(marked), "id").mapInArrow(
         lambda batches: _postings(batches, width, percent, common.value, posting_rows), _POSTING
     )
     cells = (
@@ -256,7 +257,7 @@ def _possible(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs (a, b)`` whose sets are similar enough, by their exact overlap."""
     pairs = pairs.checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = ids_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
