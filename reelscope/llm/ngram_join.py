@@ -11,9 +11,9 @@ the cells that can reach the wanted similarity and no others:
    a large group of near copies is mostly joined up by as many cells as it has rows.
 3. The columns of each row are ordered from rare to common. Two sets that are
    similar enough must share a column among the first ``n - ceil(t n) + 1`` of each.
-   Only these columns are dealt out, by column. Within a column, pairs of rows
-   that are already joined up, or whose sizes or column positions rule the
-   similarity out, are discarded.
+   Only these columns are dealt out, by column. Pairs of rows that are not joined
+   up yet accumulate the number of these columns they share, and pairs whose count
+   and sizes rule the similarity out are discarded.
 4. The exact overlap is then counted for the remaining cells.
 
 The answer is exact: every pair at or above the threshold is linked.
@@ -34,11 +34,11 @@ from reelscope.llm.sides import ids_side
 from reelscope.operators.components import connected_components
 from reelscope.session import run_folder
 
-COUNTERS = 1 << 20
-SLICE = 1 << 14
+COUNTERS = 1 << 22
+SLICE = 1 << 16
 MIN_HASHES = 4
 _SUMMARY = "id long, n_shingles long, digest binary, mins array<long>, slice int, counts binary"
-_POSTING = "column long, id long, component long, size int, position int"
+_POSTING = "column long, id long, component long, size int"
 
 
 def link_documents(
@@ -83,7 +83,12 @@ def link_documents(
     )
     cells = (
         postings.repartition("column").sortWithinPartitions("column")
-        .mapInArrow(lambda batches: _cells(batches, percent), "a long, b long").distinct()
+        .mapInArrow(lambda batches: _cells(batches, percent), "a long, b long, larger long, total long")
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("larger").alias("larger"), F.max("total").alias("total"))
+        # Past the dealt columns, a row has fewer than percent / 100 of its size left to share.
+        .withColumn("most", F.col("shared") + F.ceil(F.lit(percent) * F.col("larger") / 100) - 1)
+        .where(F.lit(100) * F.col("most") >= F.lit(percent) * (F.col("total") - F.col("most")))
+        .select("a", "b")
     )
     links = near.unionByName(_similar(texts, cells, width, percent)).unionByName(
         # Two different texts under one id tie their classes together.
@@ -122,13 +127,13 @@ _SUMMARY_SCHEMA = pa.schema([
     ("slice", pa.int32()), ("counts", pa.binary()),
 ])
 _POSTING_SCHEMA = pa.schema([
-    ("column", pa.int64()), ("id", pa.int64()), ("component", pa.int64()), ("size", pa.int32()), ("position", pa.int32()),
+    ("column", pa.int64()), ("id", pa.int64()), ("component", pa.int64()), ("size", pa.int32()),
 ])
 
 
 def _counter(columns: np.ndarray) -> np.ndarray:
     """The counter that each hashed column falls on."""
-    return (columns >> np.uint64(44)).astype(np.int64)
+    return (columns >> np.uint64(42)).astype(np.int64)
 
 
 def _batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
@@ -172,34 +177,33 @@ def _postings(
                 continue
             load = common[_counter(found)]
             first = np.argsort(load, kind="stable")[: size - -(-percent * size // 100) + 1]
-            columns, loads, at = found[first], load[first], np.arange(len(first), dtype=np.int32)
-            if loads[-1] > posting_rows:
-                columns, at = _in_blocks(columns, loads, at, posting_rows, int(found[0]))
-            parts.append((columns, at, np.full(len(at), i), np.full(len(at), size, np.int32)))
+            columns = found[first]
+            if load[first[-1]] > posting_rows:
+                columns = _in_blocks(columns, load[first], posting_rows, int(found[0]))
+            parts.append((columns, np.full(len(columns), i), np.full(len(columns), size, np.int32)))
         if not parts:
             continue
-        columns, at, doc, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        columns, doc, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
         for low in range(0, len(columns), 200_000):
             cut = slice(low, low + 200_000)
             of = pa.array(doc[cut])
             yield _batch(_POSTING_SCHEMA, [
                 pa.array(columns[cut].view(np.int64)), batch.column("id").take(of), batch.column("component").take(of),
-                pa.array(sizes[cut]), pa.array(at[cut]),
+                pa.array(sizes[cut]),
             ])
 
 
-def _in_blocks(columns, loads, at, posting_rows, seed):
+def _in_blocks(columns: np.ndarray, loads: np.ndarray, posting_rows: int, seed: int) -> np.ndarray:
     """Deal a column of too many rows out to a triangle of blocks: rows are split
     into groups, and each pair of groups meets under a key of its own."""
-    keys, positions = [], []
-    for column, load, position in zip(columns, loads, at, strict=True):
-        groups = int(load) // posting_rows + 1
+    keys = []
+    for column, load in zip(columns.tolist(), loads.tolist(), strict=True):
+        groups = load // posting_rows + 1
         own = seed % groups
         for other in range(groups):
             pair = 0 if groups == 1 else 1 + min(own, other) * groups + max(own, other)
-            keys.append((int(column) + pair * MULTIPLIER) & 0xFFFFFFFFFFFFFFFF)
-            positions.append(position)
-    return np.array(keys, np.uint64), np.array(positions, np.int32)
+            keys.append((column + pair * MULTIPLIER) & 0xFFFFFFFFFFFFFFFF)
+    return np.array(keys, np.uint64)
 
 
 def _cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -244,14 +248,16 @@ def _pairs(rows: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
 
 
 def _possible(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """Discard pairs that are joined up, or that sizes and positions rule out."""
-    _, ids, component, size, position = rows
+    """Pairs that are not joined up yet and whose sizes allow the similarity."""
+    _, ids, component, size = rows
     na, nb = size[a].astype(np.int64), size[b].astype(np.int64)
-    most = np.minimum(na - position[a], nb - position[b])
-    fits = (component[a] != component[b]) & (100 * most >= percent * (na + nb - most))
+    larger = np.maximum(na, nb)
+    fits = (component[a] != component[b]) & (100 * np.minimum(na, nb) >= percent * larger)
     if fits.any():
         a, b = ids[a[fits]], ids[b[fits]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), larger[fits], (na + nb)[fits])], names=["a", "b", "larger", "total"]
+        )
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
