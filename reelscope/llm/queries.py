@@ -3,11 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelscope.llm import ngram_join
+from reelscope.llm import line_runs, ngram_join, packing, repeated_spans
 from reelscope.session import load_table
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "documents")
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by their 5-word shingles."""
-    return ngram_join.link_documents(load_table(spark, data_dir, "documents"))
+    return ngram_join.link_documents(_documents(spark, data_dir))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return packing.pack_documents(_documents(spark, data_dir))
+
+
+def file_batches(docs: DataFrame, batches: int = 4) -> list[DataFrame]:
+    """``docs``, a table read from Parquet, as at most ``batches`` tables of whole files."""
+    files = sorted(docs.inputFiles())
+    return [docs.sparkSession.read.schema(docs.schema).parquet(*part) for k in range(batches) if (part := files[k::batches])] or [docs]
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines found in ten or more documents dropped from all documents."""
+    cleaned = line_runs.drop_common_lines(file_batches(_documents(spark, data_dir)))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of 100-byte strings that stand earlier removed from all documents."""
+    cut = repeated_spans.remove_repeats(_documents(spark, data_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
