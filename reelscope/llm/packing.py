@@ -124,19 +124,31 @@ def best_fit(lengths: list[tuple[int, int]], capacity: int) -> list[tuple[int, i
 class WordIds(dict):
     """Token ids of each word (bytes between white space), as little-endian numbers."""
 
-    limit = 1 << 19
+    limit = 1 << 20
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        self.parts = {"": b""}
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Encode the words of ``texts`` that are not known yet, all at once."""
-        if len(self) > self.limit:
+        if len(self) + len(self.parts) > self.limit:
             self.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+            self.parts = {"": b""}
+        new = {w: stem_and_rest(w.decode()) for w in set(chain.from_iterable(texts)).difference(self)}
+        parts = list(set(chain.from_iterable(new.values())).difference(self.parts))
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found, strict=True))
+        self.update((w, self.parts[stem] + self.parts[rest]) for w, (stem, rest) in new.items())
+
+
+def stem_and_rest(word: str) -> tuple[str, str]:
+    """Cut ``word`` where a letter is followed by nothing but ASCII digits and
+    punctuation other than apostrophes. The tokenizer always cuts there, and many
+    words differ only in what follows."""
+    stem = word.rstrip('!"#$%&()*+,-./0123456789:;<=>?@[\\]^_`{|}~')
+    return (stem, word[len(stem):]) if stem and stem[-1].isalpha() else (word, "")
 
 
 @cache

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import line_runs, ngram_join, packing, repeated_spans
+from reelscope.llm import line_runs, ngram_join, packing, repeated_spans, toxicity
 from reelscope.session import load_table
 
 
@@ -39,3 +39,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of 100-byte strings that stand earlier removed from all documents."""
     cut = repeated_spans.remove_repeats(_documents(spark, data_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from four fifths of the labels."""
+    return toxicity.score_documents(_documents(spark, data_dir), load_table(spark, data_dir, "labels"))

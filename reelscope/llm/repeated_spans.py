@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.llm.shingles import MULTIPLIER, mixed
+from reelscope.llm.shingles import MULTIPLIER, mixed, text_buffer
 from reelscope.llm.sides import ids_side
 from reelscope.session import checkpoint_root
 
@@ -65,20 +65,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .withColumn("leads", F.col("previous").isNull() | (F.col("previous") != F.col("content")))
         .withColumn("repeats", F.col("repeats") | (~F.col("leads") & (F.col("neighbour") != F.struct(*place))))
         .where(F.col("repeats") | (F.col("leads") & F.col("several")))
-        .select(*place, "length", "repeats").checkpoint()
+        .select("block", *place, "length", "repeats").checkpoint()
     )
-    # First runs of blocks with several ranks: compare their suffixes one by one.
+    # First runs of blocks with several ranks: sort the suffixes of one block at a time.
+    # The runs carry their bytes to their block, and are taken apart only there.
     open_runs = (
         found.where(~F.col("repeats")).groupBy("doc", "text_no")
-        .agg(F.collect_list(F.struct("start", "length")).alias("runs")).checkpoint()
+        .agg(F.collect_list(F.struct("block", "start", "length")).alias("runs")).checkpoint()
     )
-    suffixes = (
-        texts.drop("id").join(ids_side(open_runs), ["doc", "text_no"])
-        .mapInArrow(lambda batches: _suffixes(batches, width), "content long, doc long, text_no long, start long")
-    )
-    by_place = Window.partitionBy("content").orderBy(*place)
+    by_place = Window.partitionBy("block", "content").orderBy(*place)
     repeated = (
-        suffixes.withColumn("neighbour", F.lag(F.struct(*place)).over(by_place))
+        texts.drop("id").join(ids_side(open_runs), ["doc", "text_no"])
+        .select("doc", "text_no", "text", F.explode("runs").alias("run"))
+        .select("doc", "text_no", "run.*", F.expr(f"substring(text, run.start + 1, run.length + {width - 1})").alias("bytes"))
+        .repartition("block")
+        .select("block", "doc", "text_no", F.col("start").alias("first"), "bytes", F.explode(F.expr("sequence(0, length - 1)")).alias("at"))
+        .select("block", "doc", "text_no", (F.col("first") + F.col("at")).alias("start"),
+                F.xxhash64(F.expr(f"substring(bytes, at + 1, {width})")).alias("content"))
+        .withColumn("neighbour", F.lag(F.struct(*place)).over(by_place))
         .where(F.col("neighbour") != F.struct(*place)).select(*place, F.lit(1).alias("length"))
     )
     gone = (
@@ -115,17 +119,10 @@ def _hash_between(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mixed((sums[end] - sums[start]) * _powers(2 * PIECE)[1][start])
 
 
-def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a column of texts, and where each text begins and ends."""
-    _, offsets, data = texts.buffers()
-    ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), ends
-
-
 def _runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes that reach the same sampled position."""
     for batch in batches:
-        data, bounds = _buffer(batch.column("text"))
+        data, bounds = text_buffer(batch.column("text"))
         parts = [_runs_of(data, bounds, at, width) for at in range(int(bounds[0]), int(bounds[-1]) - width + 1, PIECE)]
         if not parts:
             continue
@@ -178,25 +175,6 @@ def _runs_of(data: np.ndarray, bounds: np.ndarray, at: int, width: int) -> tuple
     return short[sampled[starts]], content, starts + at, lengths
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The first ``width`` bytes of each suffix of the given runs, as a hash."""
-    for batch in batches:
-        for doc, text_no, text, runs in zip(*(batch.column(c) for c in ("doc", "text_no", "text", "runs")), strict=True):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            starts, lengths = (runs.values.field(c).to_numpy().astype(np.int64) for c in ("start", "length"))
-            order = np.argsort(starts)
-            content, places = [], []
-            for start, length in zip(starts[order].tolist(), lengths[order].tolist(), strict=True):
-                at = np.arange(length)
-                content.append(_hash_between(_sums(data[start:start + length + width - 1]), at, at + width))
-                places.append(at + start)
-            places = np.concatenate(places)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(content).view(np.int64)), pa.repeat(doc, len(places)), pa.repeat(text_no, len(places)), pa.array(places)],
-                names=["content", "doc", "text_no", "start"],
-            )
-
-
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Cut the bytes under the given runs out of each text."""
     for batch in batches:

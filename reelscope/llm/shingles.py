@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -52,3 +53,10 @@ def shingle_set(text: bytes | None, width: int, cache: WordHashes) -> np.ndarray
         return found ^ np.uint64(len(words))
     found.sort()
     return found[np.concatenate(([True], found[1:] != found[:-1]))]
+
+
+def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column of texts, and where each text begins and ends."""
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), ends
