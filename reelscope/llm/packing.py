@@ -16,6 +16,7 @@ place from its rank, in the task that holds it.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -139,7 +140,7 @@ class WordIds(dict):
         new = {w: stem_and_rest(w.decode()) for w in set(chain.from_iterable(texts)).difference(self)}
         parts = list(set(chain.from_iterable(new.values())).difference(self.parts))
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found, strict=True))
+        self.parts.update((p, struct.pack(f"<{len(e.ids)}I", *e.ids)) for p, e in zip(parts, found, strict=True))
         self.update((w, self.parts[stem] + self.parts[rest]) for w, (stem, rest) in new.items())
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import line_runs, ngram_join, packing, repeated_spans, toxicity
+from reelscope.llm import (
+    byte_bpe, compression, line_runs, ngram_join, packing, perplexity, repeated_spans, token_counts, toxicity, vector_index,
+)
 from reelscope.session import load_table
 
 
@@ -44,3 +46,33 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from four fifths of the labels."""
     return toxicity.score_documents(_documents(spark, data_dir), load_table(spark, data_dir, "labels"))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each line of all documents."""
+    return token_counts.count_tokens(_documents(spark, data_dir), byte_bpe.read_ranks())
+
+
+def perplexity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents judged by a language model of those labelled as good."""
+    return perplexity.judge_documents(_documents(spark, data_dir), load_table(spark, data_dir, "labels"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings of equal label."""
+    return vector_index.link_vectors(load_table(spark, data_dir, "embeddings"))
+
+
+def compression_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents measured and judged by how well they compress."""
+    return compression.judge_documents(_documents(spark, data_dir))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents encoded and decoded, as digests of the ids and of the bytes."""
+    ranks = byte_bpe.read_ranks()
+    tokens = byte_bpe.decode_documents(byte_bpe.encode_documents(_documents(spark, data_dir), ranks), ranks)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -39,7 +39,8 @@ _LAST = (1 << 63) - 1
 _RUN = "block long, content long, doc long, text_no long, start long, length int, repeats boolean"
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 100,
+                   whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``width`` bytes (over 32) that also
     starts earlier: in a document of smaller id, or further left in the same one. One
     row per input row: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
@@ -47,7 +48,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A NULL text is empty. Rows without an id come after all others. Rows that share an
     id are ordered by a checksum of their texts, and equal rows don't repeat each
-    other. Other columns are ignored."""
+    other. Other columns are ignored.
+
+    With ``whole_characters``, characters that are covered in part stay, so that
+    ``kept`` is text again."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("doc"),
@@ -92,7 +96,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = f"id {dict(docs.dtypes)[id_col]}, n_bytes long, n_removed long, n_spans long, kept binary"
     return (
         texts.join(gone, ["doc", "text_no"], "left").select("id", "text", "runs")
-        .mapInArrow(lambda batches: _cut(batches, width), schema).withColumnRenamed("id", id_col)
+        .mapInArrow(lambda batches: _cut(batches, width, whole_characters), schema).withColumnRenamed("id", id_col)
     )
 
 
@@ -175,7 +179,7 @@ def _runs_of(data: np.ndarray, bounds: np.ndarray, at: int, width: int) -> tuple
     return short[sampled[starts]], content, starts + at, lengths
 
 
-def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], width: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Cut the bytes under the given runs out of each text."""
     for batch in batches:
         removed, spans, kept = [], [], []
@@ -192,6 +196,8 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
             opens = np.concatenate(([True], starts[1:] > ends[:-1]))
             closes = np.append(opens[1:], True)
             cuts = list(zip(starts[opens].tolist(), ends[closes].tolist(), strict=True))
+            if whole_characters:
+                cuts = [_inner_characters(whole, *cut) for cut in cuts]
             removed.append(sum(end - start for start, end in cuts))
             spans.append(len(cuts))
             edges = [0, *(x for cut in cuts for x in cut), len(whole)]
@@ -201,3 +207,12 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
             [batch.column("id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
             names=["id", "n_bytes", "n_removed", "n_spans", "kept"],
         )
+
+
+def _inner_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a span that begins and ends between UTF-8 characters."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end

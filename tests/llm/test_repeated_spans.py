@@ -61,3 +61,12 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id is None), r.doc_id or 0, r.n_removed) for r in repeated_spans.remove_repeats(spark.createDataFrame(rows, schema)).collect())
     # Equal rows of one id stay; later ids and the row without an id repeat them.
     assert got == [(False, 4, 0), (False, 4, 0), (False, 5, len(text) - 1), (True, 0, 0), (True, 0, len(text))]
+
+
+def test_whole_characters_stay(spark):
+    # Made-up texts whose shared bytes begin and end inside of two-byte characters.
+    shared = "".join(chr(97 + k * k % 26) for k in range(150))
+    rows = [(1, "é" + shared + "é"), (2, "x\u0129" + shared + "\u00e8y")]
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeated_spans.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()}
+    assert got == {1: rows[0][1], 2: "x\u0129\u00e8y"}
