@@ -7,8 +7,8 @@ the cells that can reach the wanted similarity and no others:
 1. One pass summarises each document: set size, a digest of the set, a few
    minimum hashes, and how often each n-gram occurs in the corpus (hashed counters
    of a fixed size). Documents with equal sets become one row of the matrix.
-2. Rows that agree in a minimum hash are held against one row of their group, so
-   a large group of near copies is mostly joined up by as many cells as it has rows.
+2. Rows that agree in a minimum hash are held against a few drawn rows of their group,
+   so a large group of near copies is joined up by few cells for each of its rows.
 3. The columns of each row are ordered from rare to common. Two sets that are
    similar enough must share a column among the first ``n - ceil(t n) + 1`` of each.
    Only these columns are dealt out, by column. Pairs of rows that are not joined
@@ -36,8 +36,10 @@ from reelscope.session import run_folder
 
 COUNTERS = 1 << 22
 SLICE = 1 << 16
-MIN_HASHES = 4
-_SUMMARY = "id long, n_shingles long, digest binary, mins array<long>, slice int, counts binary"
+MIN_HASHES = 32
+GROUPINGS = 4
+ROUNDS = 3
+_SUMMARY = "id long, n_shingles long, digest binary, mins array<int>, slice int, counts binary"
 _POSTING = "column long, id long, component long, size int"
 
 
@@ -69,11 +71,14 @@ def link_documents(
         .agg(F.min("id").alias("row"), F.min("mins").alias("mins"))
         .checkpoint()
     )
-    keyed = classes.select("row", F.posexplode("mins").alias("k", "least"))
-    leaders = keyed.groupBy("k", "least").agg(F.min("row").alias("a"), F.max("row").alias("last")).where("a < last")
-    stars = keyed.join(leaders, ["k", "least"]).where("row > a").select("a", F.col("row").alias("b")).distinct()
-    near = _similar(texts, stars, width, percent).checkpoint()
-    joined = connected_components(near)
+    near = spark.createDataFrame([], "a long, b long")
+    joined = spark.createDataFrame([], "id long, component long")
+    for draw in range(ROUNDS):
+        stars = _drawn_pairs(classes, joined, draw).checkpoint()
+        if stars.isEmpty():
+            break
+        near = near.unionByName(_similar(texts, stars, width, percent)).checkpoint()
+        joined = connected_components(near)
 
     marked = classes.join(joined, classes["row"] == joined["id"], "left").select(
         F.col("row").alias("id"), F.coalesce("component", "row").alias("component")
@@ -90,7 +95,7 @@ def link_documents(
         .where(F.lit(100) * F.col("most") >= F.lit(percent) * (F.col("total") - F.col("most")))
         .select("a", "b")
     )
-    links = near.unionByName(_similar(texts, cells, width, percent)).unionByName(
+    links = near.unionByName(_similar(texts, cells.checkpoint(), width, percent)).unionByName(
         # Two different texts under one id tie their classes together.
         rows.where("n_shingles > 0").join(classes.select("digest", "row"), "digest")
         .where("id != row").select(F.col("row").alias("a"), F.col("id").alias("b")).distinct()
@@ -102,6 +107,22 @@ def link_documents(
     )
 
 
+def _drawn_pairs(classes: DataFrame, joined: DataFrame, draw: int) -> DataFrame:
+    """Pairs of a row and one drawn from the rows that share a minimum hash with it, if
+    the two are not joined up yet and agree in half of all minimum hashes. What this
+    misses is left to the columns."""
+    rows = classes.join(joined, classes["row"] == joined["id"], "left").select("row", "mins", F.coalesce("component", "row").alias("component"))
+    keyed = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(GROUPINGS - 1))).alias("k")).withColumn("least", F.expr("mins[k]"))
+    drawn = keyed.groupBy("k", "least").agg(
+        F.min_by(F.struct("row", "mins", "component"), F.xxhash64("row", "k", F.lit(draw))).alias("other"), F.count(F.lit(1)).alias("n")
+    ).where("n > 1").select("k", "least", "other")
+    agreeing = F.expr(f"size(filter(zip_with(mins, other.mins, (x, y) -> x = y), same -> same)) >= {MIN_HASHES // 2}")
+    return (
+        keyed.join(drawn, ["k", "least"]).where((F.col("component") != F.col("other.component")) & agreeing)
+        .select(F.least("row", "other.row").alias("a"), F.greatest("row", "other.row").alias("b")).distinct()
+    )
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A summary row for each document, then this task's counts of hashed columns."""
     cache, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
@@ -112,7 +133,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             found = shingle_set(text.as_py(), width, cache)
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            mins.append([int((found * k).min().view(np.int64)) for k in spread] if len(found) else None)
+            mins.append((np.multiply.outer(spread, found).min(1) >> np.uint64(33)).astype(np.int32) if len(found) else None)
             columns.append(_counter(found))
         if columns:
             counts += np.bincount(np.concatenate(columns), minlength=COUNTERS).astype(np.uint32)
@@ -123,7 +144,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 _SUMMARY_SCHEMA = pa.schema([
-    ("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("mins", pa.list_(pa.int64())),
+    ("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("mins", pa.list_(pa.int32())),
     ("slice", pa.int32()), ("counts", pa.binary()),
 ])
 _POSTING_SCHEMA = pa.schema([
@@ -262,7 +283,6 @@ def _possible(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int
 
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs (a, b)`` whose sets are similar enough, by their exact overlap."""
-    pairs = pairs.checkpoint()
     ids = ids_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
