@@ -39,6 +39,7 @@ SLICE = 1 << 16
 MIN_HASHES = 32
 GROUPINGS = 4
 ROUNDS = 3
+BLOCK_ROWS = 2000
 _SUMMARY = "id long, n_shingles long, digest binary, mins array<int>, slice int, counts binary"
 _POSTING = "column long, id long, component long, size int"
 
@@ -108,13 +109,14 @@ def link_documents(
 
 
 def _drawn_pairs(classes: DataFrame, joined: DataFrame, draw: int) -> DataFrame:
-    """Pairs of a row and one drawn from the rows that share a minimum hash with it, if
-    the two are not joined up yet and agree in half of all minimum hashes. What this
-    misses is left to the columns."""
+    """Pairs of a row and another of those that share a minimum hash with it, if the two
+    are not joined up yet and agree in half of all minimum hashes. The first time, the
+    other is the smallest, as copies tend to follow their original; later it is drawn.
+    What this misses is left to the columns."""
     rows = classes.join(joined, classes["row"] == joined["id"], "left").select("row", "mins", F.coalesce("component", "row").alias("component"))
     keyed = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(GROUPINGS - 1))).alias("k")).withColumn("least", F.expr("mins[k]"))
     drawn = keyed.groupBy("k", "least").agg(
-        F.min_by(F.struct("row", "mins", "component"), F.xxhash64("row", "k", F.lit(draw))).alias("other"), F.count(F.lit(1)).alias("n")
+        F.min_by(F.struct("row", "mins", "component"), F.xxhash64("row", "k", F.lit(draw)) if draw else F.col("row")).alias("other"), F.count(F.lit(1)).alias("n")
     ).where("n > 1").select("k", "least", "other")
     agreeing = F.expr(f"size(filter(zip_with(mins, other.mins, (x, y) -> x = y), same -> same)) >= {MIN_HASHES // 2}")
     return (
@@ -282,8 +284,11 @@ def _possible(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those ``pairs (a, b)`` whose sets are similar enough, by their exact overlap."""
-    ids = ids_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint())
+    """Those of the stored ``pairs (a, b)`` whose sets are similar enough, by their exact
+    overlap. Rows are dealt into blocks, and each set is sent once to every pair of
+    blocks that needs it, however many pairs of rows meet there."""
+    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct().checkpoint()
+    blocks = ids.count() // BLOCK_ROWS + 1
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
@@ -291,14 +296,28 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
             found = [shingle_set(x.as_py(), width, cache).view(np.int64) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "columns"])
 
-    of = texts.join(ids, "id", "left_semi").mapInArrow(sets, "id long, columns array<long>")
-    both = (
-        pairs.join(of.select(F.col("id").alias("a"), F.col("columns").alias("of_a")), "a")
-        .join(of.select(F.col("id").alias("b"), F.col("columns").alias("of_b")), "b")
-    )
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
-        .where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("total") - F.col("shared")))
-        .select("a", "b").distinct()
+    def compared(cells: pa.Table, rows: pa.Table) -> pa.Table:
+        columns = {}
+        for k, found in zip(rows["id"].to_pylist(), rows["columns"], strict=True):
+            columns.setdefault(k, []).append(found.values.to_numpy())
+        linked = [
+            (a, b) for a, b in zip(cells["a"].to_pylist(), cells["b"].to_pylist(), strict=True)
+            if any(_reaches(x, y, percent) for x in columns.get(a, ()) for y in columns.get(b, ()))
+        ]
+        return pa.table({"a": pa.array([a for a, _ in linked], pa.int64()), "b": pa.array([b for _, b in linked], pa.int64())})
+
+    cells = pairs.select("a", "b", F.pmod(F.xxhash64("a"), F.lit(blocks)).alias("i"), F.pmod(F.xxhash64("b"), F.lit(blocks)).alias("j"))
+    needed = (
+        cells.select(F.col("i").alias("of_i"), F.col("j").alias("of_j"), F.col("a").alias("id"))
+        .unionByName(cells.select(F.col("i").alias("of_i"), F.col("j").alias("of_j"), F.col("b").alias("id"))).distinct()
     )
+    rows = texts.join(ids_side(ids), "id", "left_semi").mapInArrow(sets, "id long, columns array<long>").join(needed, "id")
+    return cells.groupBy("i", "j").cogroup(rows.groupBy("of_i", "of_j")).applyInArrow(compared, "a long, b long")
+
+
+def _reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets, sorted as unsigned numbers, have the wanted similarity."""
+    both = np.concatenate((x, y))
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 0 < shared and 100 * shared >= percent * (len(both) - shared)
