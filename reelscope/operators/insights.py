@@ -22,7 +22,7 @@ def _thousandths_share(num, den):
     NULL when ``den`` is 0. Exact integer arithmetic."""
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q = F.floor((n * 2000 + d) / (d * 2))
+    q = F.call_function("div", n * 2000 + d, F.when(den > 0, d * 2))
     return F.when(den > 0, (q.cast("decimal(38,0)") / F.lit(1000)).cast("decimal(20,3)"))
 
 

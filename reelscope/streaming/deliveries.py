@@ -15,16 +15,18 @@ hands each micro-batch to :class:`DeliveryIngest`, which
 - optionally merges the batch's per-film and per-title sums into a state and
   refreshes the ``avg_ratings`` table from it.
 
-Every output of batch N is written with overwrite into its own ``batch_id=N``
-folder, and the state read by batch N is that of batches ``< N``. A batch
-re-run after a failure therefore rewrites exactly what it wrote before,
-which together with the streaming checkpoint makes the ingest exactly-once.
+Every output of batch N has its own ``batch_id=N`` folder, and the state read by
+batch N is that of batches ``< N``. A batch re-run after a failure leaves the
+folders it had finished as they are and writes the others. Streams that read the
+folders therefore see the files of each batch once.
 Downstream streams (running aggregates, windows, upserts) read the appended
 folders with the file source.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,28 +53,31 @@ def notification_stream(spark: SparkSession, landing: str, files_per_batch: int
 class DeliveryIngest:
     """``foreachBatch`` handler turning delivered files into appended rows.
 
-    ``rating_lines``, ``title_lines`` and ``reviews`` hold the delivered files'
-    content keyed by ``file_name`` (line tables and review rows)."""
+    ``rating_lines``, ``title_lines`` and ``review_rows`` hold the delivered files'
+    content keyed by ``file_name`` (line tables and review rows). Each is a table,
+    or a function that reads it anew for each batch where files are added while the
+    stream runs. A notification whose rating file can't be found yet is kept and
+    tried again with each later batch."""
 
     def __init__(
         self,
         spark: SparkSession,
-        rating_lines: DataFrame,
-        title_lines: DataFrame,
-        review_rows: DataFrame,
+        rating_lines: DataFrame | Callable[[], DataFrame],
+        title_lines: DataFrame | Callable[[], DataFrame],
+        review_rows: DataFrame | Callable[[], DataFrame],
         out: str,
         summary_table: str | None = None,
     ):
         self.spark = spark
-        self.rating_lines = rating_lines
-        self.title_lines = title_lines
-        self.review_rows = review_rows
+        self.sources = {"ratings": rating_lines, "titles": title_lines, "reviews": review_rows}
         self.out = out.rstrip("/")
         self.summary_table = summary_table
-        # The dump's file list (one row per file), so a gap can be recognised.
-        # Computed once and checkpointed rather than re-derived every batch.
         checkpoint_root(spark)
-        self.dump_files = rating_lines.select("file_name").distinct().checkpoint()
+
+    def source(self, kind: str) -> DataFrame:
+        """The delivered content of one kind, as it is now."""
+        source = self.sources[kind]
+        return source() if callable(source) else source
 
     # ----------------------------------------------------------- state access
 
@@ -92,38 +97,47 @@ class DeliveryIngest:
         return df.drop("batch_id")
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
+        path = f"{self.out}/{name}/batch_id={batch_id}"
+        if not self._exists(f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
 
     # ----------------------------------------------------------- the handler
 
     RECEIVED = "file_name string, kind string, first_arrival timestamp, last_hdr struct<p:bigint,id:bigint>, batch_id int"
     DONE = "file_name string, batch_id int"
+    AWAITED = "file_name string, kind string, arrived_at timestamp, batch_id int"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         received_before = self.part("received", self.RECEIVED, before=batch_id)
-        arrivals = batch.groupBy("file_name").agg(F.min("kind").alias("kind"), F.min("arrived_at").alias("first_arrival"))
-        new = arrivals.join(received_before.select("file_name"), "file_name", "left_anti")
+        waiting = self.part("awaited", self.AWAITED, before=batch_id)
+        arrivals = batch.select(*waiting.columns).unionByName(waiting).groupBy("file_name").agg(F.min("kind").alias("kind"), F.min("arrived_at").alias("first_arrival"))
+        told = arrivals.join(received_before.select("file_name"), "file_name", "left_anti")
+        rating_lines = self.source("ratings")
+        dump_files = rating_lines.select("file_name").distinct().checkpoint()
+        missing = told.where(F.col("kind") == "ratings").join(dump_files, "file_name", "left_anti")
+        self._write(missing.select("file_name", "kind", F.col("first_arrival").alias("arrived_at")), "awaited", batch_id)
+        new = told.join(missing.select("file_name"), "file_name", "left_anti")
         # The batch's new files are a handful of names: take them to the driver
         # so each source scan is pruned by a pushed-down file filter.
         names = {r.file_name: (r.kind, r.first_arrival) for r in new.collect()}
         by_kind = {k: [f for f, (kind, _) in names.items() if kind == k] for k in ("ratings", "titles", "reviews")}
 
         new_summaries = rating_dump.file_summary(
-            self.rating_lines.where(F.col("file_name").isin(by_kind["ratings"]))
+            rating_lines.where(F.col("file_name").isin(by_kind["ratings"]))
         ) if by_kind["ratings"] else self.spark.createDataFrame([], "file_name string, last_hdr struct<p:bigint,id:bigint>")
         received_now = received_before.unionByName(
             new.join(new_summaries, "file_name", "left").select("file_name", "kind", "first_arrival", "last_hdr"),
         )
-        self._ingest_ratings(batch_id, by_kind["ratings"], received_now)
+        self._ingest_ratings(batch_id, by_kind["ratings"], received_now, rating_lines, dump_files)
         if by_kind["titles"]:
             rows = title_list.title_list(
-                self.title_lines.where(F.col("file_name").isin(by_kind["titles"])), with_position=True
+                self.source("titles").where(F.col("file_name").isin(by_kind["titles"])), with_position=True
             )
             self._write(rows, "titles", batch_id)
         if by_kind["reviews"]:
             firsts = new.where(F.col("kind") == "reviews").select("file_name", "first_arrival")
-            rows = self.review_rows.where(F.col("file_name").isin(by_kind["reviews"])).join(
-                F.broadcast(firsts), "file_name"
+            rows = self.source("reviews").where(F.col("file_name").isin(by_kind["reviews"])).join(
+                firsts, "file_name"
             )
             self._write(rows, "reviews", batch_id)
         if self.summary_table:
@@ -134,10 +148,12 @@ class DeliveryIngest:
             batch_id,
         )
 
-    def _ingest_ratings(self, batch_id: int, new_files: list[str], received_now: DataFrame) -> None:
+    def _ingest_ratings(
+        self, batch_id: int, new_files: list[str], received_now: DataFrame, rating_lines: DataFrame, dump_files: DataFrame
+    ) -> None:
         done_before = self.part("leading_done", self.DONE, before=batch_id)
         got = received_now.where(F.col("kind") == "ratings").select("file_name", "last_hdr", F.lit(True).alias("_got"))
-        files = self.dump_files.join(got, "file_name", "left")
+        files = dump_files.join(got, "file_name", "left")
         earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
         missing_before = F.max(F.when(F.col("_got").isNull(), F.col("file_name"))).over(earlier)
         header_before = F.last(
@@ -160,7 +176,7 @@ class DeliveryIngest:
         lead_names = [r.file_name for r in leading.collect()]
         todo = sorted(set(new_files) | set(lead_names))
         if todo:
-            lines = self.rating_lines.where(F.col("file_name").isin(todo))
+            lines = rating_lines.where(F.col("file_name").isin(todo))
             parsed = rating_dump.parse_dump(lines, entering=placed.where(F.col("file_name").isin(todo)))
             keep = (F.col("in_file_block") & F.col("file_name").isin(new_files)) | (
                 ~F.col("in_file_block") & F.col("file_name").isin(lead_names)

@@ -27,8 +27,11 @@ RATINGS_SCHEMA = "movie_id bigint, user_id bigint, rating int, rating_date strin
 REVIEW_ROW_COLUMNS = ["file_name", "first_arrival", "review_id", "product_title", "star_rating", "review_date"]
 
 
-def ratings_stream(spark: SparkSession, out: str) -> DataFrame:
-    return spark.readStream.schema(RATINGS_SCHEMA).option("maxFileAge", "36500d").parquet(f"{out}/ratings")
+def ratings_stream(spark: SparkSession, out: str, files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(RATINGS_SCHEMA).option("maxFileAge", "36500d")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{out}/ratings")
 
 
 def review_rows_stream(spark: SparkSession, out: str, schema) -> DataFrame:
@@ -95,13 +98,17 @@ def daily_counts(spark: SparkSession, out: str, sink: SnapshotSink, checkpoint:
 
 
 def weekly_counts_watermarked(
-    spark: SparkSession, out: str, path: str, checkpoint: str, delay: str = "28 days"
+    spark: SparkSession, out: str, path: str, checkpoint: str, delay: str = "28 days",
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Ratings per rating week (weeks start on Monday), appended once the
     event-time watermark (latest rating date seen minus ``delay``) passes the
-    week's end; rows later than that are dropped."""
+    week's end; rows later than that are dropped.
+
+    The watermark moves between micro-batches, so waiting files are taken
+    ``files_per_trigger`` at a time, oldest first, and not all at once."""
     ts = F.to_timestamp(calendar_date(F.col("rating_date")))
-    rows = ratings_stream(spark, out).select(ts.alias("ts"), "rating").where(F.col("ts").isNotNull())
+    rows = ratings_stream(spark, out, files_per_trigger).select(ts.alias("ts"), "rating").where(F.col("ts").isNotNull())
     weekly = (
         rows.withWatermark("ts", delay)
         .groupBy(F.window("ts", "7 days", "7 days", "-3 days").alias("w"))
