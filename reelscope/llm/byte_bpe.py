@@ -129,7 +129,7 @@ def slices(text: bytes) -> list[bytes]:
 class PairMerger(dict):
     """Ids of each slice as packed 32-bit numbers, merged once while it is cached."""
 
-    limit = 1 << 19
+    limit = 1 << 18
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks

@@ -21,7 +21,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -125,7 +125,7 @@ def best_fit(lengths: list[tuple[int, int]], capacity: int) -> list[tuple[int, i
 class WordIds(dict):
     """Token ids of each word (bytes between white space), as little-endian numbers."""
 
-    limit = 1 << 20
+    limit = 1 << 19
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
@@ -138,9 +138,9 @@ class WordIds(dict):
             self.clear()
             self.parts = {"": b""}
         new = {w: stem_and_rest(w.decode()) for w in set(chain.from_iterable(texts)).difference(self)}
-        parts = list(set(chain.from_iterable(new.values())).difference(self.parts))
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.parts.update((p, struct.pack(f"<{len(e.ids)}I", *e.ids)) for p, e in zip(parts, found, strict=True))
+        for parts in batched(set(chain.from_iterable(new.values())).difference(self.parts), 5000):
+            found = self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)
+            self.parts.update((p, struct.pack(f"<{len(ids)}I", *ids)) for p, ids in zip(parts, (e.ids for e in found), strict=True))
         self.update((w, self.parts[stem] + self.parts[rest]) for w, (stem, rest) in new.items())
 
 

@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from heapq import nlargest
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,9 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if label is not None and text.is_valid:
                 words = {_core(w) for w in set(text.as_py().lower().split())}
                 found[label].update({b for w in words if len(w) > 2 for b in beginnings(w)})
+                if len(found[0]) + len(found[1]) > 200_000:
+                    yield from _rows((b.replace("#", ""), found[1][b], found[0][b]) for b in found[0].keys() | found[1].keys())
+                    found = (Counter(), Counter())
         # The texts of a batch lie end to end. Trigrams over their ends are too few to matter.
         data, bounds = text_buffer(batch.column("text"))
         for low in range(int(bounds[0]), int(bounds[-1]), 1 << 20):
@@ -137,19 +141,22 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trigrams += np.bincount((codes[:-2] * size + codes[1:-1]) * size + codes[2:], minlength=size ** 3)
     symbols = " " + LETTERS
     used = np.flatnonzero(trigrams)
-    rows = [("#" + symbols[k // size ** 2] + symbols[k // size % size] + symbols[k % size], 0, int(trigrams[k])) for k in used.tolist()]
-    # Beginnings that this task saw in clean texts only matter where another saw toxic ones.
-    rows += [(b.replace("#", ""), found[1][b], found[0][b]) for b in found[0].keys() | found[1].keys()]
-    for low in range(0, len(rows), 100_000):
-        columns = zip(*rows[low:low + 100_000], strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)],
-                                         names=["feature", "toxic", "clean"])
+    yield from _rows(("#" + symbols[k // size ** 2] + symbols[k // size % size] + symbols[k % size], 0, int(trigrams[k])) for k in used.tolist())
+    yield from _rows((b.replace("#", ""), found[1][b], found[0][b]) for b in found[0].keys() | found[1].keys())
+
+
+def _rows(rows: Iterator[tuple[str, int, int]]) -> Iterator[pa.RecordBatch]:
+    for part in batched(rows, 20_000):
+        features, toxic, clean = zip(*part, strict=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(features, pa.string()), pa.array(toxic, pa.int64()), pa.array(clean, pa.int64())], names=["feature", "toxic", "clean"]
+        )
 
 
 class WordScores(dict):
     """Toxicity of each word (bytes in lower case), found once while it is cached."""
 
-    limit = 1 << 19
+    limit = 1 << 18
 
     def __init__(self, lexicon: dict[str, float], trigrams: dict[str, int]):
         self.lexicon = lexicon
