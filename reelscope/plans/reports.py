@@ -176,17 +176,10 @@ def provider_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_title_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Film table keyed by film id, merged from the title list file by file
-    in name order (a later line for an id replaces the earlier one), then
-    merged once more with the first file to show a repeated merge changes
-    nothing."""
+    """Film table keyed by film id, merged from the title list of ``data_dir``:
+    a later line for an id replaces the earlier one."""
     tables.ensure_database(spark, "market")
-    films = FilmTable(spark, "market.films")
-    rows = inputs.titles(spark, data_dir, with_position=True)
-    names = [r.file_name for r in rows.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in names + names[:1]:
-        table = films.merge(rows.where(F.col("file_name") == name))
-    return table
+    return FilmTable(spark, "market.films", data_dir).merge(inputs.titles(spark, data_dir, with_position=True))
 
 
 # Reference SQL (DuckDB) stating what each job returns, for tests.

@@ -1,11 +1,11 @@
 """Batch ingest of the rating dump that can be stopped and resumed.
 
 Files are taken in name order, a group of files per Spark job. Each group's
-ratings are written to one folder per file (overwrite, so a partial write of
-an unfinished file is discarded when it is redone), and only then is each
-file recorded as finished together with its last header. A resumed run skips
-finished files and starts the next group with the header carried out of the
-last finished file, so a block crossing a file end is placed correctly.
+ratings are written to one folder per run and file, and only then is each
+file recorded as finished, together with its last header and the header that
+was open when it began. A resumed run works out the open header of every file
+from all files before it. It skips finished files, except those that now begin
+in another block because an earlier file has arrived since.
 """
 
 from __future__ import annotations
@@ -20,75 +20,63 @@ class StoppedIngest(RuntimeError):
     """Raised when a run is asked to stop after some groups."""
 
 
-FINISHED = "file_name string, last_hdr struct<p:bigint,id:bigint>"
+HEADER = "struct<p:bigint,id:bigint>"
+FINISHED = f"file_name string, last_hdr {HEADER}, enter_hdr {HEADER}, run int"
 
 
 def _finished(spark: SparkSession, out: str) -> DataFrame:
+    """The latest record of each finished file."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{out}/finished")
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return spark.createDataFrame([], FINISHED)
-    return spark.read.schema(FINISHED).parquet(f"{out}/finished")
+    records = spark.read.schema(FINISHED).parquet(f"{out}/finished")
+    return records.groupBy("file_name").agg(F.max_by(F.struct("last_hdr", "enter_hdr", "run"), "run").alias("r")).select("file_name", "r.*")
 
 
 def ingest(
     spark: SparkSession,
     lines: DataFrame,
     out: str,
-    files_per_job: int | None = None,
+    files_per_job: int = 16,
     stop_after_groups: int | None = None,
-    max_jobs: int = 8,
 ) -> DataFrame:
     """Ingest (or resume ingesting) the dump ``lines`` into ``out``; returns
-    the ratings once every file is finished.
-
-    Each job reads ``lines`` filtered to its files; unless ``lines`` is
-    partitioned by file name that is a scan of the whole input, so by
-    default files are grouped into at most ``max_jobs`` jobs (a restart
-    redoes at most one group)."""
+    the ratings once every file is finished. A restart redoes at most
+    ``files_per_job`` files that had been begun."""
     out = out.rstrip("/")
     # The list of file names is metadata (one entry per file).
     names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    finished = _finished(spark, out)
-    done = {r.file_name: r.last_hdr for r in finished.collect()}
-    todo = [n for n in names if n not in done]
-    if files_per_job is None:
-        files_per_job = max(1, -(-len(todo) // max_jobs))
-    groups = [todo[i:i + files_per_job] for i in range(0, len(todo), files_per_job)]
-    # Finished files precede unfinished ones in name order; the header
-    # leaving the finished prefix enters the first unfinished file.
-    carry = None
-    for n in names:
-        if n not in done:
-            break
-        carry = done[n] if done[n] is not None else carry
-    for g, group in enumerate(groups):
+    done = {r.file_name: r for r in _finished(spark, out).collect()}
+    run = 1 + max((r.run for r in done.values()), default=0)
+    fresh = lines.where(~F.col("file_name").isin(list(done))) if done else lines
+    last = {r.file_name: r.last_hdr for r in rating_dump.file_summary(fresh).collect()} | {n: r.last_hdr for n, r in done.items()}
+    entering, carry = {}, None
+    for name in names:
+        entering[name] = carry
+        carry = last[name] if last.get(name) is not None else carry
+    # A header's place differs between runs where files are added; its film decides.
+    film = {name: header and header.id for name, header in entering.items()}
+    todo = [n for n in names if n not in done or film[n] != (done[n].enter_hdr and done[n].enter_hdr.id)
+            or (entering[n] is None) != (done[n].enter_hdr is None)]
+    for g, start in enumerate(range(0, len(todo), files_per_job)):
         if stop_after_groups is not None and g >= stop_after_groups:
             raise StoppedIngest(f"stopped after {g} groups")
-        group_lines = lines.where(F.col("file_name").isin(group))
-        last = {r.file_name: r.last_hdr for r in rating_dump.file_summary(group_lines).collect()}
-        # Header entering each file of the group: the last header of the
-        # nearest earlier file that has one.
-        entering_rows = []
-        for name in group:
-            entering_rows.append((name, carry))
-            carry = last[name] if last.get(name) is not None else carry
-        entering = spark.createDataFrame(entering_rows, "file_name string, enter_hdr struct<p:bigint,id:bigint>")
-        parsed = rating_dump.parse_dump(group_lines, entering=entering)
-        ratings = rating_dump.ratings_of(parsed, with_position=True)
+        group = todo[start:start + files_per_job]
+        opened = spark.createDataFrame([(n, entering[n]) for n in group], f"file_name string, enter_hdr {HEADER}")
+        parsed = rating_dump.parse_dump(lines.where(F.col("file_name").isin(group)), entering=opened)
         (
-            ratings.withColumn("file", F.col("file_name"))
+            rating_dump.ratings_of(parsed, with_position=True).withColumns({"run": F.lit(run), "file": F.col("file_name")})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file")
+            .partitionBy("run", "file")
             .parquet(f"{out}/ratings")
         )
-        record = spark.createDataFrame([(n, last.get(n)) for n in group], FINISHED)
+        record = spark.createDataFrame([(n, last.get(n), entering[n], run) for n in group], FINISHED)
         record.write.mode("append").parquet(f"{out}/finished")
-        done.update({n: last.get(n) for n in group})
-    finished_names = list(done)
+    current = _finished(spark, out).select(F.col("file_name").alias("file"), "run")
     return (
-        spark.read.parquet(f"{out}/ratings")
-        .where(F.col("file").isin(finished_names))
+        spark.read.schema("movie_id bigint, user_id bigint, rating int, rating_date string, run int, file string")
+        .parquet(f"{out}/ratings").join(current, ["file", "run"], "left_semi")
         .select("movie_id", "user_id", "rating", "rating_date")
     )
