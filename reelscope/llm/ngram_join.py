@@ -34,7 +34,7 @@ from reelscope.llm.sides import ids_side
 from reelscope.operators.components import connected_components
 from reelscope.session import run_folder
 
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
 SLICE = 1 << 16
 MIN_HASHES = 32
 GROUPINGS = 4
@@ -156,7 +156,7 @@ _POSTING_SCHEMA = pa.schema([
 
 def _counter(columns: np.ndarray) -> np.ndarray:
     """The counter that each hashed column falls on."""
-    return (columns >> np.uint64(42)).astype(np.int64)
+    return (columns >> np.uint64(43)).astype(np.int64)
 
 
 def _batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
@@ -179,11 +179,11 @@ def _column_counts(summary: DataFrame) -> np.ndarray:
         )
 
     parts = summary.where("slice is not null").select("slice", "counts").repartition("slice")
-    found = sorted(parts.mapInArrow(added, "slice int, counts binary").collect())
-    if not found:
-        return np.zeros(COUNTERS, np.uint64)
-    counts = np.concatenate([np.frombuffer(r.counts, np.uint64) for r in found])
-    return np.maximum(counts, usual := np.uint64(np.median(counts))) - usual
+    counts = np.zeros(COUNTERS, np.uint32)
+    for r in parts.mapInArrow(added, "slice int, counts binary").toLocalIterator():
+        counts[r.slice * SLICE:(r.slice + 1) * SLICE] = np.minimum(np.frombuffer(r.counts, np.uint64), (1 << 32) - 1)
+    usual = np.uint32(np.median(counts))
+    return np.maximum(counts, usual) - usual
 
 
 def _postings(
