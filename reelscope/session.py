@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope import schemas
 
+ROWS_PER_TASK = 200_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if it is unset."""
@@ -35,6 +37,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelscope/{name}/{uuid.uuid4().hex}"
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` checkpointed, in as many partitions as its rows need.
+
+    Made for narrow tables that shrink from step to step: what is shuffled next
+    then writes files for a few full partitions, not for many nearly empty ones."""
+    checkpoint_root(table.sparkSession)
+    kept = table.checkpoint()
+    return kept.coalesce(tasks_for(kept))
+
+
+def tasks_for(kept: DataFrame) -> int:
+    """Tasks for the rows of a stored narrow table: all cores, or more for a large one."""
+    return max(kept.sparkSession.sparkContext.defaultParallelism, kept.count() // ROWS_PER_TASK + 1)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema
     (nothing is inferred)."""
