@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from reelscope.llm.shingles import MULTIPLIER, WordHashes, mixed, shingle_set
 from reelscope.llm.sides import ids_side
 from reelscope.operators.components import connected_components
-from reelscope.session import run_folder
+from reelscope.session import run_folder, stored
 
 COUNTERS = 1 << 21
 SLICE = 1 << 16
@@ -67,23 +67,22 @@ def link_documents(
     common = spark.sparkContext.broadcast(_column_counts(summary))
 
     # One matrix row for each distinct set; its smallest id stands for it.
-    classes = (
+    classes = stored(
         rows.where("n_shingles > 0 and id is not null").groupBy("digest")
         .agg(F.min("id").alias("row"), F.min("mins").alias("mins"))
-        .checkpoint()
     )
     near = spark.createDataFrame([], "a long, b long")
     joined = spark.createDataFrame([], "id long, component long")
     for draw in range(ROUNDS):
-        stars = _drawn_pairs(classes, joined, draw).checkpoint()
+        stars = stored(_drawn_pairs(classes, joined, draw))
         if stars.isEmpty():
             break
-        near = near.unionByName(_similar(texts, stars, width, percent)).checkpoint()
+        near = stored(near.unionByName(_similar(texts, stars, width, percent)))
         joined = connected_components(near)
 
-    marked = classes.join(joined, classes["row"] == joined["id"], "left").select(
+    marked = stored(classes.join(joined, classes["row"] == joined["id"], "left").select(
         F.col("row").alias("id"), F.coalesce("component", "row").alias("component")
-    ).distinct().checkpoint()
+    ).distinct())
     postings = texts.join(ids_side(marked), "id").mapInArrow(
         lambda batches: _postings(batches, width, percent, common.value, posting_rows), _POSTING
     )
@@ -96,7 +95,7 @@ def link_documents(
         .where(F.lit(100) * F.col("most") >= F.lit(percent) * (F.col("total") - F.col("most")))
         .select("a", "b")
     )
-    links = near.unionByName(_similar(texts, cells.checkpoint(), width, percent)).unionByName(
+    links = near.unionByName(_similar(texts, stored(cells), width, percent)).unionByName(
         # Two different texts under one id tie their classes together.
         rows.where("n_shingles > 0").join(classes.select("digest", "row"), "digest")
         .where("id != row").select(F.col("row").alias("a"), F.col("id").alias("b")).distinct()
@@ -287,7 +286,7 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     """Those of the stored ``pairs (a, b)`` whose sets are similar enough, by their exact
     overlap. Rows are dealt into blocks, and each set is sent once to every pair of
     blocks that needs it, however many pairs of rows meet there."""
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct().checkpoint()
+    ids = stored(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct())
     blocks = ids.count() // BLOCK_ROWS + 1
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
