@@ -66,6 +66,15 @@ PAREN_NUMBER = r"\(([12][0-9]+)\)"
 STORED_TITLE_WIDTH = 60
 
 
+def _instalment_patterns(strict: bool) -> tuple[str, str, str, str]:
+    """Patterns that find, then remove, an instalment: keyword first, number first."""
+    if not strict:
+        return KEYWORD_THEN_NUMBER, NUMBER_THEN_KEYWORD, KEYWORD_SPACE_NUMBER, NUMBER_SPACE_KEYWORD
+    keyword, number = rf"\b(?:{INSTALMENT_KEYWORD})\b", rf"\b({INSTALMENT_NUMBER}|ninth)\b"
+    first, second = f"{keyword} +{number}", f"{number} +{keyword}"
+    return first, second, first, second
+
+
 def number_word_digits(word: Column) -> Column:
     """Digits for a number word (``'second'`` gives ``'2'``); any other text,
     including digit strings, is returned unchanged."""
@@ -74,14 +83,16 @@ def number_word_digits(word: Column) -> Column:
         pairs += [F.lit(w), F.lit(str(i))]
     for i, w in enumerate(ORDINALS, start=1):
         pairs += [F.lit(w), F.lit(str(i))]
+    pairs += [F.lit("ninth"), F.lit("9")]
     return F.coalesce(F.try_element_at(F.create_map(*pairs), word), word)
 
 
-def _instalment_word(lowered: Column) -> tuple[Column, Column]:
+def _instalment_word(lowered: Column, strict: bool = False) -> tuple[Column, Column]:
     """(n, first_form) for a lower-cased title: n is the number word of the
     first keyword-number pair, else of the first number-keyword pair, else ''."""
-    after = F.regexp_extract(lowered, KEYWORD_THEN_NUMBER, 1)
-    before = F.regexp_extract(lowered, NUMBER_THEN_KEYWORD, 1)
+    keyword_first, number_first, _, _ = _instalment_patterns(strict)
+    after = F.regexp_extract(lowered, keyword_first, 1)
+    before = F.regexp_extract(lowered, number_first, 1)
     first_form = after != F.lit("")
     return F.when(first_form, after).otherwise(before), first_form
 
@@ -94,29 +105,31 @@ def instalment_number(title: Column | str) -> Column:
     return F.when(word != F.lit(""), number_word_digits(word))
 
 
-def instalment_key(title: Column | str) -> Column:
+def instalment_key(title: Column | str, strict: bool = False) -> Column:
     """Match key that keeps instalments apart: lower-case, move the instalment
     number to the end in digits, cut at the first bracket, drop punctuation,
-    collapse spaces. NULL stays NULL."""
+    collapse spaces. NULL stays NULL. ``strict`` takes keywords and numbers only as
+    whole words, and reads ``ninth`` too."""
     lowered = F.lower(_as(title))
-    word, first_form = _instalment_word(lowered)
-    without = F.when(first_form, F.regexp_replace(lowered, KEYWORD_SPACE_NUMBER, "")).otherwise(
-        F.regexp_replace(lowered, NUMBER_SPACE_KEYWORD, "")
+    word, first_form = _instalment_word(lowered, strict)
+    _, _, keyword_first, number_first = _instalment_patterns(strict)
+    without = F.when(first_form, F.regexp_replace(lowered, keyword_first, "")).otherwise(
+        F.regexp_replace(lowered, number_first, "")
     )
     cut = F.regexp_extract(without, BEFORE_BRACKET, 0)
     appended = F.concat(cut, F.lit(" "), number_word_digits(word))
     return clean_text(appended)
 
 
-def clean_text(text: Column) -> Column:
-    """Delete punctuation, collapse runs of spaces to one, trim spaces."""
+def clean_text(text: Column, to: str = " ") -> Column:
+    """Delete punctuation, turn runs of two or more spaces into ``to``, trim spaces."""
     no_punct = F.regexp_replace(text, PUNCTUATION, "")
-    return F.trim(F.regexp_replace(no_punct, " {2,}", " "))
+    return F.trim(F.regexp_replace(no_punct, " {2,}", to))
 
 
-def series_key(title: Column | str) -> Column:
+def series_key(title: Column | str, to: str = " ") -> Column:
     """Match key that folds seasons, volumes and editions of a series together.
-    NULL stays NULL."""
+    NULL stays NULL. Runs of spaces become ``to``; an empty one joins the words up."""
     cut = F.regexp_extract(F.lower(_as(title)), BEFORE_BRACKET, 0)
     no_marker = F.regexp_replace(cut, SERIES_TRAILING_MARKER, "")
     segment = F.regexp_extract(no_marker, SERIES_LAST_SEGMENT, 0)
@@ -124,7 +137,7 @@ def series_key(title: Column | str) -> Column:
     dropped = F.when(
         segment.rlike(packaging), F.regexp_replace(no_marker, SERIES_LAST_SEGMENT, "")
     ).otherwise(no_marker)
-    return clean_text(dropped)
+    return clean_text(dropped, to)
 
 
 def release_year(title: Column | str) -> Column:

@@ -37,18 +37,24 @@ def hundredths_to_decimal(h: Column, precision: int = 3) -> Column:
     return (h.cast("decimal(18,0)") / F.lit(100)).cast(f"decimal({precision},2)")
 
 
-def mean_decimal(total: Column, count: Column) -> Column:
-    """Two-place half-up mean as ``DECIMAL(3,2)``."""
+def mean_decimal(total: Column, count: Column, rounding: str = "half_up") -> Column:
+    """Two-place mean as ``DECIMAL(3,2)``, rounded ``half_up`` or cut off (``down``)."""
+    if rounding not in ("half_up", "down"):
+        raise ValueError(f"rounding must be 'half_up' or 'down', not {rounding!r}")
+    if rounding == "down":
+        return hundredths_to_decimal(F.when(count > 0, floor_div(total * 100, count)))
     return hundredths_to_decimal(half_up_hundredths(total, count))
 
 
-def average_ratings(unified: DataFrame, width: int | None = STORED_TITLE_WIDTH) -> DataFrame:
+def average_ratings(
+    unified: DataFrame, width: int | None = STORED_TITLE_WIDTH, rounding: str = "half_up"
+) -> DataFrame:
     """``avg_rating, year, title, company`` per (company, stored title, year)
     of unified rows; NULL title and NULL year group on their own."""
     grouped = unified.groupBy("company", stored_title(F.col("title"), width).alias("title"), "year").agg(
         F.sum("rating").alias("_s"), F.count("rating").alias("_n")
     )
-    return grouped.select(mean_decimal(F.col("_s"), F.col("_n")).alias("avg_rating"), "year", "title", "company")
+    return grouped.select(mean_decimal(F.col("_s"), F.col("_n"), rounding).alias("avg_rating"), "year", "title", "company")
 
 
 def rating_totals(df: DataFrame, *keys: str) -> DataFrame:

@@ -92,9 +92,20 @@ def rejected_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def block_ratings(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """One row per valid rating of the dump, carrying its block's film id."""
-    return ratings_of(parse_dump(lines, chunk_lines))
+def block_ratings(
+    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, on_error: str = "drop"
+) -> DataFrame:
+    """One row per valid rating of the dump, carrying its block's film id.
+    Malformed lines are dropped, or end the job with ``on_error="fail"``; blank
+    lines never do."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    parsed = parse_dump(lines, chunk_lines)
+    if on_error == "fail":
+        place = F.concat_ws(" ", F.col("reason"), F.lit("in"), "file_name", F.lit("line"), F.col("line_no").cast("string"))
+        malformed = ~F.col("is_header") & F.col("reason").isNotNull() & (F.col("reason") != "blank")
+        parsed = parsed.where(F.when(malformed, F.raise_error(place).cast("boolean")).otherwise(F.lit(True)))
+    return ratings_of(parsed)
 
 
 def rejected_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:

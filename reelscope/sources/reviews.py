@@ -39,7 +39,8 @@ def read_review_files(spark: SparkSession, paths: str | list[str], quote: str =
     extension) with a header, all columns as text, plus the source file path.
 
     Quoting is off by default: a title with an unclosed leading quote would
-    otherwise swallow the following fields."""
+    otherwise swallow the following fields. A file whose header names other
+    columns, or the same ones in another order, ends the job."""
     schema = schemas.REVIEWS
     text_schema = type(schema)([f for f in schema.fields if f.name != "file_name"])
     df = (
@@ -47,6 +48,7 @@ def read_review_files(spark: SparkSession, paths: str | list[str], quote: str =
         .option("header", True)
         .option("quote", quote)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
         .schema(text_schema)
         .csv(paths)
     )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None) -> str:
     """Write ``df`` as Parquet to ``path``, replacing earlier output.
-    ``files`` caps the number of output files (a shuffle-free coalesce)."""
-    out = df if files is None else df.coalesce(files)
+    ``files`` deals the rows out evenly to that many files; the steps before
+    keep their own number of tasks."""
+    out = df if files is None else df.repartition(files)
     out.write.mode("overwrite").parquet(path)
     return path
 

@@ -2,7 +2,8 @@
 lines, no header and no quoting.
 
 Parsing follows a plain three-field split: an unquoted comma inside a title
-cuts it (``North, South: Season 1`` becomes ``North``), and an id or year that
+cuts it (``North, South: Season 1`` becomes ``North``) unless ``commas="keep"``
+asks for the whole rest of the line, and an id or year that
 is not exactly an integer (``NULL``, ``nineteen``) becomes NULL. The rule is a
 native expression over the line, so the table form and raw files parse alike.
 """
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from reelscope.functions.numbers import strict_int
 
 
-def _fields(line: Column) -> list[Column]:
-    parts = F.split(line, ",", -1)
+def _fields(line: Column, commas: str) -> list[Column]:
+    if commas not in ("cut", "keep"):
+        raise ValueError(f"commas must be 'cut' or 'keep', not {commas!r}")
+    parts = F.split(line, ",", 3 if commas == "keep" else -1)
     title = F.get(parts, 2)
     return [
         strict_int(F.get(parts, 0), "bigint").alias("movie_id"),
@@ -25,14 +28,17 @@ def _fields(line: Column) -> list[Column]:
     ]
 
 
-def title_list(lines: DataFrame, with_position: bool = False) -> DataFrame:
+def title_list(lines: DataFrame, with_position: bool = False, commas: str = "cut") -> DataFrame:
     """``movie_id, year, title`` for every non-empty line of a
     ``(file_name, line_no, line)`` table (plus the position when asked)."""
     extra = ["file_name", "line_no"] if with_position else []
-    return lines.where(F.col("line") != F.lit("")).select(*_fields(F.col("line")), *extra)
+    return lines.where(F.col("line") != F.lit("")).select(*_fields(F.col("line"), commas), *extra)
 
 
-def read_title_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Title list text files to ``movie_id, year, title``."""
-    lines = spark.read.text(paths).withColumnRenamed("value", "line")
-    return lines.where(F.col("line") != F.lit("")).select(*_fields(F.col("line")))
+def read_title_files(
+    spark: SparkSession, paths: str | list[str], commas: str = "cut", encoding: str = "UTF-8"
+) -> DataFrame:
+    """Title list text files to ``movie_id, year, title``. Older files may need
+    another ``encoding``, such as ``ISO-8859-1``, for accented titles."""
+    lines = spark.read.text(paths).select(F.decode(F.col("value").cast("binary"), F.lit(encoding)).alias("line"))
+    return lines.where(F.col("line") != F.lit("")).select(*_fields(F.col("line"), commas))
