@@ -40,5 +40,5 @@ def read_title_files(
 ) -> DataFrame:
     """Title list text files to ``movie_id, year, title``. Older files may need
     another ``encoding``, such as ``ISO-8859-1``, for accented titles."""
-    lines = spark.read.text(paths).select(F.decode(F.col("value").cast("binary"), F.lit(encoding)).alias("line"))
+    lines = spark.read.text(paths).select(F.decode(F.col("value").cast("binary"), encoding).alias("line"))
     return lines.where(F.col("line") != F.lit("")).select(*_fields(F.col("line"), commas))
