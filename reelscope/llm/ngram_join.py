@@ -11,9 +11,12 @@ the cells that can reach the wanted similarity and no others:
    so a large group of near copies is joined up by few cells for each of its rows.
 3. The columns of each row are ordered from rare to common. Two sets that are
    similar enough must share a column among the first ``n - ceil(t n) + 1`` of each.
-   Only these columns are dealt out, by column. Pairs of rows that are not joined
-   up yet accumulate the number of these columns they share, and pairs whose count
-   and sizes rule the similarity out are discarded.
+   Only these columns are dealt out, by column, and those that hold no two rows
+   still apart are dropped. In the others, each row brings a sketch of its whole set:
+   512 bits, each flipped by the columns that fall on it. Two sets differ in at least
+   as many columns as their sketches do in bits, so sizes and sketches discard most
+   pairs where they meet. The others accumulate the number of dealt columns they
+   share, and pairs whose count rules the similarity out are discarded.
 4. The exact overlap is then counted for the remaining cells.
 
 The answer is exact: every pair at or above the threshold is linked.
@@ -21,7 +24,7 @@ The answer is exact: every pair at or above the threshold is linked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.shingles import MULTIPLIER, WordHashes, mixed, shingle_set
+from reelscope.llm.shingles import MULTIPLIER, WordHashes, mixed, shingle_set, text_buffer
 from reelscope.llm.sides import ids_side
 from reelscope.operators.components import connected_components
 from reelscope.session import run_folder, stored
@@ -40,7 +43,8 @@ MIN_HASHES = 32
 GROUPINGS = 4
 ROUNDS = 3
 BLOCK_ROWS = 2000
-_SUMMARY = "id long, n_shingles long, digest binary, mins array<int>, slice int, counts binary"
+SKETCH_BITS = 512
+_SUMMARY = "id long, n_shingles long, digest binary, mins array<int>, sketch binary, slice int, counts binary"
 _POSTING = "column long, id long, component long, size int"
 
 
@@ -63,13 +67,13 @@ def link_documents(
     folder = run_folder(spark, "ngram-join")
     texts.mapInArrow(lambda batches: _summaries(batches, width), _SUMMARY).write.parquet(f"{folder}/summaries")
     summary = spark.read.schema(_SUMMARY).parquet(f"{folder}/summaries")
-    rows = summary.where("slice is null").select("id", "n_shingles", "digest", "mins")
+    rows = summary.where("slice is null").select("id", "n_shingles", "digest", "mins", "sketch")
     common = spark.sparkContext.broadcast(_column_counts(summary))
 
     # One matrix row for each distinct set; its smallest id stands for it.
     classes = stored(
         rows.where("n_shingles > 0 and id is not null").groupBy("digest")
-        .agg(F.min("id").alias("row"), F.min("mins").alias("mins"))
+        .agg(F.min("id").alias("row"), F.min("mins").alias("mins"), F.min("sketch").alias("sketch"))
     )
     near = spark.createDataFrame([], "a long, b long")
     joined = spark.createDataFrame([], "id long, component long")
@@ -86,9 +90,13 @@ def link_documents(
     postings = texts.join(ids_side(marked), "id").mapInArrow(
         lambda batches: _postings(batches, width, percent, common.value, posting_rows), _POSTING
     )
+    meeting = stored(postings.repartition("column").sortWithinPartitions("column").mapInArrow(
+        lambda batches: _whole_columns(batches, _apart), _POSTING
+    ))
     cells = (
-        postings.repartition("column").sortWithinPartitions("column")
-        .mapInArrow(lambda batches: _cells(batches, percent), "a long, b long, larger long, total long")
+        meeting.join(classes.select(F.col("row").alias("id"), "sketch"), "id").select("column", "id", "component", "size", "sketch")
+        .repartition("column").sortWithinPartitions("column")
+        .mapInArrow(lambda batches: _whole_columns(batches, lambda rows: _pairs(rows, percent)), "a long, b long, larger long, total long")
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("larger").alias("larger"), F.max("total").alias("total"))
         # Past the dealt columns, a row has fewer than percent / 100 of its size left to share.
         .withColumn("most", F.col("shared") + F.ceil(F.lit(percent) * F.col("larger") / 100) - 1)
@@ -129,24 +137,25 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     cache, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
     spread = mixed(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
-        sizes, digests, mins, columns = [], [], [], []
+        sizes, digests, mins, sketches, columns = [], [], [], [], []
         for text in batch.column("text"):
             found = shingle_set(text.as_py(), width, cache)
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
             mins.append((np.multiply.outer(spread, found).min(1) >> np.uint64(33)).astype(np.int32) if len(found) else None)
+            sketches.append(_sketch(found))
             columns.append(_counter(found))
         if columns:
             counts += np.bincount(np.concatenate(columns), minlength=COUNTERS).astype(np.uint32)
-        yield _batch(_SUMMARY_SCHEMA, [batch.column("id"), sizes, digests, mins, [None] * len(sizes), [None] * len(sizes)])
+        yield _batch(_SUMMARY_SCHEMA, [batch.column("id"), sizes, digests, mins, sketches, [None] * len(sizes), [None] * len(sizes)])
     slices = range(COUNTERS // SLICE)
     none = [None] * len(slices)
-    yield _batch(_SUMMARY_SCHEMA, [none, none, none, none, list(slices), [counts[k * SLICE:(k + 1) * SLICE].tobytes() for k in slices]])
+    yield _batch(_SUMMARY_SCHEMA, [none, none, none, none, none, list(slices), [counts[k * SLICE:(k + 1) * SLICE].tobytes() for k in slices]])
 
 
 _SUMMARY_SCHEMA = pa.schema([
     ("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("mins", pa.list_(pa.int32())),
-    ("slice", pa.int32()), ("counts", pa.binary()),
+    ("sketch", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary()),
 ])
 _POSTING_SCHEMA = pa.schema([
     ("column", pa.int64()), ("id", pa.int64()), ("component", pa.int64()), ("size", pa.int32()),
@@ -158,6 +167,12 @@ def _counter(columns: np.ndarray) -> np.ndarray:
     return (columns >> np.uint64(43)).astype(np.int64)
 
 
+def _sketch(columns: np.ndarray) -> bytes:
+    """Whether an odd number of ``columns`` falls on each bit."""
+    bits = (columns % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=SKETCH_BITS) & 1 == 1).tobytes()
+
+
 def _batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema
@@ -228,28 +243,49 @@ def _in_blocks(columns: np.ndarray, loads: np.ndarray, posting_rows: int, seed:
     return np.array(keys, np.uint64)
 
 
-def _cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that share a column and may be similar enough. Rows arrive
-    sorted by column; a column that runs on into the next batch is held back."""
+def _whole_columns(
+    batches: Iterator[pa.RecordBatch], act: Callable[[list[np.ndarray]], Iterator[pa.RecordBatch]]
+) -> Iterator[pa.RecordBatch]:
+    """``act`` on the rows of whole columns. Rows arrive sorted by column; a column that
+    runs on into the next batch is held back."""
     held = None
     for batch in batches:
-        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        rows = [_sketches(c) if c.type == pa.binary() else c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if held is not None:
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
         end = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
         held = [x[end:] for x in rows]
         if end:
-            yield from _pairs([x[:end] for x in rows], percent)
+            yield from act([x[:end] for x in rows])
     if held is not None and len(held[0]):
-        yield from _pairs(held, percent)
+        yield from act(held)
 
 
-def _pairs(rows: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+def _sketches(column: pa.Array) -> np.ndarray:
+    data, ends = text_buffer(column)
+    return np.frombuffer(data[ends[0]:ends[-1]].tobytes(), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def _column_ends(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each column starts, its number of rows, and whether they are still apart."""
     column, component = rows[0], rows[2]
     starts = np.flatnonzero(np.concatenate(([True], column[1:] != column[:-1])))
-    lengths = np.diff(np.append(starts, len(column)))
-    mixed_up = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
-    few = mixed_up & (lengths <= 64)
+    apart = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
+    return starts, np.diff(np.append(starts, len(column))), apart
+
+
+def _apart(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The columns that hold rows which are not joined up yet."""
+    _, lengths, apart = _column_ends(rows)
+    kept = np.repeat(apart, lengths)
+    if kept.any():
+        yield _batch(_POSTING_SCHEMA, [pa.array(x[kept]) for x in rows])
+
+
+def _pairs(rows: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows that share a column and may be similar enough."""
+    starts, lengths, apart = _column_ends(rows)
+    few = apart & (lengths <= 64)
     kept = np.flatnonzero(np.repeat(few, lengths))
     if len(kept):
         left = np.repeat(lengths, lengths)[kept] - (kept - np.repeat(starts, lengths)[kept]) - 1
@@ -260,25 +296,30 @@ def _pairs(rows: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
                 break
             b, left = b + 1, left - 1
             yield from _possible(rows, a, b, percent)
-    for start, length in zip(starts[mixed_up & ~few], lengths[mixed_up & ~few], strict=True):
-        # Most of a long column is one group that is joined up already: only the others meet all rows.
-        own = component[start:start + length]
+    for start, length in zip(starts[apart & ~few], lengths[apart & ~few], strict=True):
+        # Most of a long column is one group that is joined up already: only the others
+        # meet all of it, and each other once.
+        own = rows[2][start:start + length]
         names, sizes = np.unique(own, return_counts=True)
+        largest = own == names[sizes.argmax()]
         everyone = np.arange(start, start + length)
-        for other in everyone[own != names[sizes.argmax()]]:
-            yield from _possible(rows, np.full(length, other), everyone, percent)
+        for other in everyone[~largest]:
+            met = everyone[largest | (everyone > other)]
+            yield from _possible(rows, np.full(len(met), other), met, percent)
 
 
 def _possible(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs that are not joined up yet and whose sizes allow the similarity."""
-    _, ids, component, size = rows
+    """Pairs that are not joined up yet and whose sizes and sketches allow the similarity."""
+    _, ids, component, size, sketch = rows
     na, nb = size[a].astype(np.int64), size[b].astype(np.int64)
-    larger = np.maximum(na, nb)
-    fits = (component[a] != component[b]) & (100 * np.minimum(na, nb) >= percent * larger)
+    fits = np.flatnonzero((component[a] != component[b]) & (100 * np.minimum(na, nb) >= percent * np.maximum(na, nb)))
+    a, b, na, nb = a[fits], b[fits], na[fits], nb[fits]
+    differing = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
+    fits = (100 + percent) * (na + nb - differing) >= 2 * percent * (na + nb)
     if fits.any():
-        a, b = ids[a[fits]], ids[b[fits]]
+        a, b, na, nb = ids[a[fits]], ids[b[fits]], na[fits], nb[fits]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), larger[fits], (na + nb)[fits])], names=["a", "b", "larger", "total"]
+            [pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), np.maximum(na, nb), na + nb)], names=["a", "b", "larger", "total"]
         )
 
 
