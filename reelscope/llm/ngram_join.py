@@ -13,10 +13,12 @@ the cells that can reach the wanted similarity and no others:
    similar enough must share a column among the first ``n - ceil(t n) + 1`` of each.
    Only these columns are dealt out, by column, and those that hold no two rows
    still apart are dropped. In the others, each row brings a sketch of its whole set:
-   512 bits, each flipped by the columns that fall on it. Two sets differ in at least
+   1024 bits, each flipped by the columns that fall on it. Two sets differ in at least
    as many columns as their sketches do in bits, so sizes and sketches discard most
-   pairs where they meet. The others accumulate the number of dealt columns they
-   share, and pairs whose count rules the similarity out are discarded.
+   pairs where they meet. Rows outside the main group of a common column are first
+   held against the one of it with the nearest sketch, which joins up most that belong
+   there. The pairs still apart accumulate the number of dealt columns they share, and
+   those whose count rules the similarity out are discarded.
 4. The exact overlap is then counted for the remaining cells.
 
 The answer is exact: every pair at or above the threshold is linked.
@@ -43,7 +45,8 @@ MIN_HASHES = 32
 GROUPINGS = 4
 ROUNDS = 3
 BLOCK_ROWS = 2000
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
+LONG_COLUMN = 64
 _SUMMARY = "id long, n_shingles long, digest binary, mins array<int>, sketch binary, slice int, counts binary"
 _POSTING = "column long, id long, component long, size int"
 
@@ -93,9 +96,16 @@ def link_documents(
     meeting = stored(postings.repartition("column").sortWithinPartitions("column").mapInArrow(
         lambda batches: _whole_columns(batches, _apart), _POSTING
     ))
+    sketches = classes.select(F.col("row").alias("id"), "sketch")
+    nearest = stored(_by_column(meeting, sketches).mapInArrow(
+        lambda batches: _whole_columns(batches, lambda rows: _nearest(rows, percent)), "a long, b long"
+    ).distinct())
+    if not nearest.isEmpty():
+        near = stored(near.unionByName(_similar(texts, nearest, width, percent)))
+        joined = connected_components(near)
+        meeting = meeting.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     cells = (
-        meeting.join(classes.select(F.col("row").alias("id"), "sketch"), "id").select("column", "id", "component", "size", "sketch")
-        .repartition("column").sortWithinPartitions("column")
+        _by_column(meeting, sketches)
         .mapInArrow(lambda batches: _whole_columns(batches, lambda rows: _pairs(rows, percent)), "a long, b long, larger long, total long")
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("larger").alias("larger"), F.max("total").alias("total"))
         # Past the dealt columns, a row has fewer than percent / 100 of its size left to share.
@@ -132,6 +142,11 @@ def _drawn_pairs(classes: DataFrame, joined: DataFrame, draw: int) -> DataFrame:
     )
 
 
+def _by_column(meeting: DataFrame, sketches: DataFrame) -> DataFrame:
+    rows = meeting.join(sketches, "id").select("column", "id", "component", "size", "sketch")
+    return rows.repartition("column").sortWithinPartitions("column")
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A summary row for each document, then this task's counts of hashed columns."""
     cache, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
@@ -282,45 +297,65 @@ def _apart(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield _batch(_POSTING_SCHEMA, [pa.array(x[kept]) for x in rows])
 
 
-def _pairs(rows: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that share a column and may be similar enough."""
+def _long_columns(rows: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """In each long column, most rows are one group that is joined up already. Yields
+    each of the others with that group, and with the others after it."""
     starts, lengths, apart = _column_ends(rows)
-    few = apart & (lengths <= 64)
-    kept = np.flatnonzero(np.repeat(few, lengths))
-    if len(kept):
-        left = np.repeat(lengths, lengths)[kept] - (kept - np.repeat(starts, lengths)[kept]) - 1
-        a = b = kept
-        while True:
-            a, b, left = (x[left > 0] for x in (a, b, left))
-            if not len(a):
-                break
-            b, left = b + 1, left - 1
-            yield from _possible(rows, a, b, percent)
-    for start, length in zip(starts[apart & ~few], lengths[apart & ~few], strict=True):
-        # Most of a long column is one group that is joined up already: only the others
-        # meet all of it, and each other once.
+    long = apart & (lengths > LONG_COLUMN)
+    for start, length in zip(starts[long], lengths[long], strict=True):
         own = rows[2][start:start + length]
         names, sizes = np.unique(own, return_counts=True)
         largest = own == names[sizes.argmax()]
-        everyone = np.arange(start, start + length)
-        for other in everyone[~largest]:
-            met = everyone[largest | (everyone > other)]
-            yield from _possible(rows, np.full(len(met), other), met, percent)
+        group, others = start + np.flatnonzero(largest), start + np.flatnonzero(~largest)
+        for k, other in enumerate(others):
+            yield other, group, others[k + 1:]
+
 
+def _nearest(rows: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+    """For each row outside the main group of a long column, the row of it with the nearest sketch."""
+    found = []
+    for other, group, _ in _long_columns(rows):
+        _, b, differing = _possible(rows, np.full(len(group), other), group, percent)
+        if len(b):
+            found.append((other, b[differing.argmin()]))
+    if found:
+        a, b = rows[1][np.array(found).T]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-def _possible(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs that are not joined up yet and whose sizes and sketches allow the similarity."""
-    _, ids, component, size, sketch = rows
+
+def _pairs(rows: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows that share a column and may be similar enough."""
+    starts, lengths, apart = _column_ends(rows)
+    kept = np.flatnonzero(np.repeat(apart & (lengths <= LONG_COLUMN), lengths))
+    left = np.repeat(lengths, lengths)[kept] - (kept - np.repeat(starts, lengths)[kept]) - 1
+    a = b = kept
+    while len(a):
+        a, b, left = (x[left > 0] for x in (a, b, left))
+        b, left = b + 1, left - 1
+        yield from _cells(rows, a, b, percent)
+    for other, group, others in _long_columns(rows):
+        met = np.concatenate((group, others))
+        yield from _cells(rows, np.full(len(met), other), met, percent)
+
+
+def _cells(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    a, b, _ = _possible(rows, a, b, percent)
+    if len(a):
+        (a, b), (na, nb) = rows[1][[a, b]], rows[3][[a, b]].astype(np.int64)
+        columns = (np.minimum(a, b), np.maximum(a, b), np.maximum(na, nb), na + nb)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "b", "larger", "total"])
+
+
+def _possible(rows: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that are not joined up yet and whose sizes and sketches allow the similarity,
+    with the number of bits in which the sketches differ."""
+    _, _, component, size, sketch = rows
     na, nb = size[a].astype(np.int64), size[b].astype(np.int64)
-    fits = np.flatnonzero((component[a] != component[b]) & (100 * np.minimum(na, nb) >= percent * np.maximum(na, nb)))
-    a, b, na, nb = a[fits], b[fits], na[fits], nb[fits]
+    fits = (component[a] != component[b]) & (100 * np.minimum(na, nb) >= percent * np.maximum(na, nb))
+    a, b, total = a[fits], b[fits], (na + nb)[fits]
     differing = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
-    fits = (100 + percent) * (na + nb - differing) >= 2 * percent * (na + nb)
-    if fits.any():
-        a, b, na, nb = ids[a[fits]], ids[b[fits]], na[fits], nb[fits]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), np.maximum(na, nb), na + nb)], names=["a", "b", "larger", "total"]
-        )
+    fits = (100 + percent) * (total - differing) >= 2 * percent * total
+    return a[fits], b[fits], differing[fits]
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -59,6 +59,22 @@ def test_equals_brute_force(spark):
     assert found(link_documents(docs, posting_rows=2)) == want
 
 
+def test_large_group_with_outliers(spark):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(2000)]
+    base = rng.choices(words, k=150)
+    rows = []
+    for i in range(300):
+        edited = list(base)
+        # Up to eight edits: some copies are near others and not the first, some are near none.
+        for _ in range(rng.randint(0, 8)):
+            edited[rng.randrange(len(edited))] = rng.choice(words)
+        rows.append((i, " ".join(edited)))
+    want = brute_force(rows)
+    assert len({component for _, component in want.values()}) > 3
+    assert found(link_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))) == want
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, component_id string, id int"
     assert link_documents(spark.createDataFrame([], schema)).collect() == []
