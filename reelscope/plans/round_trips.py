@@ -17,15 +17,20 @@ def review_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.read_written_review_files(spark, out)
 
 
-def block_text_round_trip(
-    spark: SparkSession, data_dir: str, files: int = 4, split_bytes: int = 64 * 1024
-) -> DataFrame:
-    """Parsed ratings written back as block text over ``files`` files and
-    parsed again from splits of at most ``split_bytes`` bytes."""
+def _split_bytes(spark: SparkSession, path: str, pieces: int = 32, most: int = 128 << 20) -> int:
+    """Split size that reads ``path`` in at least ``pieces`` pieces of at most ``most`` bytes."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    return min(most, written // pieces + 1)
+
+
+def block_text_round_trip(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Parsed ratings written back as block text and parsed again from many splits.
+    The number of files follows the data unless ``files`` is given."""
     out = run_folder(spark, "block_text")
     rating_dump.write_block_text(inputs.ratings_with_position(spark, data_dir), out, files)
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(_split_bytes(spark, out)))
     try:
         parsed = rating_dump.parse_dump_text(spark, out)
         # Materialise while the small split size is in force.

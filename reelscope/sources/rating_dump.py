@@ -195,13 +195,14 @@ def block_text(ratings_with_position: DataFrame) -> DataFrame:
     return lines.select(F.struct("movie_id", "_pos", "_l.k").alias("_o"), F.col("_l.line").alias("line"))
 
 
-def write_block_text(ratings_with_position: DataFrame, path: str, files: int = 4) -> str:
-    """Write ratings as ``files`` block-structured text files, globally
-    ordered by film so part-file name order is block order."""
+def write_block_text(ratings_with_position: DataFrame, path: str, files: int | None = None) -> str:
+    """Write ratings as block-structured text files, globally ordered by film so
+    part-file name order is block order. Without ``files``, their number follows
+    the data: adaptive execution merges small ranges."""
+    lines = block_text(ratings_with_position)
+    ranged = lines.repartitionByRange(files, "_o") if files else lines.repartitionByRange("_o")
     (
-        block_text(ratings_with_position)
-        .repartitionByRange(files, "_o")
-        .sortWithinPartitions("_o")
+        ranged.sortWithinPartitions("_o")
         .select("line")
         .write.mode("overwrite")
         .text(path)
