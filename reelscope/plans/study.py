@@ -134,6 +134,16 @@ def publish(spark: SparkSession, out: str, database: str) -> None:
     tables.replace_table(spark, summary.average_ratings(loaded, width=None), f"{database}.avg_ratings")
 
 
+def _published(spark: SparkSession, out: str, database: str) -> bool:
+    """Whether the catalog's tables stand for the run in ``out``. Publishing registers
+    the external table first, so its folder tells whose run was published last."""
+    names = [f"{database}.{name}" for name in ("unified_ratings", "ratings", "avg_ratings")]
+    if not all(map(spark.catalog.tableExists, names)):
+        return False
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {names[0]}").where("col_name = 'Location'").first()
+    return place is not None and place.data_type.endswith(f"{out}/unified")
+
+
 def answers(avg: DataFrame) -> dict[str, DataFrame]:
     """The six answers over a summary table."""
     return {
@@ -170,9 +180,8 @@ def run(
         "export": lambda: export(spark, out, database),
     }
     for stage in STAGES:
-        if stage == "publish" or not _done(spark, out, stage):
-            # Catalog entries live in the session, so publishing always runs;
-            # it only re-points tables at freshly written folders.
+        # Catalog entries may be gone, or stand for another run, after a restart.
+        if not _done(spark, out, stage) or (stage == "publish" and not _published(spark, out, database)):
             steps[stage]()
             _mark(spark, out, stage)
         if stage == stop_after:

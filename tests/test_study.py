@@ -68,3 +68,15 @@ def test_partitioned_layout_prunes(spark, sf_dir):
     want = type(want)({k: v for k, v in want.items() if k[3] == "netflix"})
     assert rows_of_spark(df) == want
     assert df.where(F.col("company") != "netflix").count() == 0
+
+
+def test_finished_publishing_is_skipped(spark, sf_dir, monkeypatch):
+    published = []
+    publish = study.publish
+    monkeypatch.setattr(study, "publish", lambda spark, out, database: (published.append(out), publish(spark, out, database)))
+    src = study.StudyInputs.from_folder(sf_dir)
+    first, second = run_folder(spark, "test_publish"), run_folder(spark, "test_publish")
+    for out in (first, first, second, first):
+        study.run(spark, src, out, database="skipped")
+    # The tables are written again only where another run took their place.
+    assert published == [first, second, first]
