@@ -38,6 +38,22 @@ def test_compression_measures_and_verdict(spark):
         assert r.kept == (k >= len(odd)), (k, r)
 
 
+def test_copies_and_lone_texts_set_no_limit(spark):
+    rng = random.Random(5)
+    clean = [plain_text(rng, rng.randint(150, 400)) for _ in range(150)]
+    # Made-up texts of another ratio: one copied often, exactly and with a word changed, and a very long one.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    other = ["".join(rng.choices(letters, k=6)) for _ in range(200)]
+    copies = [" ".join(other)] * 300 + [" ".join([*other[:k % 200], f"w{k}", *other[k % 200 + 1:]]) for k in range(300)]
+    short = plain_text(rng, 60).split()
+    lone = " ".join(rng.choice(short) for _ in range(30_000))
+    noise = " ".join("".join(rng.choices(letters + letters.upper() + "0123456789", k=9)) for _ in range(9000))
+    rows = list(enumerate([*clean, *copies, lone, noise]))
+    got = {r.doc_id: r for r in compression.judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[k].kept for k in range(len(clean)))
+    assert not got[len(rows) - 1].kept
+
+
 def test_perplexity_keeps_clean_text(spark):
     rng = random.Random(9)
     rows = [(k, plain_text(rng, 60) if k % 4 else "".join(rng.choices("qxzjkv# |%", k=300)), "ab"[k % 2]) for k in range(400)]
