@@ -2,9 +2,10 @@
 
 Vectors are cut in half, and each half has a codebook of its own. The products of the
 two codebooks form a grid of cells far finer than either. A vector lies in the cell of
-its nearest codes and looks for partners there and in the nearest other cells, in order
-of how much further their codes are. How far to go is measured: on a sample of vectors
-held against all others, far enough to reach the target share of the true partners.
+its nearest codes and looks for partners there and in the other cells whose border is
+near. How far to go follows from the cosine limit: partners just at the limit are made up
+for a sample of vectors, and the search goes far enough to find the target share of them,
+and of the true partners of some. So it doesn't depend on how common near copies are.
 What the visited cells hold is verified by the exact cosine.
 """
 
@@ -73,6 +74,7 @@ class Grid:
         self.cosine, self.codes, self.reach = cosine, codes, 0.0
         drawn = unit(drawn)
         self.books = [nearest_means(half, codes) for half in self.halves(drawn)]
+        self.gaps = [distances(book, book) for book in self.books]
         self.drawn = drawn
 
     @staticmethod
@@ -80,12 +82,16 @@ class Grid:
         return v[:, : (v.shape[1] + 1) // 2], v[:, (v.shape[1] + 1) // 2:]
 
     def detours(self, v: np.ndarray) -> list[np.ndarray]:
-        """How much further each code is than the nearest one, for both halves."""
-        far = [distances(half, book) for half, book in zip(self.halves(v), self.books, strict=True)]
-        return [d - d.min(1, keepdims=True) for d in far]
+        """How far each half is from the border between its nearest code and each other one."""
+        found = []
+        for half, book, gaps in zip(self.halves(v), self.books, self.gaps, strict=True):
+            far = distances(half, book) ** 2
+            gap = gaps[far.argmin(1)]
+            found.append(np.where(gap > 0, (far - far.min(1, keepdims=True)) / np.where(gap > 0, 2 * gap, 1), 0))
+        return found
 
     def homes(self, v: np.ndarray) -> np.ndarray:
-        a, b = (d.argmin(1) for d in self.detours(v))
+        a, b = (distances(half, book).argmin(1) for half, book in zip(self.halves(v), self.books, strict=True))
         return a * self.codes + b
 
     def detour_to(self, v: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -94,6 +100,10 @@ class Grid:
         at = np.arange(len(v))
         return np.hypot(a[at, cells // self.codes], b[at, cells % self.codes])
 
+    def detour_between(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """The detour after which one of two partners comes to the cell of the other."""
+        return np.minimum(self.detour_to(v, self.homes(w)), self.detour_to(w, self.homes(v)))
+
     def visited(self, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and cell of each visit, nearest cells first."""
         a, b = self.detours(v)
@@ -129,8 +139,29 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def reach_at_limit(grid: Grid, target: float, least: int = 20_000) -> float:
+    """The detour that finds the target share of partners whose cosine is just the limit.
+    They differ from the sample in any direction, or in that of another vector of it."""
+    rng = np.random.default_rng(0)
+    reach = 0.0
+    for along in (False, True):
+        detours = []
+        for _ in range(-(-least // len(grid.drawn))):
+            v = grid.drawn
+            aside = v[rng.permutation(len(v))] if along else rng.normal(size=v.shape)
+            aside = aside - (aside * v).sum(1, keepdims=True) * v
+            size = np.linalg.norm(aside, axis=1, keepdims=True)
+            v, aside = v[size[:, 0] > 1e-6], (aside / np.maximum(size, 1e-6))[size[:, 0] > 1e-6]
+            if len(v):
+                detours.append(grid.detour_between(v, grid.cosine * v + (1 - grid.cosine ** 2) ** 0.5 * aside))
+        if detours:
+            reach = max(reach, float(np.quantile(np.concatenate(detours), target)))
+    return reach
+
+
 def _measured_reach(entries: DataFrame, grid: Grid, probes: int, target: float) -> float:
-    """The detour within which the target share of the partners of a sample lies."""
+    """The detour that finds the target share of partners at the cosine limit, and of the
+    true partners of a sample. Each vector of the sample counts alike."""
     sample = grid.drawn[:probes]
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,14 +169,21 @@ def _measured_reach(entries: DataFrame, grid: Grid, probes: int, target: float)
             if not len(batch):
                 continue
             v = unit(_matrix(batch.column("v")))
-            query, partner = np.nonzero(sample @ v.T >= grid.cosine)
-            detour = np.ceil(1000 * grid.detour_to(sample[query], grid.homes(v)[partner])).astype(np.int64)
-            steps, n = np.unique(detour, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(n)], names=["step", "n"])
-
-    counts = sorted(entries.select("v").mapInArrow(needed, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect())
-    share = np.cumsum([r.n for r in counts]) / max(1, sum(r.n for r in counts))
-    return counts[int(np.searchsorted(share, target))].step / 1000 if counts else 0.0
+            cosines = sample @ v.T
+            # A vector finds itself and its multiples at home.
+            query, partner = np.nonzero((cosines >= grid.cosine) & (cosines < 1 - 1e-9))
+            detour = np.ceil(1000 * grid.detour_between(sample[query], v[partner])).astype(np.int64)
+            found, n = np.unique(np.stack([query, detour]), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(n)], names=["probe", "step", "n"])
+
+    counts = entries.select("v").mapInArrow(needed, "probe long, step long, n long").groupBy("probe", "step").agg(F.sum("n").alias("n")).collect()
+    reach = reach_at_limit(grid, target)
+    if counts:
+        probe, step, n = np.array(counts).T
+        order = np.argsort(step, kind="stable")
+        share = np.cumsum((n / np.bincount(probe, n)[probe])[order])
+        reach = max(reach, step[order][min(int(np.searchsorted(share, target * share[-1])), len(step) - 1)] / 1000)
+    return reach
 
 
 def _search(entries: DataFrame, grid: Grid, block: int) -> DataFrame:

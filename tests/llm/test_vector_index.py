@@ -54,6 +54,18 @@ def test_recall_and_precision(spark):
         assert sum(got[k] == want[k] for k in want) >= 0.97 * len(want)
 
 
+def test_rare_partners_across_cells(spark):
+    rng = np.random.default_rng(3)
+    v = rng.normal(size=(6000, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    aside = rng.normal(size=(40, 64))
+    aside -= (aside * v[:40]).sum(1, keepdims=True) * v[:40]
+    near = 0.981 * v[:40] + (1 - 0.981 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(k, x.tolist(), 1) for k, x in enumerate(np.concatenate((v, near)))]
+    got = found(link_vectors(spark.createDataFrame(rows, SCHEMA)))
+    assert sum(got[6000 + k] == (1, k, False) for k in range(40)) >= 39
+
+
 def test_odd_rows(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(1, None, 1), (2, [0.0, 0.0], 1), (3, [1.0, None], 1), (4, [1.0, float("nan")], 1), (5, [1.0, 2.0], None),
