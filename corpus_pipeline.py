@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet and
 read again, so that a lost executor never costs more than one stage.
+
+Rows are told apart by ``row_key``, which the first stage adds, as ids may be missing
+or repeated. Keys follow the ids, so the row of smallest id counts as the original.
 """
 
 from __future__ import annotations
@@ -14,37 +17,54 @@ from reelscope.llm.queries import file_batches
 from reelscope.session import load_table, run_folder
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key`` in the order of ``doc_id``, NULL last. The table
+    is written before it is used, so that a row has the same key wherever it is read."""
+    if "row_key" in docs.columns:
+        return docs
+    folder = run_folder(docs.sparkSession, "row-keys")
+    order = [F.asc_nulls_last("doc_id"), F.asc("row_key")]
+    sorted_rows = docs.withColumn("row_key", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed = sorted_rows.withColumn("row_key", F.monotonically_increasing_id())
+    keyed.write.parquet(folder)
+    return docs.sparkSession.read.schema(keyed.schema).parquet(folder)
+
+
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``docs`` with the texts in ``kept``, and ``n_chars`` as their length."""
     return (
-        docs.drop("text", "n_chars").join(texts.select("doc_id", F.col("kept").cast("string").alias("text")), "doc_id")
+        docs.drop("text", "n_chars").join(texts.select("row_key", F.col("kept").cast("string").alias("text")), "row_key")
         .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
     )
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi")
+def _chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    return docs.join(keys, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score doesn't reject."""
-    scores = toxicity.score_documents(docs, load_table(spark, sf_dir, "labels"))
+    docs = with_row_keys(docs)
+    scores = toxicity.score_documents(docs, load_table(spark, sf_dir, "labels"), key_col="row_key")
     return _chosen(docs, scores.where("predicted = 0"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
-    return _with_text(docs, line_runs.drop_common_lines(file_batches(docs)))
+    docs = with_row_keys(docs)
+    return _with_text(docs, line_runs.drop_common_lines(file_batches(docs), id_col="row_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, and all documents without words."""
-    return _chosen(docs, ngram_join.link_documents(docs).where("doc_id = component_id"))
+    docs = with_row_keys(docs)
+    return _chosen(docs, ngram_join.link_documents(docs, id_col="row_key").where("row_key = component_id"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that stand in an earlier one."""
-    return _with_text(docs, repeated_spans.remove_repeats(docs, whole_characters=True))
+    docs = with_row_keys(docs)
+    return _with_text(docs, repeated_spans.remove_repeats(docs, id_col="row_key", whole_characters=True))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ _LONGEST = 8
 
 def score_documents(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    folds: int = 5, max_features: int = 200_000,
+    folds: int = 5, max_features: int = 200_000, key_col: str | None = None,
 ) -> DataFrame:
     """Score every text of ``docs``. One row per input row: the id, ``held_out``,
     ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
@@ -54,7 +54,8 @@ def score_documents(
     (of its decimal digits) divisible by ``folds`` are held out: their labels are
     never read. The lexicon keeps the ``max_features`` strongest word beginnings; word
     and character counts cover all texts. A NULL or empty text scores 0. Rows without
-    an id are scored and not held out. Without any toxic label all scores are 0."""
+    an id are scored and not held out. Without any toxic label all scores are 0. The
+    column ``key_col`` comes back with each row, for tables whose ids aren't unique."""
     spark = docs.sparkSession
     held_out = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % folds == 0, F.lit(False))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -86,10 +87,13 @@ def score_documents(
         words = WordScores(*model.value)
         for batch in batches:
             scores = [words.of_text(text.as_py() or b"") for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], names=["id", "score"])
+            yield batch.drop_columns(["text"]).append_column("score", pa.array(scores, pa.float64()))
 
-    return texts.mapInArrow(scored, f"id {dict(docs.dtypes)[id_col]}, score double").select(
-        F.col("id").alias(id_col), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    kinds = dict(docs.dtypes)
+    keys = [key_col] if key_col else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), *(F.col(k).alias("key") for k in keys))
+    return rows.mapInArrow(scored, ", ".join([f"id {kinds[id_col]}", *(f"key {kinds[k]}" for k in keys), "score double"])).select(
+        F.col("id").alias(id_col), *(F.col("key").alias(k) for k in keys), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 

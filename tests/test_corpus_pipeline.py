@@ -1,0 +1,23 @@
+"""The stages of the corpus pipeline on made-up documents whose ids are missing or repeated."""
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(6)]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[1]), (3, texts[2]), (3, texts[3]), (None, texts[4]), (None, texts[5]), (None, texts[0]), (4, None)]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t or "")) for k, t in rows], SCHEMA)
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    sizes = []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+        sizes.append(docs.count())
+    assert sizes == [9, 9, 7, 7]
+    kept = sorted(((r.doc_id or 9, r.text or "") for r in docs.collect()))
+    assert kept == sorted([(1, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[3]), (9, texts[4]), (9, texts[5]), (4, "")])
