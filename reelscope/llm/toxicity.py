@@ -2,8 +2,9 @@
 
 A word such as ``1d10t``, ``s-t-u-p-i-d`` or ``looooser`` is taken as a noisy copy of
 the word its writer meant. Its characters span a lattice of what each may stand for:
-itself, a look-alike letter, or nothing if it separates or repeats. The best paths
-under a character trigram model of the corpus are the restored words. Restored and
+itself, a look-alike letter, or nothing if it separates or repeats. A separator may also
+be the end of a word, as in ``a s t u p i d``. The best paths under a character trigram
+model of the corpus are the restored words. Restored and
 plain words are then looked up in a lexicon of word beginnings learned from labelled
 texts. A text is as toxic as its most toxic word.
 """
@@ -39,6 +40,9 @@ for _n, _letter in enumerate(LETTERS, 1):
 _EDGE = "!\"#%&'*,-./:;<=>?[\\]^_`{}~)"
 _DISGUISED = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|[0-9@$!|+(€]|(.)\1\1")
 _SPACED = re.compile(rb"(?<!\S)[\w@$!](?: [\w@$!]){2,}(?!\S)")
+_STRETCHED = re.compile(r"(.)\1{3,}")
+# Long runs are restored in pieces of so many characters, each from a word's beginning.
+PIECE = 40
 _SHORTEST = 4
 _LONGEST = 8
 
@@ -182,7 +186,7 @@ class WordScores(dict):
     def __missing__(self, word: bytes) -> float:
         core = _core(word)
         score = self.of_word(core)
-        if score < 0.5 and 2 < len(core) < 40 and _DISGUISED.search(core):
+        if score < 0.5 and len(core) > 2 and _DISGUISED.search(core):
             score = max([score, *(self.of_word(w) for w in self.restored(core))])
         self[word] = score
         return score
@@ -194,23 +198,41 @@ class WordScores(dict):
         found = self.costs.get(before + letter)
         return found if found is not None else self.unseen.get(before, 3.3)
 
-    def restored(self, word: str, paths: int = 4) -> list[str]:
-        """The likeliest plain words behind ``word``: a Viterbi search that keeps the
-        best few paths for each pair of last letters."""
-        states = {"  ": [(0.0, "")]}
+    def restored(self, run: str) -> set[str]:
+        """The likeliest plain words behind ``run``, which may be any number of words."""
+        run = _STRETCHED.sub(r"\1\1\1", run)
+        paths = 4 if set(SEPARATORS).isdisjoint(run) else 16
+        words, start = set(), 0
+        while True:
+            best = self.decoded(run[start:start + PIECE], paths)
+            if start + PIECE >= len(run):
+                return words.union(*(text.split() for _, text, _ in best))
+            # The last word may go on in the next piece, which begins with it.
+            words.update(*(text.split(" ")[:-1] if begun else [text] for _, text, begun in best))
+            start += best[0][2] or PIECE // 2
+
+    def decoded(self, piece: str, paths: int) -> list[tuple[float, str, int]]:
+        """The likeliest texts behind ``piece``, best first, each with its logarithmic
+        likelihood and the place where its last word begins: a Viterbi search that keeps
+        the best few paths for each pair of last letters."""
+        states = {"  ": [(0.0, "", 0)]}
         last = ""
-        for character in word:
+        for at, character in enumerate(piece, 1):
             choices = [(0.0, character)] if character.isalpha() else []
             choices += [(0.5, letter) for letter in LOOK_ALIKES.get(character, "")]
             if character in SEPARATORS or not choices:
                 choices.append((0.5, ""))
+            if character in SEPARATORS:
+                choices.append((0.5, " "))
             if character == last:
                 choices.append((0.2, ""))
             last = character
-            following: dict[str, list[tuple[float, str]]] = {}
+            following: dict[str, list[tuple[float, str, int]]] = {}
             for before, best in states.items():
                 for price, letter in choices:
+                    if letter == " " == before[1]:
+                        continue
                     after, step = (before[1] + letter, price + self.cost(before, letter)) if letter else (before, price)
-                    following.setdefault(after, []).extend((cost - step, text + letter) for cost, text in best)
+                    following.setdefault(after, []).extend((cost - step, text + letter, at if letter == " " else begun) for cost, text, begun in best)
             states = {pair: nlargest(paths, set(found)) for pair, found in following.items()}
-        return [text for _, text in nlargest(2 * paths, (p for best in states.values() for p in best))]
+        return nlargest(2 * paths, (p for best in states.values() for p in best))

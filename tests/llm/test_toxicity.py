@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 from reelscope.llm.toxicity import WordScores, score_documents
 
@@ -45,6 +46,18 @@ def test_disguises_are_undone():
     assert scores.of_text(b"room 101 at 10:30, +49 301 555") == 0.0
 
 
+def test_insults_inside_of_spaced_and_long_runs():
+    rng = random.Random(8)
+    text = " ".join(rng.choices(["a", "you", "tari", "molen", "dasu", "snorfel"], k=2000))
+    scores = WordScores({"snorfel": 0.9}, Counter("#" + text[k:k + 3] for k in range(len(text) - 2)))
+    long = "tarimolendasuyoutarimolendasu"
+    for run in ("asnorfel", "yousnorfel", "snorfeltari", "tarisnorfelmolen", long + "snorfel", long + "snorfel" + long):
+        assert scores.of_text(" ".join(run).encode()) == 0.9, run
+        assert scores.of_text("-".join(run).encode()) == 0.9, run
+    assert scores.of_text(b"sn" + b"o" * 60 + b"rfel") == 0.9
+    assert scores.of_text(" ".join(long).encode()) == 0.0
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 0), (2, 0)], "doc_id long, toxic int")
     schema = "doc_id long, text string, label int, score double"
