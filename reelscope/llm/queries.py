@@ -54,8 +54,9 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents judged by a language model of those labelled as good."""
-    return perplexity.judge_documents(_documents(spark, data_dir), load_table(spark, data_dir, "labels"))
+    """All documents judged by a language model of those labelled as good. The limit is
+    what 99 % of these stay within, as junk often lies just above it."""
+    return perplexity.judge_documents(_documents(spark, data_dir), load_table(spark, data_dir, "labels"), margin=1.0)
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

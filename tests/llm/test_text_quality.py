@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from reelscope.llm import byte_bpe, compression, perplexity, token_counts
+from reelscope.llm import byte_bpe, compression, perplexity, queries, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +70,19 @@ def test_perplexity_keeps_clean_text(spark):
     assert all(r.kept for r in perplexity.judge_documents(docs, trusted.limit(0)).collect())
 
 
+def test_junk_just_above_clean_text_is_rejected(spark, tmp_path):
+    rng = random.Random(7)
+    clean = [plain_text(rng, 200) for _ in range(300)]
+    # Made-up junk: clean text with a mark after every third word.
+    junk = [" ".join(w + "#" * (k % 3 == 0) for k, w in enumerate(plain_text(rng, 200).split())) for _ in range(20)]
+    rows = [(k, t, "en") for k, t in enumerate(clean + junk)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, int(k < 300)) for k in range(320)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.doc_id: r for r in queries.perplexity_classifier(spark, str(tmp_path)).collect()}
+    assert sum(got[k].kept for k in range(300)) == 297
+    assert not any(got[k].kept for k in range(300, 320))
+
+
 def test_probabilities_add_up_to_one():
     rng = np.random.default_rng(1)
     runs, n = np.unique(rng.integers(0, 40, (5000, 4)) @ [64 ** 3, 64 ** 2, 64, 1], return_counts=True)
