@@ -2,9 +2,9 @@
 
 The lines seen so far are kept as sorted runs of ``(key, documents)``, one run for
 each batch of documents. When a level holds ``fan_in`` runs they are merged into one
-run of the next level, so a line is rewritten only as often as there are levels. A
-batch is cleaned by joining its lines to the runs: lines whose documents add up to
-the limit go, the others stay.
+run of the next level, so a line is rewritten only as often as there are levels. Once
+all batches are added, the runs are summed up: lines whose documents reach the limit go
+from every batch, the others stay.
 """
 
 from __future__ import annotations
