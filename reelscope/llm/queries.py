@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm import (
-    byte_bpe, compression, line_runs, ngram_join, packing, perplexity, repeated_spans, token_counts, toxicity, vector_index,
+    byte_bpe, collocations, compression, line_runs, metric_tree, ngram_join, packing, perplexity, repeated_spans, token_counts, toxicity,
+    vector_index, whitening,
 )
 from reelscope.session import load_table
 
@@ -77,3 +78,18 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return metric_tree.top_products(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their first eight principal components, each with variance 1."""
+    return whitening.whiten(load_table(spark, data_dir, "embeddings"))
