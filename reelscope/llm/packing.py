@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from reelscope.session import run_folder
 
@@ -123,33 +123,57 @@ def best_fit(lengths: list[tuple[int, int]], capacity: int) -> list[tuple[int, i
 
 
 class WordIds(dict):
-    """Token ids of each word (bytes between white space), as little-endian numbers."""
+    """Token ids of each word (bytes between white space), as little-endian numbers.
 
-    limit = 1 << 19
+    Words are kept in two generations. When the young one is full it becomes the old one,
+    and words found there come back. So common words stay, and rare ones go."""
+
+    limit = 1 << 18
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.parts = {"": b""}
+        # The steps before the merges leave words of a-z as they are, but take half the time.
+        self.merges = Tokenizer.from_str(model)
+        self.merges.normalizer = normalizers.Sequence([])
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.old = {}
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the words of ``texts`` that are not known yet, all at once."""
-        if len(self) + len(self.parts) > self.limit:
+        """Take up all words of ``texts``. New ones are encoded together."""
+        if len(self) > self.limit:
+            self.old = dict(self)
             self.clear()
-            self.parts = {"": b""}
-        new = {w: stem_and_rest(w.decode()) for w in set(chain.from_iterable(texts)).difference(self)}
-        for parts in batched(set(chain.from_iterable(new.values())).difference(self.parts), 5000):
-            found = self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)
-            self.parts.update((p, struct.pack(f"<{len(ids)}I", *ids)) for p, ids in zip(parts, (e.ids for e in found), strict=True))
-        self.update((w, self.parts[stem] + self.parts[rest]) for w, (stem, rest) in new.items())
+        new = self._recalled(set(chain.from_iterable(texts)).difference(self))
+        plain = {w for w in new if w.isalpha()}
+        cut = {w: stem_and_rest(w) for w in new - plain}
+        parts = self._recalled(set(chain.from_iterable(cut.values())).difference(self))
+        more = {p for p in parts if p.isalpha()}
+        self._encode(self.merges, plain | more)
+        self._encode(self.tokenizer, parts - more)
+        self.update((w, self[stem] + self[rest]) for w, (stem, rest) in cut.items() if rest)
+
+    def _encode(self, tokenizer: Tokenizer, words: set[bytes]) -> None:
+        for some in batched(words, 5000):
+            found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(some, (e.ids for e in found), strict=True))
+
+    def _recalled(self, words: set[bytes]) -> set[bytes]:
+        """Take what the old generation knows of ``words``; returns the others."""
+        known = words & self.old.keys()
+        self.update((w, self.old[w]) for w in known)
+        return words - known
+
+
+_TAIL = b'!"#$%&()*+,-./0123456789:;<=>?@[\\]^_`{|}~'
 
 
-def stem_and_rest(word: str) -> tuple[str, str]:
+def stem_and_rest(word: bytes) -> tuple[bytes, bytes]:
     """Cut ``word`` where a letter is followed by nothing but ASCII digits and
     punctuation other than apostrophes. The tokenizer always cuts there, and many
     words differ only in what follows."""
-    stem = word.rstrip('!"#$%&()*+,-./0123456789:;<=>?@[\\]^_`{|}~')
-    return (stem, word[len(stem):]) if stem and stem[-1].isalpha() else (word, "")
+    stem = word.rstrip(_TAIL)
+    return (stem, word[len(stem):]) if stem and len(stem) < len(word) and stem.decode()[-1].isalpha() else (word, b"")
 
 
 @cache
