@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.llm.batches import lean
 from reelscope.session import run_folder
 
 
@@ -95,7 +96,7 @@ def _hash(key: bytes) -> int:
 
 def _keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """The distinct line keys of each document, as hashes."""
-    for batch in batches:
+    for batch in lean(batches):
         at, keys = [], []
         for n, text in enumerate(batch.column("text")):
             found = {line_key(x) for x in (text.as_py() or b"").split(b"\n")}
@@ -106,7 +107,7 @@ def _keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.Reco
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in lean(batches):
         lines, dropped, kept = [], [], []
         for text, common in zip(batch.column("text"), batch.column("common").to_pylist(), strict=True):
             text = text.as_py() or b""

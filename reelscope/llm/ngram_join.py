@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.llm.batches import lean
 from reelscope.llm.shingles import MULTIPLIER, WordHashes, mixed, shingle_set, text_buffer
 from reelscope.llm.sides import ids_side
 from reelscope.operators.components import connected_components
@@ -151,13 +152,13 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     """A summary row for each document, then this task's counts of hashed columns."""
     cache, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
     spread = mixed(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
+    for batch in lean(batches):
         sizes, digests, mins, sketches, columns = [], [], [], [], []
         for text in batch.column("text"):
             found = shingle_set(text.as_py(), width, cache)
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            mins.append((np.multiply.outer(spread, found).min(1) >> np.uint64(33)).astype(np.int32) if len(found) else None)
+            mins.append((_least(spread, found) >> np.uint64(33)).astype(np.int32) if len(found) else None)
             sketches.append(_sketch(found))
             columns.append(_counter(found))
         if columns:
@@ -177,6 +178,11 @@ _POSTING_SCHEMA = pa.schema([
 ])
 
 
+def _least(seeds: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The smallest product of each seed with any of ``columns``, a slice of them at a time."""
+    return np.minimum.reduce([np.multiply.outer(seeds, columns[low:low + SLICE]).min(1) for low in range(0, len(columns), SLICE)])
+
+
 def _counter(columns: np.ndarray) -> np.ndarray:
     """The counter that each hashed column falls on."""
     return (columns >> np.uint64(43)).astype(np.int64)
@@ -200,7 +206,7 @@ def _column_counts(summary: DataFrame) -> np.ndarray:
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
-        for batch in batches:
+        for batch in lean(batches):
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 totals[k] = totals.get(k, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
@@ -220,7 +226,7 @@ def _postings(
 ) -> Iterator[pa.RecordBatch]:
     """The columns of each row that a similar row must share one of."""
     cache = WordHashes()
-    for batch in batches:
+    for batch in lean(batches):
         parts = []
         for i, text in enumerate(batch.column("text")):
             found = shingle_set(text.as_py(), width, cache)
@@ -264,7 +270,7 @@ def _whole_columns(
     """``act`` on the rows of whole columns. Rows arrive sorted by column; a column that
     runs on into the next batch is held back."""
     held = None
-    for batch in batches:
+    for batch in lean(batches):
         rows = [_sketches(c) if c.type == pa.binary() else c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if held is not None:
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
@@ -367,7 +373,7 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
-        for batch in batches:
+        for batch in lean(batches):
             found = [shingle_set(x.as_py(), width, cache).view(np.int64) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "columns"])
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from reelscope.llm.batches import lean
 from reelscope.session import run_folder
 
 _PIECES = "piece int, start long, length long, ids_crc32 long"
@@ -75,7 +76,7 @@ def pack_documents(
     stretches = np.array(best_fit([tuple(x) for x in lengths], capacity), np.int64).reshape(-1, 4)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             place = batch.column("place").to_numpy()
             rank = before[place >> 33] + (place & ((1 << 33) - 1))
             first, _, sequence, offset = stretches[np.searchsorted(stretches[:, 0], rank, side="right") - 1].T
@@ -185,7 +186,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], model: str, capacity: int, end_id
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     words, end = _word_ids(model), np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
-    for batch in batches:
+    for batch in lean(batches):
         for low in range(0, len(batch), 500):
             part = batch.slice(low, 500)
             texts = [(x.as_py() or b"").lower().split() for x in part.column("text")]

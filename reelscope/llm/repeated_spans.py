@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.llm.batches import lean
 from reelscope.llm.shingles import MULTIPLIER, mixed, text_buffer
 from reelscope.llm.sides import ids_side
 from reelscope.session import checkpoint_root
@@ -125,7 +126,7 @@ def _hash_between(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 
 def _runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes that reach the same sampled position."""
-    for batch in batches:
+    for batch in lean(batches):
         data, bounds = text_buffer(batch.column("text"))
         parts = [_runs_of(data, bounds, at, width) for at in range(int(bounds[0]), int(bounds[-1]) - width + 1, PIECE)]
         if not parts:
@@ -181,7 +182,7 @@ def _runs_of(data: np.ndarray, bounds: np.ndarray, at: int, width: int) -> tuple
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Cut the bytes under the given runs out of each text."""
-    for batch in batches:
+    for batch in lean(batches):
         removed, spans, kept = [], [], []
         for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
             whole = text.as_py() or b""

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.llm.batches import lean
 from reelscope.llm.shingles import text_buffer
 from reelscope.llm.sides import ids_side
 from reelscope.session import run_folder
@@ -89,7 +90,7 @@ def score_documents(
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordScores(*model.value)
-        for batch in batches:
+        for batch in lean(batches):
             scores = [words.of_text(text.as_py() or b"") for text in batch.column("text")]
             yield batch.drop_columns(["text"]).append_column("score", pa.array(scores, pa.float64()))
 
@@ -114,7 +115,7 @@ def _belief(toxic: Column, clean: Column) -> Column:
 
 def _reasons(batches: Iterator[pa.RecordBatch], lexicon: dict[str, float]) -> Iterator[pa.RecordBatch]:
     """The strongest word beginnings of each text: those at most twice as doubtful as the best."""
-    for batch in batches:
+    for batch in lean(batches):
         reasons = []
         for text in batch.column("text"):
             words = {_core(w) for w in (text.as_py() or b"").lower().split()}
@@ -134,7 +135,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = (Counter(), Counter())
     size = len(LETTERS) + 1
     trigrams = np.zeros(size ** 3, np.int64)
-    for batch in batches:
+    for batch in lean(batches):
         for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
             if label is not None and text.is_valid:
                 words = {_core(w) for w in set(text.as_py().lower().split())}

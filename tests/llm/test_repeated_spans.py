@@ -65,7 +65,7 @@ def test_odd_rows(spark):
 
 def test_whole_characters_stay(spark):
     # Made-up texts whose shared bytes begin and end inside of two-byte characters.
-    shared = "".join(chr(97 + k * k % 26) for k in range(150))
+    shared = "".join(f"{k:x}-" for k in range(1000, 1030))
     rows = [(1, "é" + shared + "é"), (2, "x\u0129" + shared + "\u00e8y")]
     got = {r.doc_id: bytes(r.kept).decode() for r in repeated_spans.remove_repeats(
         spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()}
