@@ -32,13 +32,14 @@ def holdout(*cols: str, test_share: int = 20, seed: int = 17) -> Column:
 
 
 def rating_factors(
-    ratings: DataFrame, rank: int = 8, iterations: int = 10, reg: float = 0.3, seed: int = 7
+    ratings: DataFrame, rank: int = 8, iterations: int = 10, reg: float = 0.3, seed: int = 7, is_test: Column | None = None
 ) -> DataFrame:
     """Predict ``movie_id, user_id, rating`` rows from a damped-bias baseline
     plus low-rank user and film factors fitted (with ALS) to the baseline's
     residuals, trained on the training side only. Returns every row with
-    ``prediction`` and ``is_test``; a user or film unseen in training falls
-    back to the parts of the model that know it."""
+    ``prediction``, its parts ``mean`` and ``baseline`` (mean and biases), and ``is_test``;
+    a user or film unseen in training falls back to the parts of the model that know it.
+    ``is_test`` may say which rows are held out."""
     checkpoint_root(ratings.sparkSession)
     users = dense_index(ratings, "user_id", "u")
     films = dense_index(ratings, "movie_id", "f")
@@ -48,7 +49,7 @@ def rating_factors(
         ratings.join(users, "user_id")
         .join(films, "movie_id")
         .select("movie_id", "user_id", "u", "f", F.col("rating").cast("double").alias("r"),
-                holdout("movie_id", "user_id").alias("is_test"))
+                (holdout("movie_id", "user_id") if is_test is None else is_test).alias("is_test"))
         .checkpoint()
     )
     train = rows.where(~F.col("is_test"))
@@ -73,18 +74,37 @@ def rating_factors(
     factor = F.when(~F.isnan("prediction"), F.col("prediction").cast("double")).otherwise(0.0)
     return pred.select(
         "movie_id", "user_id", F.col("r").cast("int").alias("rating"),
-        (F.col("base") + factor).alias("prediction"), "is_test",
+        (F.col("base") + factor).alias("prediction"), "is_test", F.col("mu").alias("mean"), F.col("base").alias("baseline"),
     )
 
 
-def star_classifier(reviews: DataFrame, features: int = 1 << 16, seed: int = 11) -> DataFrame:
+def factor_accuracy(ratings: DataFrame) -> DataFrame:
+    """Errors of the factor model, of the damped biases and of the mean on held-out ratings,
+    per ``band``: the number of digits of the film's count of training ratings.
+
+    Held out are the rows whose ids add up to a multiple of ten."""
+    ten = F.lit(10)
+    held_out = (F.pmod("movie_id", ten) + F.pmod("user_id", ten)) % ten == 0
+    rows = rating_factors(ratings, is_test=held_out).checkpoint()
+    known = rows.where(~F.col("is_test")).groupBy("movie_id").agg(F.length(F.count(F.lit(1)).cast("string")).alias("band"))
+
+    def rmse(prediction: str) -> Column:
+        return F.sqrt(F.avg((F.col(prediction) - F.col("rating")) ** 2))
+
+    return rows.where("is_test").join(known, "movie_id", "left").groupBy(F.coalesce("band", F.lit(0)).alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), rmse("mean").alias("rmse_mean"), rmse("baseline").alias("rmse_bias"), rmse("prediction").alias("rmse_factors")
+    )
+
+
+def star_classifier(reviews: DataFrame, features: int = 1 << 16, seed: int = 11, is_test: Column | None = None) -> DataFrame:
     """Train on reviews with a readable star rating (training side) and
-    predict every such review: ``review_id, rating, prediction, is_test``."""
+    predict every such review: ``review_id, rating, prediction, is_test``.
+    ``is_test`` may say which rows are held out."""
     rows = reviews.select(
         "review_id",
         star_rating().alias("rating"),
         F.concat_ws(" ", F.coalesce("review_headline", F.lit("")), F.coalesce("review_body", F.lit(""))).alias("text"),
-        holdout("review_id", seed=seed).alias("is_test"),
+        (holdout("review_id", seed=seed) if is_test is None else is_test).alias("is_test"),
     ).where(F.col("rating").isNotNull())
     rows = rows.withColumn("label", (F.col("rating") - 1).cast("double"))
     pipeline = Pipeline(
@@ -99,3 +119,17 @@ def star_classifier(reviews: DataFrame, features: int = 1 << 16, seed: int = 11)
     return model.transform(rows).select(
         "review_id", "rating", (F.col("prediction") + 1).cast("int").alias("prediction"), "is_test"
     )
+
+
+def star_accuracy(reviews: DataFrame, is_test: Column) -> DataFrame:
+    """Per star rating: held-out reviews (``n``), those predicted exactly (``n_right``) or at
+    most one star off (``n_near``), and those right if all had the commonest training
+    rating (``n_base``)."""
+    rows = star_classifier(reviews, is_test=is_test).checkpoint()
+    counts = rows.where(~F.col("is_test")).groupBy("rating").count()
+    commonest = counts.agg(F.max_by("rating", F.struct("count", -F.col("rating"))).alias("commonest"))
+    off = F.abs(F.col("prediction") - F.col("rating"))
+    return attach_scalars(rows.where("is_test"), commonest).groupBy(F.col("rating").alias("star_rating")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(off == 0).alias("n_right"), F.count_if(off <= 1).alias("n_near"),
+        F.count_if(F.col("rating") == F.col("commonest")).alias("n_base"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import calendar_date, lenient_int
-from reelscope.functions.titles import STORED_TITLE_WIDTH, stored_title
+from reelscope.functions.titles import STORED_TITLE_WIDTH, instalment_number, series_key, stored_title
 from reelscope.operators.joins import broadcast_if_small
 from reelscope.sources.reviews import star_rating
 
@@ -405,3 +405,18 @@ def review_length_by_rating(reviews: DataFrame) -> DataFrame:
     return rated.groupBy("rating").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("_w").alias("mean_words"), F.avg("_br").alias("share_with_breaks")
     )
+
+
+def instalment_trend(title_totals: DataFrame) -> DataFrame:
+    """Per series and instalment: ratings, their mean, and its change against the next lower
+    instalment there is (NULL for the lowest). ``title_totals`` has partial sums ``_s, _n`` per
+    raw ``title``; titles without a series or an instalment are left out.
+
+    Sums per title come first, so title rules and the window see no single rating."""
+    instalments = (
+        title_totals.select(series_key("title").alias("series"), instalment_number("title").try_cast("bigint").alias("instalment"), "_s", "_n")
+        .where("series != '' and instalment is not null").groupBy("series", "instalment").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("n"))
+        .where("n > 0").select("series", "instalment", "n", (F.col("_s") / F.col("n")).alias("mean_rating"))
+    )
+    earlier = F.lag("mean_rating").over(Window.partitionBy("series").orderBy("instalment"))
+    return instalments.withColumn("change", F.col("mean_rating") - earlier)

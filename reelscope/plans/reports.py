@@ -344,6 +344,15 @@ SELECT movie_id, year, title, n_lines FROM (
   FROM titles WHERE movie_id IS NOT NULL) WHERE rn = 1"""
 
 
+def season_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each series' mean rating moves from one season, part or volume to the next."""
+    films = summary.rating_totals(inputs.block_ratings(spark, data_dir), "movie_id")
+    totals = films.join(inputs.titles(spark, data_dir).select("movie_id", "title"), "movie_id").drop("movie_id").unionByName(
+        summary.rating_totals(inputs.review_ratings(spark, data_dir), "title")
+    )
+    return reports.instalment_trend(totals)
+
+
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings dated at least two years before their block's 10th-percentile
     rating year."""
@@ -372,3 +381,10 @@ REVIEW_LENGTH_BY_RATING_SQL = _B + f"""
         FROM reviews)
 SELECT rating, COUNT(*) AS n_reviews, AVG(w) AS mean_words, AVG(br) AS share_with_breaks
 FROM r WHERE rating IS NOT NULL GROUP BY rating"""
+SEASON_RATING_TREND_SQL = sql_base.BASE + f"""
+, rated AS (SELECT t.title, r.rating FROM block_ratings r JOIN titles t USING (movie_id)
+            UNION ALL SELECT product_title, {sql_base.star_rating("star_rating")} FROM reviews),
+  numbered AS (SELECT {sql_base.series_key("title")} AS series, TRY_CAST({sql_base.instalment_number("title")} AS BIGINT) AS instalment, rating
+               FROM rated WHERE rating IS NOT NULL)
+SELECT series, instalment, COUNT(*), AVG(rating), AVG(rating) - LAG(AVG(rating)) OVER (PARTITION BY series ORDER BY instalment)
+FROM numbered WHERE series <> '' AND instalment IS NOT NULL GROUP BY series, instalment"""

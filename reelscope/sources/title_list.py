@@ -35,10 +35,29 @@ def title_list(lines: DataFrame, with_position: bool = False, commas: str = "cut
     return lines.where(F.col("line") != F.lit("")).select(*_fields(F.col("line"), commas), *extra)
 
 
+# What windows-1252 holds where ISO-8859-1 has control characters.
+_HIGH = [(chr(n), bytes([n]).decode("cp1252")) for n in range(0x80, 0xA0) if n not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)]
+
+
+def _windows_1252(value: Column) -> Column:
+    text = F.decode(value, "ISO-8859-1")
+    return F.translate(text, "".join(a for a, _ in _HIGH), "".join(b for _, b in _HIGH))
+
+
 def read_title_files(
     spark: SparkSession, paths: str | list[str], commas: str = "cut", encoding: str = "UTF-8"
 ) -> DataFrame:
     """Title list text files to ``movie_id, year, title``. Older files may need
-    another ``encoding``, such as ``ISO-8859-1``, for accented titles."""
-    lines = spark.read.text(paths).select(F.decode(F.col("value").cast("binary"), encoding).alias("line"))
+    another ``encoding``, such as ``ISO-8859-1``, for accented titles.
+
+    With ``encoding="detect"`` each file is read in its own: UTF-8 if all of its lines are
+    valid in it, else windows-1252."""
+    rows = spark.read.text(paths).select(F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("path"))
+    if encoding == "detect":
+        # One row per file that isn't UTF-8.
+        older = rows.groupBy("path").agg(F.bool_and(F.is_valid_utf8(F.col("value").cast("string"))).alias("utf8")).where("not utf8")
+        text = F.when(F.col("utf8").isNull(), F.col("value").cast("string")).otherwise(_windows_1252(F.col("value")))
+        lines = rows.join(older, "path", "left").select(text.alias("line"))
+    else:
+        lines = rows.select(F.decode("value", encoding).alias("line"))
     return lines.where(F.col("line") != F.lit("")).select(*_fields(F.col("line"), commas))

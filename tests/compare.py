@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["rating_lines", "title_lines", "reviews", "staged_ratings", "file_arrivals"]
+TABLES = ["rating_lines", "title_lines", "reviews", "staged_ratings", "file_arrivals", "rating_feed"]
 
 
 def _norm(v):
