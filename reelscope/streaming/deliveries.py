@@ -56,8 +56,13 @@ class DeliveryIngest:
     ``rating_lines``, ``title_lines`` and ``review_rows`` hold the delivered files'
     content keyed by ``file_name`` (line tables and review rows). Each is a table,
     or a function that reads it anew for each batch where files are added while the
-    stream runs. A notification whose rating file can't be found yet is kept and
-    tried again with each later batch."""
+    stream runs. A notification whose file has no rows there yet is kept and tried again
+    with each later batch.
+
+    ``expected_files`` names all rating files that are to come (``file_name``), as a table or a
+    function. Details at the start of a file wait for every expected file between their
+    header and them. It is needed where rating files are added later; otherwise the files
+    in ``rating_lines`` are all there will be."""
 
     def __init__(
         self,
@@ -67,13 +72,32 @@ class DeliveryIngest:
         review_rows: DataFrame | Callable[[], DataFrame],
         out: str,
         summary_table: str | None = None,
+        expected_files: DataFrame | Callable[[], DataFrame] | None = None,
     ):
+        if callable(rating_lines) and expected_files is None:
+            raise ValueError("expected_files is needed where rating files are added later")
         self.spark = spark
         self.sources = {"ratings": rating_lines, "titles": title_lines, "reviews": review_rows}
         self.out = out.rstrip("/")
         self.summary_table = summary_table
+        self.expected_files = expected_files
         checkpoint_root(spark)
 
+    def rating_files(self) -> DataFrame:
+        """Names of all rating files, whether they have arrived or not."""
+        if self.expected_files is None:
+            # The table is fixed, so its names are listed once.
+            self.expected_files = self.source("ratings").select("file_name").distinct().checkpoint()
+        names = self.expected_files() if callable(self.expected_files) else self.expected_files
+        return names.select("file_name").distinct()
+
+    def _present(self, told: dict[str, list[str]]) -> list[str]:
+        """Those of the files told of, by kind, that have rows in their source."""
+        return [
+            r.file_name for kind, names in told.items() if names
+            for r in self.source(kind).where(F.col("file_name").isin(names)).select("file_name").distinct().collect()
+        ]
+
     def source(self, kind: str) -> DataFrame:
         """The delivered content of one kind, as it is now."""
         source = self.sources[kind]
@@ -113,14 +137,14 @@ class DeliveryIngest:
         arrivals = batch.select(*waiting.columns).unionByName(waiting).groupBy("file_name").agg(F.min("kind").alias("kind"), F.min("arrived_at").alias("first_arrival"))
         told = arrivals.join(received_before.select("file_name"), "file_name", "left_anti")
         rating_lines = self.source("ratings")
-        dump_files = rating_lines.select("file_name").distinct().checkpoint()
-        missing = told.where(F.col("kind") == "ratings").join(dump_files, "file_name", "left_anti")
-        self._write(missing.select("file_name", "kind", F.col("first_arrival").alias("arrived_at")), "awaited", batch_id)
-        new = told.join(missing.select("file_name"), "file_name", "left_anti")
         # The batch's new files are a handful of names: take them to the driver
         # so each source scan is pruned by a pushed-down file filter.
-        names = {r.file_name: (r.kind, r.first_arrival) for r in new.collect()}
-        by_kind = {k: [f for f, (kind, _) in names.items() if kind == k] for k in ("ratings", "titles", "reviews")}
+        kinds = {r.file_name: r.kind for r in told.select("file_name", "kind").collect()}
+        present = self._present({k: [f for f, kind in kinds.items() if kind == k] for k in self.sources})
+        there = F.col("file_name").isin(present)
+        self._write(told.where(~there).select("file_name", "kind", F.col("first_arrival").alias("arrived_at")), "awaited", batch_id)
+        new = told.where(there)
+        by_kind = {k: [f for f in present if kinds[f] == k] for k in self.sources}
 
         new_summaries = rating_dump.file_summary(
             rating_lines.where(F.col("file_name").isin(by_kind["ratings"]))
@@ -128,7 +152,7 @@ class DeliveryIngest:
         received_now = received_before.unionByName(
             new.join(new_summaries, "file_name", "left").select("file_name", "kind", "first_arrival", "last_hdr"),
         )
-        self._ingest_ratings(batch_id, by_kind["ratings"], received_now, rating_lines, dump_files)
+        self._ingest_ratings(batch_id, by_kind["ratings"], received_now, rating_lines)
         if by_kind["titles"]:
             rows = title_list.title_list(
                 self.source("titles").where(F.col("file_name").isin(by_kind["titles"])), with_position=True
@@ -149,11 +173,11 @@ class DeliveryIngest:
         )
 
     def _ingest_ratings(
-        self, batch_id: int, new_files: list[str], received_now: DataFrame, rating_lines: DataFrame, dump_files: DataFrame
+        self, batch_id: int, new_files: list[str], received_now: DataFrame, rating_lines: DataFrame
     ) -> None:
         done_before = self.part("leading_done", self.DONE, before=batch_id)
         got = received_now.where(F.col("kind") == "ratings").select("file_name", "last_hdr", F.lit(True).alias("_got"))
-        files = dump_files.join(got, "file_name", "left")
+        files = self.rating_files().join(got, "file_name", "left")
         earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
         missing_before = F.max(F.when(F.col("_got").isNull(), F.col("file_name"))).over(earlier)
         header_before = F.last(

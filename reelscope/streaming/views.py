@@ -97,22 +97,49 @@ def daily_counts(spark: SparkSession, out: str, sink: SnapshotSink, checkpoint:
     return _run(agg, sink, checkpoint)
 
 
+DAYS_SCHEMA = "day timestamp, n long, total long, batch_id int"
+
+
+def _stage_days(spark: SparkSession, out: str) -> str:
+    """Ratings per valid day of each finished batch, as one file per batch in the order of
+    the batches; returns their folder. A batch has at most one row per day, which always
+    fits one file."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = files.Path(out)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def finished(name: str, batch: int) -> bool:
+        return system.exists(files.Path(f"{out}/{name}/batch_id={batch}/_SUCCESS"))
+
+    found = [f.getPath().getName() for f in system.globStatus(files.Path(f"{out}/ratings/batch_id=*")) or []]
+    for batch in sorted(int(name.split("=")[1]) for name in found):
+        if finished("ratings", batch) and not finished("rating_days", batch):
+            day = F.to_timestamp(calendar_date(F.col("rating_date"))).alias("day")
+            rows = spark.read.schema(RATINGS_SCHEMA.replace(", batch_id int", "")).parquet(f"{out}/ratings/batch_id={batch}")
+            days = rows.select(day, "rating").where("day is not null").groupBy("day").agg(
+                F.count(F.lit(1)).alias("n"), F.sum("rating").cast("long").alias("total")
+            )
+            days.coalesce(1).write.mode("overwrite").parquet(f"{out}/rating_days/batch_id={batch}")
+    return f"{out}/rating_days"
+
+
 def weekly_counts_watermarked(
-    spark: SparkSession, out: str, path: str, checkpoint: str, delay: str = "28 days",
-    files_per_trigger: int = 1,
+    spark: SparkSession, out: str, path: str, checkpoint: str, delay: str = "28 days"
 ) -> StreamingQuery:
     """Ratings per rating week (weeks start on Monday), appended once the
     event-time watermark (latest rating date seen minus ``delay``) passes the
     week's end; rows later than that are dropped.
 
-    The watermark moves between micro-batches, so waiting files are taken
-    ``files_per_trigger`` at a time, oldest first, and not all at once."""
-    ts = F.to_timestamp(calendar_date(F.col("rating_date")))
-    rows = ratings_stream(spark, out, files_per_trigger).select(ts.alias("ts"), "rating").where(F.col("ts").isNotNull())
+    The watermark moves between micro-batches, and each takes one whole batch of
+    deliveries, oldest first. So a delivery never makes its own rows late, however many
+    files hold it."""
+    days = (
+        spark.readStream.schema(DAYS_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(_stage_days(spark, out))
+    )
     weekly = (
-        rows.withWatermark("ts", delay)
-        .groupBy(F.window("ts", "7 days", "7 days", "-3 days").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+        days.withWatermark("day", delay)
+        .groupBy(F.window("day", "7 days", "7 days", "-3 days").alias("w"))
+        .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
         .select(F.to_date(F.col("w.start")).alias("week_start"), "n", "mean_rating")
     )
     q = (

@@ -35,7 +35,9 @@ def test_files_added_after_the_start_and_retried_batches(spark):
     dump, titles, reviews = fx.frames(spark)
     there = ["combined_1.txt"]
     out = f"{run_folder(spark, 'test_late_files')}/out"
-    ingest = deliveries.DeliveryIngest(spark, lambda: dump.where(F.col("file_name").isin(there)), titles, reviews, out)
+    ingest = deliveries.DeliveryIngest(
+        spark, lambda: dump.where(F.col("file_name").isin(there)), titles, reviews, out, expected_files=dump.select("file_name")
+    )
     sink = views.SnapshotSink(f"{out}-daily")
     ingest(notice(spark, "combined_1.txt", "combined_2.txt"), 0)
     views.daily_counts(spark, out, sink, f"{out}-checkpoint")
@@ -48,6 +50,54 @@ def test_files_added_after_the_start_and_retried_batches(spark):
     assert ingest.part("ratings", views.RATINGS_SCHEMA).count() == 8
 
 
+def test_details_wait_for_expected_files(spark):
+    _, titles, reviews = fx.frames(spark)
+    there = ["a", "c"]
+    out = f"{run_folder(spark, 'test_expected_files')}/out"
+
+    def lines():
+        return lines_df(spark, {k: FILES[k] for k in there})
+
+    with pytest.raises(ValueError, match="expected_files"):
+        deliveries.DeliveryIngest(spark, lines, titles, reviews, out)
+    ingest = deliveries.DeliveryIngest(spark, lines, titles, reviews, out, expected_files=spark.createDataFrame([(k,) for k in "abc"], "file_name string"))
+    ingest(notice(spark, "a", "c"), 0)
+    assert [r.user_id for r in ingest.part("ratings", views.RATINGS_SCHEMA).collect()] == [10]
+    there.append("b")
+    ingest(notice(spark, "b"), 1)
+    assert sorted((r.user_id, r.movie_id) for r in ingest.part("ratings", views.RATINGS_SCHEMA).collect()) == [(10, 1), (11, 2)]
+
+
+def test_reviews_and_titles_notified_early(spark):
+    dump, titles, reviews = fx.frames(spark)
+    there = [False]
+    out = f"{run_folder(spark, 'test_early_notices')}/out"
+    ingest = deliveries.DeliveryIngest(spark, dump, lambda: titles.where(F.lit(there[0])), lambda: reviews.where(F.lit(there[0])), out)
+    names = [(r.file_name, kind) for kind, rows in (("titles", titles), ("reviews", reviews)) for r in rows.select("file_name").distinct().collect()]
+    told = spark.createDataFrame(names, "file_name string, kind string").withColumn("arrived_at", F.lit("2006-01-01").cast("timestamp"))
+    ingest(told, 0)
+    there[0] = True
+    ingest(told, 1)
+    ingest(told, 2)
+    assert ingest.part("reviews", "review_id string, batch_id int").count() == reviews.count()
+    assert ingest.part("titles", "movie_id long, batch_id int").count() == titles.where("line != ''").count()
+
+
+def test_weekly_counts_do_not_depend_on_part_files(spark):
+    # One delivery with ratings of many weeks, then another long after.
+    days = [f"2005-{1 + k % 9:02d}-15" for k in range(200)]
+    counts = []
+    for parts in (1, 4):
+        out = f"{run_folder(spark, 'test_parts')}/out"
+        for n, batch in enumerate((days, ["2005-12-30"])):
+            spark.createDataFrame([(1, 1, 5, day, "f", k) for k, day in enumerate(batch)],
+                                  "movie_id long, user_id long, rating int, rating_date string, file_name string, line_no long") \
+                .repartitionByRange(parts, "rating_date").write.parquet(f"{out}/ratings/batch_id={n}")
+        views.weekly_counts_watermarked(spark, out, f"{out}-weekly", f"{out}-checkpoint")
+        counts.append(sum(r.n for r in spark.read.parquet(f"{out}-weekly").collect()))
+    assert counts == [200, 200]
+
+
 def test_weekly_watermark_drops_late_rows(spark):
     out = f"{run_folder(spark, 'test_weekly')}/out"
     for n, day in enumerate(["2005-03-01", "2005-09-01", "2001-02-02", "2005-12-20"]):
