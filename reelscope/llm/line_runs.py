@@ -94,9 +94,10 @@ def _hash(key: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+@lean
 def _keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """The distinct line keys of each document, as hashes."""
-    for batch in lean(batches):
+    for batch in batches:
         at, keys = [], []
         for n, text in enumerate(batch.column("text")):
             found = {line_key(x) for x in (text.as_py() or b"").split(b"\n")}
@@ -106,8 +107,9 @@ def _keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at, pa.int64())), pa.array(keys, pa.int64())], names=["id", "key"])
 
 
+@lean
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in lean(batches):
+    for batch in batches:
         lines, dropped, kept = [], [], []
         for text, common in zip(batch.column("text"), batch.column("common").to_pylist(), strict=True):
             text = text.as_py() or b""

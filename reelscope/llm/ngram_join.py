@@ -148,11 +148,12 @@ def _by_column(meeting: DataFrame, sketches: DataFrame) -> DataFrame:
     return rows.repartition("column").sortWithinPartitions("column")
 
 
+@lean
 def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A summary row for each document, then this task's counts of hashed columns."""
     cache, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
     spread = mixed(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in lean(batches):
+    for batch in batches:
         sizes, digests, mins, sketches, columns = [], [], [], [], []
         for text in batch.column("text"):
             found = shingle_set(text.as_py(), width, cache)
@@ -204,9 +205,10 @@ def _column_counts(summary: DataFrame) -> np.ndarray:
     """Corpus-wide counts of the hashed columns, less the usual load of a counter.
     Their number is fixed, so they fit the driver and a broadcast at any size."""
 
+    @lean
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
-        for batch in lean(batches):
+        for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 totals[k] = totals.get(k, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
@@ -221,12 +223,13 @@ def _column_counts(summary: DataFrame) -> np.ndarray:
     return np.maximum(counts, usual) - usual
 
 
+@lean
 def _postings(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray, posting_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """The columns of each row that a similar row must share one of."""
     cache = WordHashes()
-    for batch in lean(batches):
+    for batch in batches:
         parts = []
         for i, text in enumerate(batch.column("text")):
             found = shingle_set(text.as_py(), width, cache)
@@ -264,13 +267,14 @@ def _in_blocks(columns: np.ndarray, loads: np.ndarray, posting_rows: int, seed:
     return np.array(keys, np.uint64)
 
 
+@lean
 def _whole_columns(
     batches: Iterator[pa.RecordBatch], act: Callable[[list[np.ndarray]], Iterator[pa.RecordBatch]]
 ) -> Iterator[pa.RecordBatch]:
     """``act`` on the rows of whole columns. Rows arrive sorted by column; a column that
     runs on into the next batch is held back."""
     held = None
-    for batch in lean(batches):
+    for batch in batches:
         rows = [_sketches(c) if c.type == pa.binary() else c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if held is not None:
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
@@ -371,9 +375,10 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     ids = stored(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct())
     blocks = ids.count() // BLOCK_ROWS + 1
 
+    @lean
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
-        for batch in lean(batches):
+        for batch in batches:
             found = [shingle_set(x.as_py(), width, cache).view(np.int64) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "columns"])
 

@@ -75,8 +75,9 @@ def pack_documents(
     before = before.cumsum()
     stretches = np.array(best_fit([tuple(x) for x in lengths], capacity), np.int64).reshape(-1, 4)
 
+    @lean
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in lean(batches):
+        for batch in batches:
             place = batch.column("place").to_numpy()
             rank = before[place >> 33] + (place & ((1 << 33) - 1))
             first, _, sequence, offset = stretches[np.searchsorted(stretches[:, 0], rank, side="right") - 1].T
@@ -182,11 +183,12 @@ def _word_ids(model: str) -> WordIds:
     return WordIds(model)
 
 
+@lean
 def _pieces(batches: Iterator[pa.RecordBatch], model: str, capacity: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     words, end = _word_ids(model), np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
-    for batch in lean(batches):
+    for batch in batches:
         for low in range(0, len(batch), 500):
             part = batch.slice(low, 500)
             texts = [(x.as_py() or b"").lower().split() for x in part.column("text")]

@@ -124,9 +124,10 @@ def _hash_between(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mixed((sums[end] - sums[start]) * _powers(2 * PIECE)[1][start])
 
 
+@lean
 def _runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes that reach the same sampled position."""
-    for batch in lean(batches):
+    for batch in batches:
         data, bounds = text_buffer(batch.column("text"))
         parts = [_runs_of(data, bounds, at, width) for at in range(int(bounds[0]), int(bounds[-1]) - width + 1, PIECE)]
         if not parts:
@@ -180,9 +181,10 @@ def _runs_of(data: np.ndarray, bounds: np.ndarray, at: int, width: int) -> tuple
     return short[sampled[starts]], content, starts + at, lengths
 
 
+@lean
 def _cut(batches: Iterator[pa.RecordBatch], width: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Cut the bytes under the given runs out of each text."""
-    for batch in lean(batches):
+    for batch in batches:
         removed, spans, kept = [], [], []
         for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
             whole = text.as_py() or b""

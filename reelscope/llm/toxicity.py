@@ -88,9 +88,10 @@ def score_documents(
     lexicon = {feature: (n + 0.5) / (n + found[feature].clean + 5) for feature, n in reasons.collect()}
     model = spark.sparkContext.broadcast((lexicon, trigrams))
 
+    @lean
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordScores(*model.value)
-        for batch in lean(batches):
+        for batch in batches:
             scores = [words.of_text(text.as_py() or b"") for text in batch.column("text")]
             yield batch.drop_columns(["text"]).append_column("score", pa.array(scores, pa.float64()))
 
@@ -113,9 +114,10 @@ def _belief(toxic: Column, clean: Column) -> Column:
     return (toxic + 0.5) / (toxic + clean + 5)
 
 
+@lean
 def _reasons(batches: Iterator[pa.RecordBatch], lexicon: dict[str, float]) -> Iterator[pa.RecordBatch]:
     """The strongest word beginnings of each text: those at most twice as doubtful as the best."""
-    for batch in lean(batches):
+    for batch in batches:
         reasons = []
         for text in batch.column("text"):
             words = {_core(w) for w in (text.as_py() or b"").lower().split()}
@@ -130,12 +132,13 @@ def _core(word: bytes) -> str:
     return word.decode().strip(_EDGE)
 
 
+@lean
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of either label that hold a word beginning, and trigrams of all texts."""
     found = (Counter(), Counter())
     size = len(LETTERS) + 1
     trigrams = np.zeros(size ** 3, np.int64)
-    for batch in lean(batches):
+    for batch in batches:
         for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
             if label is not None and text.is_valid:
                 words = {_core(w) for w in set(text.as_py().lower().split())}
