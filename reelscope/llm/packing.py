@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reelscope.llm.batches import lean
 from reelscope.session import run_folder
@@ -130,14 +130,13 @@ class WordIds(dict):
     Words are kept in two generations. When the young one is full it becomes the old one,
     and words found there come back. So common words stay, and rare ones go."""
 
-    limit = 1 << 18
+    limit = 1 << 17
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         # The steps before the merges leave words of a-z as they are, but take half the time.
-        self.merges = Tokenizer.from_str(model)
-        self.merges.normalizer = normalizers.Sequence([])
+        self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.old = {}
 
