@@ -48,7 +48,8 @@ def judge_documents(
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more than
     ``repeat_percent`` of them in repeated windows. Others are kept if their ratio lies
     within ``spread`` times the interquartile range (at least a tenth of the median)
-    around the median for their length, and all their chunks within ``chunk_limits``. Bands
+    around the median for their length, and all their chunks within ``chunk_limits``. The
+    end of a text is in a full chunk too; texts shorter than half a chunk have none. Bands
     are a quarter of a doubling of length wide. A NULL text has no words and fails.
     Other columns are ignored."""
     schema = f"id {dict(docs.dtypes)[id_col]}, {_MEASURES}"
@@ -126,6 +127,14 @@ def repeated_words(hashes: np.ndarray, width: int = REPEAT_WIDTH) -> int:
     return int((edges.cumsum()[:-1] > 0).sum())
 
 
+def chunks_of(text: bytes) -> list[bytes]:
+    """The chunks of a text. The last one reaches back so that it is as long as the others.
+    Texts of less than half a chunk have none, as their limits depend on their length."""
+    if len(text) <= CHUNK:
+        return [text] if len(text) > CHUNK // 2 else []
+    return [text[k:k + CHUNK] for k in range(0, len(text) - CHUNK, CHUNK)] + [text[-CHUNK:]]
+
+
 def least_hashes(hashes: np.ndarray) -> list[int]:
     """The least hash of all short word windows, for each of ``SEEDS``."""
     found = windows(hashes, NEAR_WIDTH)
@@ -146,8 +155,7 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             joined = b"".join(words)
             lines = [line for line in text.split(b"\n") if line and not line.isspace()]
             hashes = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
-            # A rest of less than half a chunk says little and is left to the whole text.
-            chunks = [ratio(text[k:k + CHUNK]) for k in range(0, len(text) - CHUNK // 2, CHUNK)] or [2.0]
+            chunks = [ratio(chunk) for chunk in chunks_of(text)] or [2.0]
             rows.append((
                 len(words), len(joined.decode()), len(joined) - len(joined.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
                 repeated_words(hashes), len(text), ratio(text), min(chunks), max(chunks), xxhash.xxh3_64_intdigest(text) >> 1, least_hashes(hashes),

@@ -12,13 +12,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.byte_bpe import _parsed
+from reelscope.llm.byte_bpe import PairMerger, _merger, slices
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "most")
 
 
@@ -38,14 +36,13 @@ def count_tokens(
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = _encoding(ranks)
+        merger, sizes = _merger(ranks), _token_sizes(ranks)
         for batch in batches:
             rows, tables = [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 starts = section_starts(text, separator)
-                ids = np.array(encoding.encode_ordinary(text), np.int64)
-                own, crossing = attributed(*character_spans(text, sizes[ids]), starts, rule)
+                own, crossing = attributed(*character_spans(text, sizes[token_ids(text, merger)]), starts, rule)
                 rows.append(len(starts))
                 tables.append((np.arange(len(starts)), starts, np.append(starts[1:], len(text)), own, crossing))
             if tables:
@@ -61,12 +58,17 @@ def count_tokens(
 
 
 @cache
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder, and the length in bytes of each token."""
-    tokens = _parsed(ranks)
+def _token_sizes(ranks: bytes) -> np.ndarray:
+    """The length in bytes of each token."""
+    tokens = _merger(ranks).ranks
     sizes = np.zeros(max(tokens.values()) + 1, np.int64)
     sizes[list(tokens.values())] = [len(t) for t in tokens]
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={}), sizes
+    return sizes
+
+
+def token_ids(text: str, merger: PairMerger) -> np.ndarray:
+    """Ids of the tokens of a whole text, however long its words or blanks are."""
+    return np.frombuffer(b"".join(map(merger.__getitem__, slices(text.encode()))), np.int32)
 
 
 def section_starts(text: str, separator: str) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Compression bands, perplexity and token counts on made-up texts."""
 
+import base64
 import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import tiktoken
 
 from reelscope.llm import byte_bpe, compression, perplexity, queries, token_counts
 
@@ -24,6 +26,41 @@ def counted(text):
     return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(again))
 
 
+def counted_by_character(text, ranks, starts, rule):
+    """Tokens and crossing tokens of each section: the section of every character is looked
+    up by itself, and the public encoder makes the tokens."""
+    tokens = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
+    pattern = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    encoder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={})
+    character = [k for k, c in enumerate(text) for _ in c.encode()]
+    section = [sum(s <= k for s in starts) - 1 for k in range(len(text))]
+    counts, at = [[0, 0] for _ in starts], 0
+    for token in encoder.encode_ordinary(text):
+        size = len(encoder.decode_single_token_bytes(token))
+        held = [section[k] for k in sorted(set(character[at:at + size]))]
+        at += size
+        own = {"first": held[0], "last": held[-1], "most": max(sorted(set(held)), key=held.count)}[rule]
+        counts[own][0] += 1
+        counts[own][1] += len(set(held)) > 1
+    return [tuple(c) for c in counts]
+
+
+def test_very_long_blanks_and_words(spark):
+    ranks = byte_bpe.read_ranks()
+    docs = spark.createDataFrame([(1, " " * 1_000_000 + "a"), (2, "ab" * 300_000)], "doc_id long, text string")
+    got = {r.doc_id: r for r in token_counts.count_tokens(docs, ranks).collect()}
+    assert (got[1].end, got[2].end) == (1_000_001, 600_000)
+    assert min(got[1].n_tokens, got[2].n_tokens) > 0
+
+
+def test_junk_at_the_end_is_in_a_chunk():
+    text = bytes(range(256)) * 9
+    assert compression.chunks_of(text[:1024]) == []
+    assert compression.chunks_of(text[:2000]) == [text[:2000]]
+    assert compression.chunks_of(text[:2048]) == [text[:2048]]
+    assert compression.chunks_of(text[:2100]) == [text[:2048], text[52:2100]]
+
+
 def test_compression_measures_and_verdict(spark):
     rng = random.Random(9)
     clean = [plain_text(rng, rng.randint(150, 400)) for _ in range(150)]
@@ -101,8 +138,7 @@ def test_token_counts(spark):
             own = sorted((r for r in rows if r.doc_id == k), key=lambda r: r.section)
             assert "".join((text or "")[r.start:r.end] for r in own) == (text or "")
             assert len(own) == max(1, len((text or "").splitlines(keepends=True))) or "\r" in text
-            tokens = token_counts._encoding(ranks)[0].encode_ordinary(text or "")
-            assert sum(r.n_tokens for r in own) == len(tokens)
+            assert [(r.n_tokens, r.n_crossing) for r in own] == counted_by_character(text or "", ranks, [r.start for r in own], rule)
     # Three characters of one token over a border: the larger part decides.
     spans = np.array([0, 2, 5]), np.array([2, 5, 6])
     assert [token_counts.attributed(*spans, np.array([0, 3]), rule)[0].tolist() for rule in token_counts.RULES] == [[2, 1], [1, 2], [1, 2]]
