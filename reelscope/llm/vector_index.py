@@ -71,9 +71,11 @@ class Grid:
     """Two codebooks, each for one half of the vectors."""
 
     def __init__(self, drawn: np.ndarray, codes: int, cosine: float):
-        self.cosine, self.codes, self.reach = cosine, codes, 0.0
+        self.cosine, self.reach = cosine, 0.0
         drawn = unit(drawn)
         self.books = [nearest_means(half, codes) for half in self.halves(drawn)]
+        # There may be fewer codes than asked for.
+        self.codes = len(self.books[1])
         self.gaps = [distances(book, book) for book in self.books]
         self.drawn = drawn
 
@@ -105,13 +107,24 @@ class Grid:
         return np.minimum(self.detour_to(v, self.homes(w)), self.detour_to(w, self.homes(v)))
 
     def visited(self, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and cell of each visit, nearest cells first."""
+        """Row and cell of each visit.
+
+        The codes of both halves are walked from the nearest on. For each code of the
+        first half, the walk through the second ends where the detour of the cell exceeds
+        the reach. So the work follows the visits, not the number of cells."""
         a, b = self.detours(v)
-        total = np.hypot(a[:, :, None], b[:, None, :]).reshape(len(v), -1)
-        order = np.argsort(total, axis=1, kind="stable")
-        near = np.take_along_axis(total, order, 1) <= self.reach
-        row, rank = np.nonzero(near)
-        return row, order[row, rank]
+        order = np.argsort(b, axis=1, kind="stable")
+        row, first = np.nonzero(a <= self.reach)
+        rows, cells = [], []
+        for rank in range(self.codes):
+            second = order[row, rank]
+            near = np.hypot(a[row, first], b[row, second]) <= self.reach
+            row, first, second = row[near], first[near], second[near]
+            if not len(row):
+                break
+            rows.append(row)
+            cells.append(first * self.codes + second)
+        return np.concatenate(rows), np.concatenate(cells)
 
 
 def unit(v: np.ndarray) -> np.ndarray:

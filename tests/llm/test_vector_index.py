@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reelscope.llm.vector_index import link_vectors
+from reelscope.llm.vector_index import Grid, link_vectors, unit
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -66,6 +66,21 @@ def test_rare_partners_across_cells(spark):
     assert sum(got[6000 + k] == (1, k, False) for k in range(40)) >= 39
 
 
+def test_cells_within_reach_are_visited():
+    rng = np.random.default_rng(2)
+    v = unit(rng.normal(size=(200, 8)))
+    # More codes asked for than vectors to fit them.
+    for codes in (12, 71):
+        grid = Grid(v[:50], codes, 0.98)
+        for grid.reach in (0.0, 0.1, 0.4):
+            row, cell = grid.visited(v)
+            a, b = grid.detours(v)
+            near = np.hypot(a[:, :, None], b[:, None, :]).reshape(len(v), -1) <= grid.reach
+            assert set(zip(row.tolist(), cell.tolist(), strict=True)) == set(zip(*(x.tolist() for x in np.nonzero(near)), strict=True))
+            assert len(row) == near.sum()
+            assert set(enumerate(grid.homes(v).tolist())) <= set(zip(row.tolist(), cell.tolist(), strict=True))
+
+
 def test_odd_rows(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(1, None, 1), (2, [0.0, 0.0], 1), (3, [1.0, None], 1), (4, [1.0, float("nan")], 1), (5, [1.0, 2.0], None),
