@@ -50,15 +50,15 @@ _LONGEST = 8
 
 def score_documents(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    folds: int = 5, max_features: int = 200_000, key_col: str | None = None,
+    folds: int = 5, max_labelled: int = 200_000, key_col: str | None = None,
 ) -> DataFrame:
     """Score every text of ``docs``. One row per input row: the id, ``held_out``,
     ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
 
     ``labels`` holds 0 or 1 in ``label_col`` for some ids. Texts whose id has a CRC-32
     (of its decimal digits) divisible by ``folds`` are held out: their labels are
-    never read. The lexicon keeps the ``max_features`` strongest word beginnings; word
-    and character counts cover all texts. A NULL or empty text scores 0. Rows without
+    never read. The lexicon is learned from ``max_labelled`` labelled texts, or from all if
+    there are fewer; character counts cover all texts. A NULL or empty text scores 0. Rows without
     an id are scored and not held out. Without any toxic label all scores are 0. The
     column ``key_col`` comes back with each row, for tables whose ids aren't unique."""
     spark = docs.sparkSession
@@ -68,6 +68,8 @@ def score_documents(
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
         .where(~held_out & F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label")).checkpoint()
     )
+    if (n := known.count()) > max_labelled:
+        known = known.where(F.pmod(F.xxhash64("id"), F.lit(n)) < max_labelled).checkpoint()
     folder = run_folder(spark, "toxicity")
     (
         texts.join(ids_side(known), "id", "left").select("text", "label").mapInArrow(_counts, "feature string, toxic long, clean long")
@@ -77,7 +79,7 @@ def score_documents(
     counts = spark.read.schema("feature string, toxic long, clean long").parquet(f"{folder}/counts")
     trigrams = {r.feature: r.clean for r in counts.where("feature like '#%'").collect()}
     strongest = counts.where("feature not like '#%'").withColumn("belief", _belief(F.col("toxic"), F.col("clean"))).where("belief > 0.3")
-    found = {r.feature: r for r in strongest.orderBy(F.desc("belief"), "feature").limit(max_features).collect()}
+    found = {r.feature: r for r in strongest.collect()}
     # Words that merely stand beside an insult, as in copies of one text, explain nothing:
     # each toxic text counts for its strongest words only.
     first = spark.sparkContext.broadcast({feature: r.belief for feature, r in found.items()})

@@ -39,6 +39,13 @@ def test_held_out_accuracy(spark):
     assert sorted(map(tuple, score_documents(docs, flipped).collect())) == sorted(map(tuple, rows))
 
 
+def test_lexicon_from_some_of_the_labels(spark):
+    _, labels, docs, labelled = made_up(spark)
+    truth = dict(labels)
+    rows = score_documents(docs, labelled, max_labelled=200).collect()
+    assert sum(r.predicted == truth[r.doc_id] for r in rows) >= 0.9 * len(rows)
+
+
 def test_disguises_are_undone():
     scores = WordScores({"snorfel": 0.9}, {"#sno": 9, "#nor": 9, "#orf": 9, "#rfe": 9, "#fel": 9, "#  s": 9, "# sn": 9})
     for text in (b"a sn0rfel", b"$n0rf31!", b"s-n-o-r-f-e-l", b"s n o r f e l", b"snooorfelll,", b"SNORFEL"):
