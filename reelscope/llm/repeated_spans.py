@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from reelscope.llm.batches import lean
 from reelscope.llm.shingles import MULTIPLIER, mixed, text_buffer
-from reelscope.llm.sides import ids_side
+from reelscope.llm.sides import BROADCAST_ROWS
 from reelscope.session import checkpoint_root
 
 ANCHOR = 32
@@ -78,9 +78,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         found.where(~F.col("repeats")).groupBy("doc", "text_no")
         .agg(F.collect_list(F.struct("block", "start", "length")).alias("runs")).checkpoint()
     )
+    if found.where(~F.col("repeats")).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        open_runs = F.broadcast(open_runs)
     by_place = Window.partitionBy("block", "content").orderBy(*place)
     repeated = (
-        texts.drop("id").join(ids_side(open_runs), ["doc", "text_no"])
+        texts.drop("id").join(open_runs, ["doc", "text_no"])
         .select("doc", "text_no", "text", F.explode("runs").alias("run"))
         .select("doc", "text_no", "run.*", F.expr(f"substring(text, run.start + 1, run.length + {width - 1})").alias("bytes"))
         .repartition("block")
