@@ -11,6 +11,7 @@ numbers of one file, or one input split of a text file):
 
 1. One aggregation pass reduces each chunk to its last header, its header
    count and its line count. This table has one row per chunk, so it is tiny.
+   It is written out, so that its later uses don't read the lines again.
 2. A window over the chunks of each file, and one over the files, turn that
    table into the header entering each chunk, the number of headers before it
    and the number of lines before it.
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import WS, trimmed_int
+from reelscope.session import written
 
 # Lines per chunk when the order comes from explicit line numbers.
 DEFAULT_CHUNK_LINES = 1 << 15
@@ -65,7 +67,7 @@ def _chunk_carry(base: DataFrame, entering: DataFrame | None = None) -> DataFram
         F.count("_hdr").alias("_n_hdr"),
         F.count(F.lit(1)).alias("_n_lines"),
     )
-    per_chunk = per_chunk.select(
+    per_chunk = written(per_chunk, "block_chunks").select(
         "_file", "_chunk", "_n_hdr", "_n_lines",
         F.when(F.col("_lp").isNotNull(), F.struct(F.col("_lp").alias("p"), F.col("_lid").alias("id"))).alias(
             "_last_hdr"
@@ -138,6 +140,8 @@ def assign_blocks(
     ``per_line`` adds per-line columns after the fill's shuffle (spread over
     the chunks) and before the carry join, which keeps filters on those
     columns from being pushed back into their computation.
+
+    The chunks' last headers are computed when this is called.
     """
     line = F.col("line")
     hdr = F.when(is_header(line), F.struct(F.col("_pos").alias("p"), header_id(line).alias("id")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.titles import instalment_key, series_key
 from reelscope.operators.joins import broadcast_if_small
-from reelscope.session import checkpoint_root
+from reelscope.session import written
 
 KEY_RULES: dict[str, Callable[[Column], Column]] = {
     "instalment": instalment_key,
@@ -104,16 +104,17 @@ def unify_providers(
     """Unified ratings of the dump provider (ratings plus title list, as
     :func:`catalog_ratings` with ``how="left"``) and of review source ratings.
 
-    The dump side is keyed on the title list before the join, so the key
-    expressions run once per film instead of once per rating. The keyed rows
-    are checkpointed (computed when this is called)."""
-    films = broadcast_if_small(keyed_titles(titles, rule).drop("title"))
-    dump_rows = ratings.select("movie_id", "rating").join(films, "movie_id", "left").select(
-        F.lit(company).alias("company"), "rating", "year", "key"
+    Keys and missing years are settled on the rated films and on the reviewed titles,
+    whose tables are as small as the catalogue and are written when this is called.
+    Each rating is then joined once, by its film id, and no rating is stored."""
+    key = KEY_RULES[rule](F.col("title"))
+    films = written(
+        ratings.select("movie_id").distinct().join(keyed_titles(titles, rule).drop("title"), "movie_id", "left"), "rated_films"
     )
-    review_rows = reviews.select("company", "rating", "year", KEY_RULES[rule](F.col("title")).alias("key"))
-    # The keyed rows feed both the per-key years and the join back; they are
-    # checkpointed once (compact columns) so the dump is parsed only once.
-    checkpoint_root(ratings.sparkSession)
-    keyed = dump_rows.unionByName(review_rows).checkpoint()
-    return fill_years(keyed).select("company", F.col("key").alias("title"), "year", "rating")
+    reviewed = reviews.select("title", "year").where("year is not null").distinct().select(key.alias("key"), "year")
+    years = broadcast_if_small(written(key_years(films.select("key", "year").unionByName(reviewed)), "key_years"))
+    dump_rows = ratings.select("movie_id", "rating").join(broadcast_if_small(fill_years(films, years)), "movie_id", "left").select(
+        F.lit(company).alias("company"), F.col("key").alias("title"), "year", "rating"
+    )
+    review_rows = fill_years(reviews.select("company", "rating", "year", key.alias("key")), years)
+    return dump_rows.unionByName(review_rows.select("company", F.col("key").alias("title"), "year", "rating"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import sketches
 from reelscope.plans import inputs
+from reelscope.session import written
 
 
 def approx_distinct_users_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per film (HyperLogLog, exact for small films)."""
-    return sketches.approx_distinct_users(inputs.block_ratings(spark, data_dir))
+    return sketches.approx_distinct_users(written(inputs.block_ratings(spark, data_dir).select("movie_id", "user_id"), "film_users"))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +21,12 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_catalog_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bottom-k MinHash estimate of the providers' title-set Jaccard similarity."""
-    return sketches.approx_jaccard(inputs.avg_ratings(spark, data_dir))
+    return sketches.approx_jaccard(written(inputs.avg_ratings(spark, data_dir), "avg_ratings"))
 
 
 def heavy_hitter_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films holding at least one percent of all ratings, by a Misra-Gries summary."""
-    return sketches.heavy_hitters(inputs.block_ratings(spark, data_dir))
+    return sketches.heavy_hitters(written(inputs.block_ratings(spark, data_dir).select("movie_id"), "film_ids"))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

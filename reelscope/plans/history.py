@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import history, models, reports, summary
 from reelscope.plans import inputs, sql_base
-from reelscope.session import load_table
+from reelscope.session import load_table, written
 from reelscope.sources import rating_dump, reviews, title_list
 
 CUTOFF = datetime.datetime(2006, 8, 1, tzinfo=datetime.timezone.utc)
@@ -52,7 +52,7 @@ def catalog_changes_by_cutoff(spark: SparkSession, data_dir: str, cutoff: dateti
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline predictions (global mean plus damped film and user biases) per rating."""
-    dedup = reports.latest_user_ratings(inputs.ratings_with_position(spark, data_dir))
+    dedup = written(reports.latest_user_ratings(inputs.ratings_with_position(spark, data_dir)), "latest_ratings")
     return models.baseline_biases(dedup)
 
 

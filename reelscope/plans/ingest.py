@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import conform
 from reelscope.plans import inputs, sql_base
-from reelscope.session import load_table, run_folder
+from reelscope.session import load_table, run_folder, written
 from reelscope.sources import rating_dump, sinks, staged
 from reelscope.streaming import restartable
 
@@ -26,10 +26,7 @@ def read_block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines that yield no rating, with the first reason that applies,
     written as their own Parquet folder."""
-    _, rejected = rating_dump.write_outcomes(
-        inputs.parsed_dump(spark, data_dir), run_folder(spark, "rejected_rating_lines")
-    )
-    return rating_dump.read_outcome_rejected(spark, rejected)
+    return written(rating_dump.rejected_lines(inputs.dump_lines(spark, data_dir)), "rejected_rating_lines")
 
 
 def assign_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import conform, keys, reports, summary
 from reelscope.plans import inputs, sql_base
-from reelscope.session import checkpoint_root, load_table
+from reelscope.session import checkpoint_root, load_table, written
 from reelscope.sources import tables
 from reelscope.streaming.merge import FilmTable
 
@@ -51,7 +51,7 @@ def title_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match keys whose known release years differ, and whether the providers disagree."""
-    return reports.year_conflicts(inputs.totals(spark, data_dir))
+    return reports.year_conflicts(written(inputs.totals(spark, data_dir), "title_totals"))
 
 
 def year_imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:

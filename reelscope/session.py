@@ -37,6 +37,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelscope/{name}/{uuid.uuid4().hex}"
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """``table`` computed once and read back from a fresh folder of job ``name``. Whatever
+    reads it again needs no second pass over its inputs, and its size is known to Spark."""
+    folder = run_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def stored(table: DataFrame) -> DataFrame:
     """``table`` checkpointed, in as many partitions as its rows need.
 

@@ -213,10 +213,11 @@ def write_block_text(ratings_with_position: DataFrame, path: str, files: int | N
 def write_outcomes(parsed: DataFrame, path: str) -> tuple[str, str]:
     """Write a parsed dump's ratings and its quarantine in one pass, as
     ``<path>/outcome=rating`` and ``<path>/outcome=rejected`` (replacing
-    earlier output); returns the two folders. Headers are not written."""
+    earlier output); returns the two folders. Headers are not written, and the text of a
+    line is kept only where it yields no rating."""
     outcome = F.when(F.col("reason").isNull(), F.lit("rating")).otherwise(F.lit("rejected"))
     rows = parsed.where(~F.col("is_header")).select(
-        "movie_id", "user_id", "rating", "rating_date", "file_name", "line_no", "line", "reason",
+        "movie_id", "user_id", "rating", "rating_date", "file_name", "line_no", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason",
         outcome.alias("outcome"),
     )
     rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
@@ -226,7 +227,3 @@ def write_outcomes(parsed: DataFrame, path: str) -> tuple[str, str]:
 def read_outcome_ratings(spark: SparkSession, folder: str, with_position: bool = False) -> DataFrame:
     cols = ["movie_id", "user_id", "rating", "rating_date"] + (["file_name", "line_no"] if with_position else [])
     return spark.read.parquet(folder).select(*cols)
-
-
-def read_outcome_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select("file_name", "line_no", "line", "reason")
