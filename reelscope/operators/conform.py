@@ -12,7 +12,7 @@ pushed through the regexes row by row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -100,9 +100,11 @@ def unify_providers(
     reviews: DataFrame,
     rule: str = "instalment",
     company: str = "netflix",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Unified ratings of the dump provider (ratings plus title list, as
     :func:`catalog_ratings` with ``how="left"``) and of review source ratings.
+    The columns ``carry``, which both inputs must have, follow unchanged.
 
     Keys and missing years are settled on the rated films and on the reviewed titles,
     whose tables are as small as the catalogue and are written when this is called.
@@ -113,8 +115,8 @@ def unify_providers(
     )
     reviewed = reviews.select("title", "year").where("year is not null").distinct().select(key.alias("key"), "year")
     years = broadcast_if_small(written(key_years(films.select("key", "year").unionByName(reviewed)), "key_years"))
-    dump_rows = ratings.select("movie_id", "rating").join(broadcast_if_small(fill_years(films, years)), "movie_id", "left").select(
-        F.lit(company).alias("company"), F.col("key").alias("title"), "year", "rating"
-    )
-    review_rows = fill_years(reviews.select("company", "rating", "year", key.alias("key")), years)
-    return dump_rows.unionByName(review_rows.select("company", F.col("key").alias("title"), "year", "rating"))
+    dump_rows = ratings.select("movie_id", "rating", *carry).join(
+        broadcast_if_small(fill_years(films, years)), "movie_id", "left"
+    ).select(F.lit(company).alias("company"), F.col("key").alias("title"), "year", "rating", *carry)
+    review_rows = fill_years(reviews.select("company", "rating", "year", key.alias("key"), *carry), years)
+    return dump_rows.unionByName(review_rows.select("company", F.col("key").alias("title"), "year", "rating", *carry))

@@ -3,7 +3,7 @@ summary changed between two cut-offs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.titles import instalment_key
@@ -78,3 +78,24 @@ def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "old_rating",
         "new_rating",
     ).where(F.col("change").isNotNull())
+
+
+def review_versions(reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every version of each review with the time it was valid.
+
+    A file's rows become known at its first arrival, those of files never logged before all
+    others. Of rows known at the same time the one with the greatest file name counts, and a
+    row that repeats the one before starts no version. ``valid_from`` is NULL where unknown,
+    ``valid_to`` for the last version. A window holds one row per delivery of a review."""
+    content = [c for c in reviews.columns if c not in ("file_name", "review_id")]
+    known = (
+        reviews.join(broadcast_if_small(first_arrivals(arrivals)), "file_name", "left")
+        .groupBy("review_id", F.col("first_arrival").alias("valid_from"))
+        .agg(F.max(F.struct("file_name", F.struct(*content).alias("row"))).alias("best"))
+        .select("review_id", "valid_from", "best.row")
+    )
+    order = Window.partitionBy("review_id").orderBy(F.col("valid_from").asc_nulls_first())
+    changed = known.withColumn("before", F.lag("row").over(order)).where(~F.col("row").eqNullSafe(F.col("before")))
+    return changed.select(
+        "review_id", F.row_number().over(order).alias("version"), "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "row.*"
+    )

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope import schemas
 from reelscope.operators import history, models, reports, summary
 from reelscope.plans import inputs, sql_base
 from reelscope.session import load_table, written
@@ -56,6 +57,11 @@ def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.baseline_biases(dedup)
 
 
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each review with the time it was valid."""
+    return history.review_versions(inputs.review_rows(spark, data_dir), inputs.arrivals(spark, data_dir))
+
+
 # Reference SQL (DuckDB) stating what each job returns, for tests.
 _FA = "first_arrival AS (SELECT file_name, MIN(arrived_at) AS fa FROM file_arrivals GROUP BY file_name)"
 TITLE_FIRST_SEEN_SQL = sql_base.BASE + f"""
@@ -95,3 +101,15 @@ FROM avg_ratings a FULL JOIN avg_ratings_b b
   ON a.company IS NOT DISTINCT FROM b.company AND a.title IS NOT DISTINCT FROM b.title
  AND a.year IS NOT DISTINCT FROM b.year
 WHERE a.company IS NULL OR b.company IS NULL OR a.avg_rating IS DISTINCT FROM b.avg_rating"""
+
+_CONTENT = [c for c in schemas.REVIEW_COLUMNS if c != "review_id"]
+REVIEW_HISTORY_SQL = f"""
+WITH {_FA},
+  known AS (SELECT r.*, f.fa FROM reviews r LEFT JOIN first_arrival f USING (file_name)
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY review_id, f.fa ORDER BY file_name DESC) = 1),
+  numbered AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY review_id ORDER BY fa NULLS FIRST) AS n FROM known),
+  started AS (SELECT a.* FROM numbered a LEFT JOIN numbered b ON a.review_id = b.review_id AND a.n = b.n + 1
+              WHERE b.n IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _CONTENT)})
+SELECT review_id, ROW_NUMBER() OVER w AS version, timezone('UTC', fa) AS valid_from, timezone('UTC', LEAD(fa) OVER w) AS valid_to,
+       {", ".join(_CONTENT)}
+FROM started WINDOW w AS (PARTITION BY review_id ORDER BY n)"""

@@ -1,26 +1,39 @@
 """Ingest jobs: raw provider deliveries to typed and unified ratings.
 
-Jobs whose output is a stored data set write it under a fresh folder of the
-session's checkpoint folder (replacing nothing else) and return the rows read
-back from storage.
+Jobs whose output is a stored data set publish it as a table of ``DATABASE`` and return
+its rows. A later run replaces the table once its own rows are written, so there is one
+current output per job, also after a failed run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from reelscope import schemas
 from reelscope.operators import conform
 from reelscope.plans import inputs, sql_base
 from reelscope.session import load_table, run_folder, written
-from reelscope.sources import rating_dump, sinks, staged
+from reelscope.sources import rating_dump, staged, tables
 from reelscope.streaming import restartable
 
+DATABASE = "ingested"
+
+
+def _published(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    return tables.replace_table(spark, rows, f"{tables.ensure_database(spark, DATABASE)}.{name}")
+
 
 def read_block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the rating dump into one row per valid rating; the quarantine of
-    rejected lines is written beside the ratings."""
-    ratings, _ = rating_dump.write_outcomes(inputs.parsed_dump(spark, data_dir), run_folder(spark, "block_ratings"))
-    return rating_dump.read_outcome_ratings(spark, ratings)
+    rejected lines is published beside the ratings."""
+    tables.ensure_database(spark, DATABASE)
+    folders = rating_dump.write_outcomes(inputs.parsed_dump(spark, data_dir), run_folder(spark, "block_ratings"))
+    ratings, _ = (
+        tables.register_external(spark, f"{DATABASE}.{name}", folder, schemas.PARSED_LINES)
+        for name, folder in zip(("block_ratings", "rejected_lines"), folders)
+    )
+    return ratings.select(*schemas.USER_RATINGS.names)
 
 
 def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +59,7 @@ def read_title_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows as source ratings of company 'amazon', written as Parquet."""
-    out = run_folder(spark, "review_ratings")
-    sinks.write_parquet(inputs.review_ratings(spark, data_dir), out)
-    return spark.read.parquet(out)
+    return _published(spark, inputs.review_ratings(spark, data_dir), "review_ratings")
 
 
 def catalog_ratings_left(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +72,10 @@ def catalog_ratings_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_ratings_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`catalog_ratings_left`, plus unrated title rows; staged as
     Parquet for the unify job."""
-    out = run_folder(spark, "catalog_ratings_full")
     rows = conform.catalog_ratings(
         inputs.block_ratings(spark, data_dir), inputs.titles(spark, data_dir), "netflix", "full"
     )
-    sinks.write_parquet(rows, out)
-    return spark.read.parquet(out)
+    return _published(spark, rows, "catalog_ratings")
 
 
 def read_staged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +86,23 @@ def read_staged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' ratings with instalment keys and filled years, written
     as Parquet ``(company, title, year, rating)``."""
-    out = run_folder(spark, "unified_ratings")
-    sinks.write_parquet(inputs.unified(spark, data_dir), out)
-    return spark.read.parquet(out)
+    return _published(spark, inputs.unified(spark, data_dir), "unified_ratings")
+
+
+def even_rating_files(spark: SparkSession, data_dir: str, files: int = 10) -> DataFrame:
+    """The unified ratings dealt out evenly to ``files`` Parquet files, so that later readers
+    share the work evenly. Returns the rows of each file, numbered in name order."""
+    stored = _published(spark, inputs.unified(spark, data_dir).repartition(files), "even_ratings")
+    per_file = stored.groupBy(F.col("_metadata.file_name").alias("name")).agg(F.count(F.lit(1)).alias("n_rows"))
+    # One row per file, so a single task can number them.
+    return per_file.select(F.row_number().over(Window.orderBy("name")).alias("file_no"), "n_rows")
 
 
 def unify_staged_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged partner ratings keyed by the series rule with filled years.
-    Reads its staged input from the raw table folder and writes to a separate
-    output folder."""
-    out = run_folder(spark, "unified_staged_series")
+    Reads its staged input from the raw table folder and writes to a table of its own."""
     rows = conform.unify(staged.staged_ratings(load_table(spark, data_dir, "staged_ratings")), "series")
-    sinks.write_parquet(rows, out)
-    return spark.read.parquet(out)
+    return _published(spark, rows, "staged_series")
 
 
 # Reference SQL (DuckDB) stating what each job returns, for tests.

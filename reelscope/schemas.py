@@ -43,6 +43,10 @@ RAW_TABLES = {
 USER_RATINGS = _schema(
     ("movie_id", LongType()), ("user_id", LongType()), ("rating", IntegerType()), ("rating_date", StringType())
 )
+PARSED_LINES = _schema(
+    *[(f.name, f.dataType) for f in USER_RATINGS], ("file_name", StringType()), ("line_no", LongType()),
+    ("line", StringType()), ("reason", StringType()),
+)
 TITLE_LIST = _schema(("movie_id", LongType()), ("year", IntegerType()), ("title", StringType()))
 SOURCE_RATINGS = _schema(
     ("rating", IntegerType()), ("year", IntegerType()), ("title", StringType()), ("company", StringType())

@@ -9,6 +9,7 @@ title, and the raw title kept unchanged for keying later.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -28,13 +29,14 @@ def star_rating(col: Column | str = "star_rating") -> Column:
     return in_range(lenient_int(c, "int"), 1, 5)
 
 
-def review_ratings(reviews: DataFrame, company: str = REVIEW_COMPANY) -> DataFrame:
-    """``rating, year, title, company`` for every review row, repeats kept."""
+def review_ratings(reviews: DataFrame, company: str = REVIEW_COMPANY, carry: Sequence[Column] = ()) -> DataFrame:
+    """``rating, year, title, company`` for every review row, repeats kept, then ``carry``."""
     return reviews.select(
         star_rating().alias("rating"),
         release_year(F.col("product_title")).alias("year"),
         F.col("product_title").alias("title"),
         F.lit(company).alias("company"),
+        *carry,
     )
 
 

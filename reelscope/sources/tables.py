@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelscope.session import checkpoint_root, run_folder
 
@@ -21,11 +22,11 @@ def ensure_database(spark: SparkSession, database: str) -> str:
     return database
 
 
-def register_external(spark: SparkSession, name: str, path: str) -> DataFrame:
+def register_external(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> DataFrame:
     """Point table ``name`` at the Parquet files in ``path`` (queried in
-    place), replacing any earlier definition."""
+    place), replacing any earlier definition. With a ``schema`` the folder may hold no file."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return spark.table(name)
 
 
@@ -50,8 +51,8 @@ def load_table(spark: SparkSession, df: DataFrame, name: str, mode: str = "overw
     return spark.table(name)
 
 
-def create_table(spark: SparkSession, name: str, schema) -> DataFrame:
-    """Create table ``name`` with ``schema`` (a ``StructType``) and no rows if
+def create_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    """Create table ``name`` with ``schema`` and no rows if
     it does not exist yet; an existing table is left as it is."""
     if not spark.catalog.tableExists(name):
         replace_table(spark, spark.createDataFrame([], schema), name)
