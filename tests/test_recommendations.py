@@ -27,6 +27,22 @@ def test_recommended_films(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_similar_films_leave_tasks_as_the_best_of_each_block(spark):
+    rng = random.Random(8)
+    rated = {(u, f): rng.randrange(1, 6) for u in range(60) for f in rng.sample(range(40), 1 + u % 12)} | {(99, f): 5 for f in range(40)}
+    norm = {f: sum(v * v for (_, g), v in rated.items() if g == f) ** 0.5 for f in range(40)}
+    want = []
+    for f in range(40):
+        shared = {g: [(rated[u, f], v) for (u, h), v in rated.items() if h == g and (u, f) in rated] for g in range(40) if g != f}
+        best = sorted((-sum(a * b for a, b in pairs) / (norm[f] * norm[g]), g, len(pairs)) for g, pairs in shared.items())[:3]
+        want += [(f, rank, g, -sim, n) for rank, (sim, g, n) in enumerate(best, 1)]
+    ratings = spark.createDataFrame([(u, f, r) for (u, f), r in rated.items()], "user_id long, movie_id long, rating int")
+    assert sorted(map(tuple, similarity.similar_films(ratings, k=3, films_per_block=9).collect())) == want
+    entries = ratings.toDF("u", "f", "v")
+    # Each film shares a rater with all 39 others, of which 3 for each of 5 blocks are enough.
+    assert similarity._block_products(entries, similarity._film_norms(entries), 1, 5, k=3).count() <= 40 * 5 * 3
+
+
 def test_link_quality_equals_listed_pairs(spark):
     rng = random.Random(9)
     companies = ["amazon", "kinoplex", "netflix"]
