@@ -43,6 +43,12 @@ def test_similar_films_leave_tasks_as_the_best_of_each_block(spark):
     assert similarity._block_products(entries, similarity._film_norms(entries), 1, 5, k=3).count() <= 40 * 5 * 3
 
 
+def test_candidates_are_not_shuffled(spark, capsys):
+    ratings = spark.createDataFrame([(1, 1, 5), (2, 2, 4)], "user_id long, movie_id long, rating int")
+    similarity.recommended_films(ratings, spark.createDataFrame([(1, 2, 0.5)], "movie_id long, other_id long, sim double")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(user_id") == 1
+
+
 def test_link_quality_equals_listed_pairs(spark):
     rng = random.Random(9)
     companies = ["amazon", "kinoplex", "netflix"]
