@@ -15,7 +15,9 @@ so the latest batch holds the current state and retries are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,10 +102,25 @@ def daily_counts(spark: SparkSession, out: str, sink: SnapshotSink, checkpoint:
 DAYS_SCHEMA = "day timestamp, n long, total long, batch_id int"
 
 
-def _stage_days(spark: SparkSession, out: str) -> str:
-    """Ratings per valid day of each finished batch, as one file per batch in the order of
-    the batches; returns their folder. A batch has at most one row per day, which always
-    fits one file."""
+def _in_time(days: DataFrame, latest: datetime | None, delay: str) -> DataFrame:
+    """Those ``days`` of one batch (``entered, day``) whose week had not ended by the watermark
+    when they entered: the latest day of all earlier deliveries, or of the batches before
+    (``latest``), less ``delay``."""
+    earlier = Window.orderBy("entered").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per delivery.
+    seen = days.groupBy("entered").agg(F.max("day").alias("last")).select(
+        F.col("entered").alias("_entered"),
+        F.greatest(F.max("last").over(earlier), F.lit(latest).cast("timestamp")).alias("_latest"),
+    )
+    week_end = F.date_trunc("week", "day") + F.expr("interval 7 days")
+    late = F.coalesce(week_end <= F.col("_latest") - F.expr(f"interval {delay}"), F.lit(False))
+    return days.join(seen, F.col("entered").eqNullSafe(F.col("_entered"))).where(~late)
+
+
+def _stage_days(spark: SparkSession, out: str, delay: str) -> str:
+    """Ratings per valid day of each finished batch, without late ones, as one file per batch
+    in the order of the batches; returns their folder. A batch has at most one row per day,
+    which always fits one file."""
     files = spark.sparkContext._jvm.org.apache.hadoop.fs
     root = files.Path(out)
     system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -112,15 +129,19 @@ def _stage_days(spark: SparkSession, out: str) -> str:
         return system.exists(files.Path(f"{out}/{name}/batch_id={batch}/_SUCCESS"))
 
     found = [f.getPath().getName() for f in system.globStatus(files.Path(f"{out}/ratings/batch_id=*")) or []]
+    staged = f"{out}/rating_days"
     for batch in sorted(int(name.split("=")[1]) for name in found):
         if finished("ratings", batch) and not finished("rating_days", batch):
+            before = spark.read.schema(DAYS_SCHEMA).parquet(staged).where(F.col("batch_id") < batch) if system.exists(files.Path(staged)) else None
+            latest = before and before.agg(F.max("day")).first()[0]
             day = F.to_timestamp(calendar_date(F.col("rating_date"))).alias("day")
-            rows = spark.read.schema(RATINGS_SCHEMA.replace(", batch_id int", "")).parquet(f"{out}/ratings/batch_id={batch}")
-            days = rows.select(day, "rating").where("day is not null").groupBy("day").agg(
+            rows = spark.read.schema("rating int, rating_date string, entered timestamp").parquet(f"{out}/ratings/batch_id={batch}")
+            entered = rows.select("entered", day, "rating").where("day is not null").groupBy("entered", "day").agg(
                 F.count(F.lit(1)).alias("n"), F.sum("rating").cast("long").alias("total")
             )
-            days.coalesce(1).write.mode("overwrite").parquet(f"{out}/rating_days/batch_id={batch}")
-    return f"{out}/rating_days"
+            days = _in_time(entered, latest, delay).groupBy("day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            days.coalesce(1).write.mode("overwrite").parquet(f"{staged}/batch_id={batch}")
+    return staged
 
 
 def weekly_counts_watermarked(
@@ -130,11 +151,11 @@ def weekly_counts_watermarked(
     event-time watermark (latest rating date seen minus ``delay``) passes the
     week's end; rows later than that are dropped.
 
-    The watermark moves between micro-batches, and each takes one whole batch of
-    deliveries, oldest first. So a delivery never makes its own rows late, however many
-    files hold it."""
+    Lateness is judged by delivery, also where a batch holds many of them, so a delivery
+    never makes its own rows late. Each micro-batch then takes one whole batch of
+    deliveries, oldest first."""
     days = (
-        spark.readStream.schema(DAYS_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(_stage_days(spark, out))
+        spark.readStream.schema(DAYS_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(_stage_days(spark, out, delay))
     )
     weekly = (
         days.withWatermark("day", delay)

@@ -1,5 +1,6 @@
 """Restarts, retries and late files on small made-up deliveries."""
 
+from datetime import datetime
 from itertools import permutations
 
 import pytest
@@ -107,6 +108,16 @@ def test_weekly_watermark_drops_late_rows(spark):
     assert [str(r.week_start) for r in spark.read.parquet(f"{out}-weekly").orderBy("week_start").collect()] == ["2005-02-28", "2005-08-29"]
 
 
+def test_late_rows_of_one_batch_are_dropped_by_delivery(spark):
+    out = f"{run_folder(spark, 'test_weekly_deliveries')}/out"
+    days = ["2005-03-01", "2005-09-01", "2001-02-02", "2005-12-20"]
+    rows = [(1, 1, 5, day, f"f{n}", n, datetime(2006, 1, 1 + n)) for n, day in enumerate(days)]
+    spark.createDataFrame(rows, "movie_id long, user_id long, rating int, rating_date string, file_name string, line_no long, entered timestamp") \
+        .write.parquet(f"{out}/ratings/batch_id=0")
+    views.weekly_counts_watermarked(spark, out, f"{out}-weekly", f"{out}-checkpoint")
+    assert [str(r.week_start) for r in spark.read.parquet(f"{out}-weekly").orderBy("week_start").collect()] == ["2005-02-28", "2005-08-29"]
+
+
 def test_shares_of_large_tables_are_exact(spark):
     df = spark.createDataFrame([(1000, 2000001), (1000, 2000000), (1, 0)], "n long, d long")
     assert [str(r[0]) for r in df.select(_thousandths_share(F.col("n"), F.col("d"))).collect()] == ["0.000", "0.001", "None"]
