@@ -15,7 +15,11 @@ def entry_times(lines: DataFrame) -> DataFrame:
     file from their header's on is there.
 
     ``lines`` has ``file_name, line, arrived_at``. The windows run over one row per file."""
-    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("own_entry"), F.bool_or(is_header(F.col("line"))).alias("has_header"))
+    return file_entries(lines.groupBy("file_name").agg(F.min("arrived_at").alias("own_entry"), F.bool_or(is_header(F.col("line"))).alias("has_header")))
+
+
+def file_entries(files: DataFrame) -> DataFrame:
+    """As :func:`entry_times`, for one row per file: ``file_name, own_entry, has_header``."""
     by_name = Window.orderBy("file_name")
     block = files.withColumn("block", F.count_if("has_header").over(by_name))
     since_header = Window.partitionBy("block").orderBy("file_name")

@@ -8,7 +8,8 @@ hands each micro-batch to :class:`DeliveryIngest`, which
 - skips files it has already taken (re-deliveries change nothing);
 - appends the new files' rows to per-batch folders ``<out>/<part>/batch_id=N``
   (review rows, title rows);
-- parses new rating-dump files and appends their ratings. A detail line at the
+- parses new rating-dump files and appends their ratings, with the time at which each
+  entered. A detail line at the
   start of a file belongs to the last header of an earlier file in name
   order, so it is held back until every dump file between that header and
   it has arrived; rows once emitted are never withdrawn;
@@ -32,18 +33,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscope import schemas
-from reelscope.operators import summary
+from reelscope.operators import lateness, summary
 from reelscope.session import checkpoint_root
 from reelscope.sources import rating_dump, reviews, tables, title_list
 
 NOTIFICATIONS = schemas.FILE_ARRIVALS
 
-RATING_COLUMNS = ["movie_id", "user_id", "rating", "rating_date", "file_name", "line_no"]
+RATING_COLUMNS = ["movie_id", "user_id", "rating", "rating_date", "file_name", "line_no", "entered"]
 
+FILES_PER_BATCH = 1000
 
-def notification_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+
+def notification_stream(spark: SparkSession, landing: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Delivery notifications (JSON lines files) from a landing folder, oldest
-    file first."""
+    file first. Those that wait are taken together, as each batch reads the delivered
+    tables anew."""
     reader = spark.readStream.schema(NOTIFICATIONS).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -176,7 +180,7 @@ class DeliveryIngest:
         self, batch_id: int, new_files: list[str], received_now: DataFrame, rating_lines: DataFrame
     ) -> None:
         done_before = self.part("leading_done", self.DONE, before=batch_id)
-        got = received_now.where(F.col("kind") == "ratings").select("file_name", "last_hdr", F.lit(True).alias("_got"))
+        got = received_now.where(F.col("kind") == "ratings").select("file_name", "first_arrival", "last_hdr", F.lit(True).alias("_got"))
         files = self.rating_files().join(got, "file_name", "left")
         earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
         missing_before = F.max(F.when(F.col("_got").isNull(), F.col("file_name"))).over(earlier)
@@ -205,11 +209,16 @@ class DeliveryIngest:
             keep = (F.col("in_file_block") & F.col("file_name").isin(new_files)) | (
                 ~F.col("in_file_block") & F.col("file_name").isin(lead_names)
             )
-            rows = rating_dump.ratings_of(parsed.where(keep), with_position=True)
+            entries = lateness.file_entries(
+                files.select("file_name", F.col("first_arrival").alias("own_entry"), F.col("last_hdr").isNotNull().alias("has_header"))
+            )
+            entered = F.when(F.col("in_file_block"), F.col("own_entry")).otherwise(F.col("lead_entry"))
+            valid = parsed.where(keep & ~F.col("is_header") & F.col("reason").isNull())
+            rows = valid.join(entries, "file_name", "left").withColumn("entered", entered)
         else:
             rows = self.spark.createDataFrame([], schemas.USER_RATINGS).withColumn(
                 "file_name", F.lit(None).cast("string")
-            ).withColumn("line_no", F.lit(None).cast("bigint"))
+            ).withColumn("line_no", F.lit(None).cast("bigint")).withColumn("entered", F.lit(None).cast("timestamp"))
         self._write(rows.select(*RATING_COLUMNS), "ratings", batch_id)
         self._write(self.spark.createDataFrame([(n,) for n in lead_names], "file_name string"), "leading_done", batch_id)
 

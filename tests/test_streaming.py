@@ -51,3 +51,20 @@ def test_out_of_order_deliveries_end_equal_to_batch(spark):
     assert got == want
     avg = {(r.company, r.title, r.year): r.avg_rating for r in spark.table("market_stream_test.avg_ratings").collect()}
     assert avg == fx.AVG
+
+
+def test_waiting_deliveries_are_taken_together(spark):
+    dump, titles, reviews = fx.frames(spark)
+    root = run_folder(spark, "test_waiting_deliveries")
+    handler = deliveries.DeliveryIngest(spark, dump, titles, reviews, f"{root}/out")
+    names = ["combined_2.txt", "r.tsv", "combined_1.txt", "titles.csv", "combined_2.txt"]
+    kinds = {"r.tsv": "reviews", "titles.csv": "titles"}
+    _notify(f"{root}/landing", [(n, kinds.get(n, "ratings"), f"2006-01-0{k}T00:00:00") for k, n in enumerate(names, 1)], 0)
+    query = deliveries.start_ingest(deliveries.notification_stream(spark, f"{root}/landing"), handler, f"{root}/checkpoint")
+    query.awaitTermination()
+    ratings = spark.read.parquet(f"{root}/out/ratings")
+    assert [r.batch_id for r in ratings.select("batch_id").distinct().collect()] == [0]
+    assert ratings.count() == rating_dump.block_ratings(dump).count()
+    # Details at the start of the second file enter with the first, which holds their header.
+    entered = {(r.file_name, r.entered.day) for r in ratings.collect()}
+    assert entered == {("combined_1.txt", 3), ("combined_2.txt", 1), ("combined_2.txt", 3)}
