@@ -140,15 +140,15 @@ FROM staged_keyed"""
 
 
 def restart_block_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the dump one file per job, stopped after the first file and
-    resumed; equal to one uninterrupted parse."""
+    """Ingest the dump, stopped after the first file and resumed; equal to one
+    uninterrupted parse."""
     out = run_folder(spark, "restart_block_ingest")
     lines = inputs.dump_lines(spark, data_dir)
     try:
         restartable.ingest(spark, lines, out, files_per_job=1, stop_after_groups=1)
     except restartable.StoppedIngest:
         pass
-    return restartable.ingest(spark, lines, out, files_per_job=1)
+    return restartable.ingest(spark, lines, out)
 
 
 RESTART_BLOCK_INGEST_SQL = READ_BLOCK_RATINGS_SQL

@@ -32,6 +32,17 @@ def test_blocks_are_placed_whichever_file_finished_first(spark, order):
     assert sorted((r.user_id, r.movie_id) for r in ratings.collect()) == [(10, 1), (11, 2)]
 
 
+def test_number_of_jobs_does_not_grow_with_the_files(spark):
+    out = run_folder(spark, "test_many_files")
+    lines = lines_df(spark, {f"f{k:02d}": [f"{k}:"] * (k % 2) + ["10,5,2005-01-01"] for k in range(1, 21)})
+    with pytest.raises(restartable.StoppedIngest):
+        restartable.ingest(spark, lines, out, files_per_job=1, stop_after_groups=1)
+    ratings = restartable.ingest(spark, lines, out)
+    assert sorted(r.movie_id for r in ratings.collect()) == sorted(k - 1 + k % 2 for k in range(1, 21))
+    assert spark.read.parquet(f"{out}/finished").groupBy("run").count().count() == 2
+    assert spark.read.parquet(f"{out}/ratings").where("run = 2").select("part").distinct().count() <= 8
+
+
 def test_files_added_after_the_start_and_retried_batches(spark):
     dump, titles, reviews = fx.frames(spark)
     there = ["combined_1.txt"]
