@@ -4,11 +4,14 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reelscope.llm.packing import best_fit, pack_documents
+from reelscope.llm.packing import _word_ids, best_fit, pack_documents, split_words, token_ids
 
 
 def expected_ids(texts):
@@ -49,6 +52,18 @@ def test_ids_and_sequences(spark):
     assert np.frombuffer(with_ids.ids, "<u4").tolist() == ids[3][:128]
 
 
+def test_words_are_learned_without_their_marks():
+    words = _word_ids(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    # Made-up texts, also with marks that join the letter before them.
+    parts = ["film", "don't", "'s", "'", "-", "9", "(", "\u00e9", "\u0130", "\u212a", "\u0338", "=", "\x1c", "\x85", " ", "<|endoftext|>"]
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    ids, bounds = token_ids(pa.array([t.encode() for t in texts], pa.binary()), words)
+    assert [[*ids[a:b].tolist(), 1] for a, b in pairwise(bounds)] == expected_ids(texts)
+    found = split_words(pa.array([b"Film, film. (film) film2004 don't!"], pa.binary()))
+    assert set(found.values.to_pylist()) == {"film", ",", ".", "(", ")", "2004", "don", "'t", "!"}
+
+
 def test_best_fit_places_every_rank_once():
     lengths = [(9, 3), (6, 4), (4, 7), (3, 1), (1, 25)]
     stretches = best_fit(lengths, 10)
