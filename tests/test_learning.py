@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import learning as learning_ops
 from reelscope.plans import learning
+from tests.counting import counted
 
 
 def test_factors_beat_global_mean(spark, data_root):
@@ -21,6 +22,16 @@ def test_factors_beat_global_mean(spark, data_root):
     assert rmse < base, (rmse, base)
 
 
+def test_factors_read_the_ratings_once(spark):
+    # Made-up ratings of 30 users and 12 films.
+    rows = [(f, u, 1 + (f * u) % 5) for f in range(12) for u in range(30) if (f + u) % 4]
+    read = spark.sparkContext.accumulator(0)
+    ratings = counted(spark.createDataFrame(rows, "movie_id long, user_id long, rating int"), read)
+    got = learning_ops.rating_factors(ratings, iterations=1).collect()
+    assert sorted((r.movie_id, r.user_id, r.rating) for r in got) == sorted(rows)
+    assert read.value == len(rows)
+
+
 def _accuracy(pred):
     test = pred.where(F.col("is_test"))
     acc = test.agg(F.avg((F.col("rating") == F.col("prediction")).cast("double"))).first()[0]
@@ -66,6 +77,21 @@ def test_title_linking_made_up(spark):
     assert not got[("amazon", "Ice")].linked, "short keys are not linked by one edit"
 
 
+def test_title_linking_reads_the_titles_once(spark):
+    from reelscope.operators import similarity
+    # Made-up titles: a chain of keys one letter apart, copies, an empty key and a missing company.
+    rows = [("b", "Harbour Lights"), ("a", "harbor lights"), ("a", "harbor light"), ("b", "Harbour Lights"), ("a", "!!"), (None, "Paper Kite"), ("c", None)]
+    read = spark.sparkContext.accumulator(0)
+    titles = counted(spark.createDataFrame(rows, "company string, raw_title string").coalesce(1), read)
+    got = {(r.company, r.raw_title, r.link_id, r.providers, r.linked) for r in similarity.link_titles(titles).collect()}
+    first = "a\tharbor light"
+    assert got == {
+        ("b", "Harbour Lights", first, 2, True), ("a", "harbor lights", first, 2, True), ("a", "harbor light", first, 2, True),
+        ("a", "!!", "a\t!!", 1, False), (None, "Paper Kite", "Paper Kite", 0, False),
+    }
+    assert read.value == len(rows)
+
+
 def test_title_linking_on_tables(spark, data_root):
     out = learning.cross_provider_title_linking(spark, f"{data_root}/sf0.01")
     rows = out.collect()
