@@ -1,8 +1,10 @@
 """Removed repeats against every string looked up one by one, on made-up texts."""
 
 import random
+import time
 
 from reelscope.llm import repeated_spans
+from reelscope.session import free_shuffles
 
 
 def brute_force(rows, width=100):
@@ -70,3 +72,19 @@ def test_whole_characters_stay(spark):
     got = {r.doc_id: bytes(r.kept).decode() for r in repeated_spans.remove_repeats(
         spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()}
     assert got == {1: rows[0][1], 2: "x\u0129\u00e8y"}
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    def files():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh", k=400))
+    docs = spark.createDataFrame([(k, passage[k:] + str(k)) for k in range(40)], "doc_id long, text string").repartition(4).checkpoint()
+    free_shuffles(spark)
+    time.sleep(1)
+    before = files()
+    cut = repeated_spans.remove_repeats(docs)
+    time.sleep(1)
+    assert files() <= before
+    assert cut.count() == 40
