@@ -179,7 +179,9 @@ class DeliveryIngest:
     ) -> None:
         done_before = self.part("leading_done", self.DONE, before=batch_id)
         got = received_now.where(F.col("kind") == "ratings").select("file_name", "first_arrival", "last_hdr", F.lit(True).alias("_got"))
-        files = self.rating_files().join(got, "file_name", "left")
+        # As long as no rating file has come, the lines aren't searched for file names.
+        names = self.spark.createDataFrame([], "file_name string") if got.isEmpty() else self.rating_files()
+        files = names.join(got, "file_name", "left")
         earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
         missing_before = F.max(F.when(F.col("_got").isNull(), F.col("file_name"))).over(earlier)
         header_before = F.last(

@@ -83,3 +83,14 @@ def test_new_files_are_searched_for_headers_once(spark, monkeypatch):
     arrivals = spark.createDataFrame([(n, "ratings") for n in names], "file_name string, kind string")
     handler(arrivals.withColumn("arrived_at", F.to_timestamp(F.lit("2006-01-01"))), 0)
     assert read.value == dump.count()
+
+
+def test_review_deliveries_read_no_rating_lines(spark):
+    dump, titles, reviews = fx.frames(spark)
+    read = spark.sparkContext.accumulator(0)
+    handler = deliveries.DeliveryIngest(spark, counted(dump, read), titles, reviews, run_folder(spark, "test_reviews_only"))
+    arrivals = spark.createDataFrame([("r.tsv", "reviews")], "file_name string, kind string")
+    handler(arrivals.withColumn("arrived_at", F.to_timestamp(F.lit("2006-01-01"))), 0)
+    taken = spark.read.parquet(f"{handler.out}/reviews").count()
+    assert taken == reviews.where("file_name = 'r.tsv'").count() > 0
+    assert read.value == 0
