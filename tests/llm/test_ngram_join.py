@@ -3,6 +3,7 @@
 import random
 import re
 
+from reelscope.llm import ngram_join
 from reelscope.llm.ngram_join import link_documents
 
 
@@ -82,3 +83,12 @@ def test_odd_rows(spark):
             (7, "one text of the id", None, None), (7, "a b c d e f", None, None), (9, "one text of the id", None, None)]
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in link_documents(spark.createDataFrame(rows, schema)).collect())
     assert got == [(0, 2, None), (2, 2, 2), (3, 2, 2), (3, 2, 2), (7, 1, 2), (7, 2, 2), (9, 1, 2)]
+
+
+def test_components_are_looked_up_by_row(spark):
+    classes = spark.createDataFrame([(1, b"a"), (2, b"b"), (3, b"c")], "row long, sketch binary")
+    joined = spark.createDataFrame([(2, 1), (1, 1)], "id long, component long")
+    # The columns still hold the components of an earlier step.
+    meeting = spark.createDataFrame([(7, k, k, 5) for k in (1, 2, 3)], "column long, id long, component long, size int")
+    got = ngram_join._by_column(meeting, ngram_join._labelled(classes, joined)).collect()
+    assert sorted((r.id, r.component, bytes(r.sketch)) for r in got) == [(1, 1, b"a"), (2, 1, b"b"), (3, 3, b"c")]
