@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.joins import attach_scalars
 from reelscope.operators.models import FILM_DAMPING, USER_DAMPING
 from reelscope.operators.similarity import dense_index
-from reelscope.session import checkpoint_root
+from reelscope.session import checkpoint_root, written
 from reelscope.sources.reviews import star_rating
 
 
@@ -41,6 +41,8 @@ def rating_factors(
     a user or film unseen in training falls back to the parts of the model that know it.
     ``is_test`` may say which rows are held out."""
     checkpoint_root(ratings.sparkSession)
+    # Numbering and fitting read them three times.
+    ratings = written(ratings.select("movie_id", "user_id", "rating"), "factor_ratings")
     users = dense_index(ratings, "user_id", "u")
     films = dense_index(ratings, "movie_id", "f")
     # Dense numbering follows the order of a shuffle, which a recomputation may

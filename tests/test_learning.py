@@ -33,6 +33,16 @@ def test_factors_read_the_ratings_three_times(spark):
     assert read.value <= 3 * len(rows)
 
 
+def test_factors_compute_the_ratings_once(spark):
+    # Made-up ratings of 20 users and 10 films.
+    rows = [(f, u, 1 + (f * u) % 5) for f in range(10) for u in range(20)]
+    read = spark.sparkContext.accumulator(0)
+    ratings = counted(spark.createDataFrame(rows, "movie_id long, user_id long, rating int"), read)
+    got = learning_ops.factor_accuracy(ratings).collect()
+    assert sum(r.n for r in got) == sum((f + u) % 10 == 0 for f, u, _ in rows)
+    assert read.value == len(rows)
+
+
 def _accuracy(pred):
     test = pred.where(F.col("is_test"))
     acc = test.agg(F.avg((F.col("rating") == F.col("prediction")).cast("double"))).first()[0]
