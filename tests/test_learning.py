@@ -103,6 +103,17 @@ def test_title_linking_reads_the_titles_once(spark):
     assert read.value == len(rows)
 
 
+def test_title_keys_are_made_on_all_cores(spark, monkeypatch):
+    from reelscope.operators import similarity
+    parts = {}
+    write = similarity.written
+    monkeypatch.setattr(similarity, "written", lambda table, name: (parts.update({name: table.rdd.getNumPartitions()}), write(table, name))[1])
+    # Made-up titles, few enough for one task.
+    titles = spark.createDataFrame([("a", f"Harbour Lights {k}") for k in range(50)], "company string, raw_title string")
+    assert similarity.link_titles(titles).count() == 50
+    assert parts == dict.fromkeys(["provider_titles", "key_deletions"], spark.sparkContext.defaultParallelism)
+
+
 def test_title_linking_on_tables(spark, data_root):
     out = learning.cross_provider_title_linking(spark, f"{data_root}/sf0.01")
     rows = out.collect()
