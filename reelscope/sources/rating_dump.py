@@ -38,10 +38,11 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     shuffle and before its carry join, so the regular expressions run once
     per line in parallel over chunks, and a later filter on the fields
     cannot be pushed back into a second evaluation."""
-    fields = F.split(F.col("line"), ",", -1)
+    fields = F.col("_fields")
     detail = ~is_header(F.col("line"))
-    return lines.select(
-        "*",
+    # A column of its own, so that a line is split once and not for each field.
+    return lines.withColumn("_fields", F.split(F.col("line"), ",", -1)).select(
+        *lines.columns,
         F.when(detail, lenient_int(F.get(fields, 0), "bigint")).alias("user_id"),
         F.when(detail, lenient_int(F.get(fields, 1), "int")).alias("rating"),
         F.when(detail, F.trim(F.get(fields, 2))).alias("rating_date"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelscope.plans import catalog, estimates, history, ingest, reports
+from reelscope.plans import catalog, estimates, history, ingest, inputs, reports
 
 
 @pytest.mark.parametrize("job", [
@@ -14,3 +14,8 @@ def test_few_scans_of_the_dump(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().sparkPlan().toString()
     # One more scan finds the headers that enter each chunk, before the plan is made.
     assert plan.count("rating_lines.parquet") <= 2, plan
+
+
+def test_lines_are_split_once(spark, data_root):
+    plan = inputs.block_ratings(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1, plan
