@@ -92,3 +92,17 @@ def test_components_are_looked_up_by_row(spark):
     meeting = spark.createDataFrame([(7, k, k, 5) for k in (1, 2, 3)], "column long, id long, component long, size int")
     got = ngram_join._by_column(meeting, ngram_join._labelled(classes, joined)).collect()
     assert sorted((r.id, r.component, bytes(r.sketch)) for r in got) == [(1, 1, b"a"), (2, 1, b"b"), (3, 3, b"c")]
+
+
+def test_finished_steps_are_freed(spark, monkeypatch):
+    # Made-up texts: near copies of one, which are joined up before the columns are dealt out.
+    words = [f"w{k}" for k in range(60)]
+    rows = [(k, " ".join(words[:40 + k])) for k in range(12)]
+    freed, followed = [], []
+    free, follow = ngram_join.free_shuffles, ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "free_shuffles", lambda session: (freed.append(1), free(session)))
+    monkeypatch.setattr(ngram_join, "connected_components", lambda edges: follow(followed.append(edges.count()) or edges))
+    assert found(link_documents(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+    assert len(freed) == 2
+    # Links found before are not followed again, only each row's tie to its component.
+    assert followed[-1] <= len(rows)
