@@ -43,6 +43,16 @@ def test_factors_compute_the_ratings_once(spark):
     assert read.value == len(rows)
 
 
+def test_predictions_compute_the_ratings_once(spark):
+    # Made-up ratings of 20 users and 10 films.
+    rows = [(f, u, 1 + (f * u) % 5) for f in range(10) for u in range(20)]
+    read = spark.sparkContext.accumulator(0)
+    ratings = counted(spark.createDataFrame(rows, "movie_id long, user_id long, rating int"), read)
+    got = learning_ops.rating_factors(ratings, iterations=1).collect()
+    assert sorted((r.movie_id, r.user_id, r.rating) for r in got) == sorted(rows)
+    assert read.value == len(rows)
+
+
 def _accuracy(pred):
     test = pred.where(F.col("is_test"))
     acc = test.agg(F.avg((F.col("rating") == F.col("prediction")).cast("double"))).first()[0]
